@@ -29,8 +29,16 @@ from rankstats.functions.time import (
 from rankstats.functions.weapons import classify_weapon
 from rankstats.operators.loads import Load
 
-TWO_HOURS = F.expr(f"INTERVAL {SLOT_SECONDS // 3600} HOURS")
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+
+
+def _two_hours():
+    return F.expr(f"INTERVAL {SLOT_SECONDS // 3600} HOURS")
+
+
+def _one_month():
+    return F.expr("INTERVAL 1 MONTH")
+
+
 GROUP_TYPES = ("T", "P")
 
 
@@ -58,7 +66,7 @@ def concurrent_fest_counts(league: DataFrame, fest_schedules: DataFrame) -> Data
     """Fests running at each slot from the league origin through the last loaded slot, inclusive at both ends."""
     last = league.agg(F.max("start_time").alias("_last"))
     slots = last.filter(F.col("_last") >= ntz(LEAGUE_ORIGIN)).select(
-        F.explode(F.sequence(ntz(LEAGUE_ORIGIN), F.col("_last"), TWO_HOURS)).alias("start_time")
+        F.explode(F.sequence(ntz(LEAGUE_ORIGIN), F.col("_last"), _two_hours())).alias("start_time")
     )
     return fest_overlap(slots, fest_schedules)
 
@@ -71,10 +79,10 @@ def league_backfill_plan(league: DataFrame, fest_schedules: DataFrame, missing:
     """
     first = league.agg(F.min("start_time").alias("_first"))
     leading = first.filter(F.col("_first") > ntz(LEAGUE_ORIGIN)).select(
-        F.explode(F.sequence(ntz(LEAGUE_ORIGIN), add_hours("_first", -2), TWO_HOURS)).alias("start_time")
+        F.explode(F.sequence(ntz(LEAGUE_ORIGIN), add_hours("_first", -2), _two_hours())).alias("start_time")
     )
     inner = slot_gaps(league).select(
-        F.explode(F.sequence(add_hours("start_time", 2), add_hours("next_start_time", -2), TWO_HOURS)).alias("start_time")
+        F.explode(F.sequence(add_hours("start_time", 2), add_hours("next_start_time", -2), _two_hours())).alias("start_time")
     )
     candidates = leading.unionByName(inner).distinct()
     excused = fest_overlap(candidates, fest_schedules).filter(F.col("fest_count") == 3).select("start_time")
@@ -89,7 +97,7 @@ def x_backfill_plan(x: DataFrame, as_of: dt.datetime) -> DataFrame:
     last = add_months(month_start(ntz(as_of)), -1)
     months = spark.range(1).select(
         F.explode(
-            F.when(last >= ntz(X_ORIGIN), F.sequence(ntz(X_ORIGIN), last, ONE_MONTH)).otherwise(
+            F.when(last >= ntz(X_ORIGIN), F.sequence(ntz(X_ORIGIN), last, _one_month())).otherwise(
                 F.array().cast("array<timestamp_ntz>")
             )
         ).alias("start_time")

@@ -516,3 +516,224 @@ def missing_slot_marking(fetch_log: DataFrame) -> Load:
         order=[F.col("attempted_at").asc(), F.col("attempt_id").asc()],
     )
     return Load("fetch_log", tagged, ["start_time"])
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the loads, written independently of the DataFrame code above. Each constant is a list
+# of common table expressions over the feed tables; query-level reference SQL elsewhere builds on them.
+# ---------------------------------------------------------------------------------------------------------------
+
+RULE_KEYS_SQL = """
+rule_keys AS (SELECT DISTINCT key, id FROM game_keys WHERE kind = 'rule')"""
+
+LEAGUE_ROWS_SQL = """
+league_typed AS (
+  SELECT file_name, landed_at, league_id, tag_id, principal_id, rank,
+    bool_or(coalesce(cheater, false)) OVER (PARTITION BY file_name, tag_id) AS flagged,
+    CASE WHEN regexp_full_match(league_id, '[0-9]{8}[TP]') AND CAST(substr(league_id, 7, 2) AS INTEGER) % 2 = 0
+         THEN try_strptime('20' || substr(league_id, 1, 8), '%Y%m%d%H') END AS id_start,
+    start_time AS epoch, league_type,
+    TRY_CAST(weapon_id AS SMALLINT) AS wid,
+    TRY_CAST(point AS DECIMAL(5,1)) AS rating
+  FROM league_entries),
+league_valid AS (
+  SELECT *, coalesce(make_timestamp(epoch * 1000000), id_start) AS st,
+    CASE WHEN league_type = 'team' THEN 'T' WHEN league_type = 'pair' THEN 'P'
+         WHEN league_type IS NULL AND id_start IS NOT NULL THEN substr(league_id, 9, 1) END AS gt
+  FROM league_typed),
+league_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY st, tag_id, principal_id ORDER BY landed_at, file_name, wid) AS rn
+  FROM league_valid
+  WHERE NOT flagged AND tag_id IS NOT NULL AND principal_id IS NOT NULL AND st IS NOT NULL AND gt IS NOT NULL
+    AND wid IS NOT NULL AND rating IS NOT NULL),
+league_rows AS (
+  SELECT st AS start_time, gt AS group_type, tag_id AS group_id, principal_id AS player_id, wid AS weapon_id,
+         rank, rating
+  FROM league_ranked WHERE rn = 1)"""
+
+X_ROWS_SQL = RULE_KEYS_SQL + """,
+x_paged AS (
+  SELECT p.file_name, p.landed_at, p.page, p.top_rankings, r.id AS rule_id,
+         make_timestamp(p.year, p.month, 1, 0, 0, 0) AS m
+  FROM x_pages p LEFT JOIN rule_keys r ON p.rule_key = r.key),
+x_boards AS (
+  SELECT m, rule_id, bool_or(coalesce(len(top_rankings) = 1, false)) AS not_final
+  FROM x_paged WHERE rule_id IS NOT NULL GROUP BY m, rule_id),
+x_unnested AS (
+  SELECT p.file_name, p.landed_at, p.page, p.m, p.rule_id, b.not_final,
+         unnest(p.top_rankings) AS e, generate_subscripts(p.top_rankings, 1) AS pos
+  FROM x_paged p JOIN x_boards b ON p.m = b.m AND p.rule_id = b.rule_id),
+x_entries AS (
+  SELECT m AS start_time, rule_id, e.principal_id AS player_id, TRY_CAST(e.weapon.id AS SMALLINT) AS weapon_id,
+         e.rank AS rank, TRY_CAST(e.x_power AS DECIMAL(5,1)) AS rating, e.name AS name,
+         landed_at, file_name, page, pos, not_final
+  FROM x_unnested),
+x_rows AS (
+  SELECT start_time, rule_id, player_id, weapon_id, rank, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY start_time, rule_id, player_id
+                                 ORDER BY landed_at, file_name, page, pos) AS rn
+    FROM x_entries
+    WHERE NOT not_final AND player_id IS NOT NULL AND weapon_id IS NOT NULL AND rating IS NOT NULL)
+  WHERE rn = 1),
+x_sightings AS (
+  SELECT player_id, name AS player_name, start_time + INTERVAL 1 MONTH AS last_used
+  FROM x_entries WHERE NOT not_final AND name IS NOT NULL AND player_id IS NOT NULL)"""
+
+FEST_ROWS_SQL = """
+fest_entries AS (
+  SELECT file_name, landed_at, region, splatfest_id, 0 AS team_id,
+         unnest(rankings.alpha) AS e, generate_subscripts(rankings.alpha, 1) AS pos FROM fest_feed
+  UNION ALL
+  SELECT file_name, landed_at, region, splatfest_id, 1 AS team_id,
+         unnest(rankings.bravo) AS e, generate_subscripts(rankings.bravo, 1) AS pos FROM fest_feed),
+fest_typed AS (
+  SELECT file_name, landed_at, region, splatfest_id, CAST(team_id AS SMALLINT) AS team_id, pos,
+         e.principal_id AS player_id, coalesce(e.cheater, false) AS cheater,
+         TRY_CAST(e.info.weapon.id AS SMALLINT) AS weapon_id, e."order" AS rank,
+         TRY_CAST(e.score AS DECIMAL(5,1)) AS rating, e.info.nickname AS nickname, e.updated_time AS updated_time
+  FROM fest_entries),
+fest_rows AS (
+  SELECT region, splatfest_id, team_id, player_id, weapon_id, rank, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY region, splatfest_id, team_id, player_id
+                                 ORDER BY landed_at, file_name, pos) AS rn
+    FROM fest_typed
+    WHERE NOT cheater AND player_id IS NOT NULL AND weapon_id IS NOT NULL AND rating IS NOT NULL)
+  WHERE rn = 1),
+fest_sightings AS (
+  SELECT player_id, nickname AS player_name, make_timestamp(updated_time * 1000000) AS last_used
+  FROM fest_typed
+  WHERE NOT cheater AND nickname IS NOT NULL AND player_id IS NOT NULL AND updated_time IS NOT NULL)"""
+
+NAMES_SQL = X_ROWS_SQL + "," + FEST_ROWS_SQL + """,
+known_names AS (
+  SELECT player_id, player_name, max(last_used) AS last_used
+  FROM (SELECT * FROM x_sightings UNION ALL SELECT * FROM fest_sightings)
+  GROUP BY player_id, player_name),
+latest_names AS (
+  SELECT player_id, player_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY last_used DESC, player_name) AS rn
+    FROM known_names)
+  WHERE rn = 1)"""
+
+SCHEDULES_SQL = """
+schedule_elements AS (
+  SELECT 0 AS pri, file_name, CAST(NULL AS TIMESTAMP) AS landed_at, pos,
+         make_timestamp(e.start_t * 1000000) AS start_time, e.rule_ex.key AS rule_key,
+         [TRY_CAST(e.maps_ex[1].id AS SMALLINT), TRY_CAST(e.maps_ex[2].id AS SMALLINT)] AS stage_ids
+  FROM (SELECT file_name, unnest(result) AS e, generate_subscripts(result, 1) AS pos FROM legacy_schedule_feed)
+  UNION ALL
+  SELECT 1 AS pri, file_name, landed_at, pos, make_timestamp(e.start_time * 1000000) AS start_time,
+         e.rule.key AS rule_key,
+         [TRY_CAST(e.stage_a.id AS SMALLINT), TRY_CAST(e.stage_b.id AS SMALLINT)] AS stage_ids
+  FROM (SELECT file_name, landed_at, unnest(league) AS e, generate_subscripts(league, 1) AS pos FROM schedule_feed)),
+schedules AS (
+  SELECT start_time, rule_id, stage_ids FROM (
+    SELECT s.start_time, s.stage_ids, r.id AS rule_id,
+           row_number() OVER (PARTITION BY s.start_time ORDER BY pri, landed_at NULLS FIRST, file_name, pos) AS rn
+    FROM schedule_elements s
+    JOIN (SELECT DISTINCT key, id FROM game_keys WHERE kind = 'rule') r ON s.rule_key = r.key
+    WHERE s.start_time IS NOT NULL)
+  WHERE rn = 1)"""
+
+FEST_SCHEDULES_SQL = """
+fest_schedule_elements AS (
+  SELECT file_name, landed_at, kv.key AS region,
+         unnest(kv.value.festivals) AS f, generate_subscripts(kv.value.festivals, 1) AS pos
+  FROM (SELECT file_name, landed_at, unnest(map_entries(regions)) AS kv FROM fest_schedule_feed)),
+fest_schedules AS (
+  SELECT region, splatfest_id, start_time, end_time, colors, team_names FROM (
+    SELECT region, f.festival_id AS splatfest_id,
+           make_timestamp(f.times.start * 1000000) AS start_time,
+           make_timestamp(f.times."end" * 1000000) AS end_time,
+           [f.colors.alpha.css_rgb, f.colors.bravo.css_rgb] AS colors,
+           [f.names.alpha_short, f.names.bravo_short] AS team_names,
+           row_number() OVER (PARTITION BY region, f.festival_id ORDER BY landed_at, file_name, pos) AS rn
+    FROM fest_schedule_elements WHERE region IS NOT NULL AND f.festival_id IS NOT NULL)
+  WHERE rn = 1)"""
+
+# Class by id range, as SQL; the same ranges as rankstats.functions.weapons.CLASS_RANGES.
+WEAPON_CLASS_SQL = """CASE
+    WHEN {c} BETWEEN 200 AND 299 THEN 'blaster' WHEN {c} BETWEEN 1000 AND 1099 THEN 'roller'
+    WHEN {c} BETWEEN 1100 AND 1999 THEN 'brush' WHEN {c} BETWEEN 2000 AND 2999 THEN 'charger'
+    WHEN {c} BETWEEN 3000 AND 3999 THEN 'slosher' WHEN {c} BETWEEN 4000 AND 4999 THEN 'splatling'
+    WHEN {c} BETWEEN 5000 AND 5999 THEN 'maneuver' WHEN {c} BETWEEN 6000 AND 6999 THEN 'brella'
+    ELSE 'shooter' END"""
+
+WEAPONS_SQL = """
+catalog_resolved AS (
+  SELECT c.splatnet, c.key, sub.id AS sub_weapon_id, sp.id AS special_weapon_id, wc.id AS weapon_class_id,
+         mr.splatnet AS main_reference, rs.splatnet AS reskin_id, c.reskin_of AS reskin_key,
+         CASE WHEN c.type.key = 'reelgun' THEN 'shooter' ELSE c.type.key END AS cls
+  FROM weapon_catalog c
+  LEFT JOIN (SELECT DISTINCT key, id FROM game_keys WHERE kind = 'sub_weapon') sub ON c.sub.key = sub.key
+  LEFT JOIN (SELECT DISTINCT key, id FROM game_keys WHERE kind = 'special_weapon') sp ON c.special.key = sp.key
+  LEFT JOIN (SELECT DISTINCT key, id FROM game_keys WHERE kind = 'weapon_class') wc
+         ON (CASE WHEN c.type.key = 'reelgun' THEN 'shooter' ELSE c.type.key END) = wc.key
+  LEFT JOIN weapon_catalog mr ON c.main_ref = mr.key
+  LEFT JOIN weapon_catalog rs ON c.reskin_of = rs.key),
+weapons AS (
+  SELECT CAST(splatnet AS SMALLINT) AS weapon_id, key AS weapon_key, special_weapon_id, sub_weapon_id,
+         CAST(main_reference AS SMALLINT) AS main_reference, weapon_class_id, CAST(reskin_id AS SMALLINT) AS reskin_of
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY splatnet
+                                 ORDER BY (""" + WEAPON_CLASS_SQL.format(c="splatnet") + """ = cls) DESC, key) AS rn
+    FROM catalog_resolved
+    WHERE splatnet IS NOT NULL AND key IS NOT NULL AND sub_weapon_id IS NOT NULL AND special_weapon_id IS NOT NULL
+      AND weapon_class_id IS NOT NULL AND main_reference IS NOT NULL AND (reskin_key IS NULL OR reskin_id IS NOT NULL))
+  WHERE rn = 1)"""
+
+MISSING_SLOTS_SQL = """
+missing_slots AS (
+  SELECT DISTINCT try_strptime('20' || substr(league_id, 1, 8), '%Y%m%d%H') AS start_time
+  FROM fetch_log
+  WHERE status = 404 AND regexp_full_match(league_id, '[0-9]{8}[TP]')
+    AND CAST(substr(league_id, 7, 2) AS INTEGER) % 2 = 0
+    AND try_strptime('20' || substr(league_id, 1, 8), '%Y%m%d%H') IS NOT NULL)"""
+
+
+def with_ctes(*parts: str) -> str:
+    """``WITH`` clause from CTE lists; the final part is the query body."""
+    *ctes, body = parts
+    return "WITH " + ",".join(c.strip() for c in ctes) + "\n" + body
+
+
+LEAGUE_BOARD_LOAD_SQL = with_ctes(LEAGUE_ROWS_SQL, "SELECT * FROM league_rows")
+X_MONTH_LOAD_SQL = with_ctes(X_ROWS_SQL, "SELECT * FROM x_rows")
+FEST_LOAD_SQL = with_ctes(FEST_ROWS_SQL, "SELECT * FROM fest_rows")
+SCHEDULE_LOAD_SQL = with_ctes(SCHEDULES_SQL, "SELECT * FROM schedules")
+FEST_SCHEDULE_LOAD_SQL = with_ctes(FEST_SCHEDULES_SQL, "SELECT * FROM fest_schedules")
+CATALOG_SETUP_SQL = with_ctes(WEAPONS_SQL, "SELECT * FROM weapons")
+MISSING_SLOT_MARKING_SQL = with_ctes(MISSING_SLOTS_SQL, "SELECT * FROM missing_slots")
+LEGACY_SCHEDULE_LOAD_SQL = """
+WITH legacy AS (
+  SELECT file_name, pos, make_timestamp(e.start_t * 1000000) AS start_time, e.rule_ex.key AS rule_key,
+         [TRY_CAST(e.maps_ex[1].id AS SMALLINT), TRY_CAST(e.maps_ex[2].id AS SMALLINT)] AS stage_ids
+  FROM (SELECT file_name, unnest(result) AS e, generate_subscripts(result, 1) AS pos FROM legacy_schedule_feed))
+SELECT start_time, rule_id, stage_ids FROM (
+  SELECT l.start_time, l.stage_ids, r.id AS rule_id,
+         row_number() OVER (PARTITION BY l.start_time ORDER BY file_name, pos) AS rn
+  FROM legacy l JOIN (SELECT DISTINCT key, id FROM game_keys WHERE kind = 'rule') r ON l.rule_key = r.key
+  WHERE l.start_time IS NOT NULL)
+WHERE rn = 1"""
+LOCALE_COMPLETION_SQL = """
+WITH loc AS (
+  SELECT lang, kv.key AS weapon_id, kv.value.name AS name, pos
+  FROM (SELECT lang, unnest(map_entries(weapons)) AS kv, generate_subscripts(map_entries(weapons), 1) AS pos
+        FROM locale_feed)),
+loc_first AS (
+  SELECT lang, weapon_id, name FROM (
+    SELECT *, row_number() OVER (PARTITION BY lang, weapon_id ORDER BY pos) AS rn FROM loc) WHERE rn = 1),
+cat AS (
+  SELECT l.lang, CAST(c.splatnet AS VARCHAR) AS weapon_id, c.name[CASE l.lang WHEN 'en' THEN 'en_US' WHEN 'ja' THEN 'ja_JP' END] AS name,
+         c.key, c.splatnet, CASE WHEN c.type.key = 'reelgun' THEN 'shooter' ELSE c.type.key END AS cls
+  FROM weapon_catalog c JOIN (SELECT DISTINCT lang FROM locale_feed WHERE lang IN ('en', 'ja')) l ON true),
+cat_first AS (
+  SELECT lang, weapon_id, name FROM (
+    SELECT *, row_number() OVER (PARTITION BY lang, weapon_id
+                                 ORDER BY (""" + WEAPON_CLASS_SQL.format(c="splatnet") + """ = cls) DESC, key) AS rn
+    FROM cat WHERE name IS NOT NULL)
+  WHERE rn = 1)
+SELECT lang, weapon_id, name, 'locale' AS source FROM loc_first
+UNION ALL
+SELECT c.lang, c.weapon_id, c.name, 'catalog' AS source FROM cat_first c
+WHERE NOT EXISTS (SELECT 1 FROM loc_first l WHERE l.lang = c.lang AND l.weapon_id = c.weapon_id)"""

@@ -39,16 +39,15 @@ def with_original(df: DataFrame, weapons: DataFrame, how: str = "inner") -> Data
     return df.join(F.broadcast(dim), df["weapon_id"] == dim["_wid"], how).drop("_wid")
 
 
-def slice_counts(x: DataFrame, league: DataFrame, fest: DataFrame, schedules: DataFrame) -> DataFrame:
+def slice_counts(
+    x: DataFrame, league: DataFrame | None = None, fest: DataFrame | None = None, schedules: DataFrame | None = None
+) -> DataFrame:
     """Appearances per (slice, weapon used), per rule 1-4 and for all rules (rule 0).
 
     League rows take their slot's rule; a row without a schedule counts only in rule 0. Fest slices are per region
-    and fest with rule 0.
+    and fest with rule 0. A kind passed as ``None`` contributes no slices.
     """
     xs = x.groupBy(month_start("start_time").alias("start_time"), "rule_id", "weapon_id").agg(F.count("*").alias("count"))
-    lg = league.select("start_time", "weapon_id").join(schedules.select("start_time", "rule_id"), "start_time", "left")
-    lg = lg.groupBy(month_start("start_time").alias("start_time"), "rule_id", "weapon_id").agg(F.count("*").alias("count"))
-    fs = fest.groupBy("region", "splatfest_id", "weapon_id").agg(F.count("*").alias("count"))
 
     def shaped(df: DataFrame, kind: str) -> DataFrame:
         cols = {
@@ -60,15 +59,21 @@ def slice_counts(x: DataFrame, league: DataFrame, fest: DataFrame, schedules: Da
         }
         return df.select(*[v.alias(k) for k, v in cols.items()], "weapon_id", "count")
 
-    per_rule = shaped(xs, "x").unionByName(shaped(lg, "league"))
+    per_rule = shaped(xs, "x")
+    if league is not None:
+        lg = league.select("start_time", "weapon_id").join(schedules.select("start_time", "rule_id"), "start_time", "left")
+        lg = lg.groupBy(month_start("start_time").alias("start_time"), "rule_id", "weapon_id").agg(
+            F.count("*").alias("count")
+        )
+        per_rule = per_rule.unionByName(shaped(lg, "league"))
     all_rules = per_rule.groupBy("kind", "start_time", "region", "splatfest_id", "weapon_id").agg(
         F.sum("count").alias("count")
     ).withColumn("rule_id", F.lit(0).cast("smallint"))
-    return (
-        per_rule.filter(F.col("rule_id").isin(*RULE_IDS))
-        .unionByName(all_rules)
-        .unionByName(shaped(fs, "fest"))
-    )
+    out = per_rule.filter(F.col("rule_id").isin(*RULE_IDS)).unionByName(all_rules)
+    if fest is not None:
+        fs = fest.groupBy("region", "splatfest_id", "weapon_id").agg(F.count("*").alias("count"))
+        out = out.unionByName(shaped(fs, "fest"))
+    return out
 
 
 def share_and_rank(counts: DataFrame, partition: list[str], value: str = "count") -> DataFrame:
@@ -81,7 +86,12 @@ def share_and_rank(counts: DataFrame, partition: list[str], value: str = "count"
 
 
 def usage_share(
-    x: DataFrame, league: DataFrame, fest: DataFrame, schedules: DataFrame, weapons: DataFrame, by: str = "weapons"
+    x: DataFrame,
+    league: DataFrame | None,
+    fest: DataFrame | None,
+    schedules: DataFrame | None,
+    weapons: DataFrame,
+    by: str = "weapons",
 ) -> DataFrame:
     """Usage share per slice for one grouping: original weapons, mains, subs or specials.
 

@@ -7,9 +7,13 @@ exchanges within one query).
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rankstats.functions.time import ntz
 
 from rankstats.operators import loads, names
 from rankstats.session import configure
@@ -17,12 +21,18 @@ from rankstats.sources.feeds import read_feed
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """Domain tables of the feeds under ``root``; with ``as_of``, only files landed by then are seen."""
+
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime | None = None):
         self.spark = configure(spark)
         self.root = root
+        self.as_of = as_of
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.root, name)
+        df = read_feed(self.spark, self.root, name)
+        if self.as_of is not None and "landed_at" in df.columns:
+            df = df.filter(F.col("landed_at") <= ntz(self.as_of))
+        return df
 
     # -- loads ---------------------------------------------------------------------------------------------------
     @cached_property

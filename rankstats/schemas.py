@@ -225,6 +225,18 @@ TABLES: dict[str, StructType] = {
         ("weapon_ids", ArrayType(ShortType())),
         ("normalized_weapon_ids", ArrayType(ShortType())),
     ),
+    "league_slot_digests": _struct(
+        ("start_time", TimestampNTZType()),
+        ("group_type", StringType()),
+        ("position", IntegerType()),
+        ("rank", IntegerType()),
+        ("rating", RATING),
+        ("group_id", StringType()),
+        ("members", ArrayType(MEMBER)),
+        ("end_time", TimestampNTZType()),
+        ("rule_name", StringType()),
+        ("stage_names", ArrayType(StringType())),
+    ),
     "missing_league_rankings": _struct(("start_time", TimestampNTZType())),
     "monthly_league_battle_schedules": _struct(("start_time", TimestampNTZType())),
     "rejects": _struct(
@@ -247,4 +259,5 @@ TABLE_KEYS: dict[str, list[str]] = {
     "league_group_rankings": ["start_time", "group_id"],
     "missing_league_rankings": ["start_time"],
     "monthly_league_battle_schedules": ["start_time"],
+    "league_slot_digests": ["start_time", "group_type", "position"],
 }

@@ -12,6 +12,8 @@ Fact tables are partitioned by ``month`` (``yyyy-MM`` of their time column) so r
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -20,6 +22,15 @@ from rankstats.functions.time import format_time
 from rankstats.schemas import TABLE_KEYS, TABLES
 
 PARTITION_COLUMN = "month"
+SLOT_COLUMN = "slot"
+# Fact tables are pruned by month; per-slot derived tables are replaced one slot at a time.
+PARTITIONING = {
+    "league_rankings": "month",
+    "x_rankings": "month",
+    "league_group_rankings": "slot",
+    "league_slot_digests": "slot",
+    "rejects": "feed_epoch",
+}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -54,13 +65,28 @@ class TableStore:
             df = reader.option("basePath", self.path(name)).parquet(self.path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return df.select(*schema.fieldNames()) if schema is not None else df.drop(PARTITION_COLUMN)
+        return df.select(*schema.fieldNames()) if schema is not None else df.drop(PARTITION_COLUMN, SLOT_COLUMN)
 
-    def _partitioned(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        if "start_time" in df.columns:
+    def _partitioned(self, name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        kind = PARTITIONING.get(name)
+        if kind == "month":
             return df.withColumn(PARTITION_COLUMN, F.date_format("start_time", "yyyy-MM")), [PARTITION_COLUMN]
+        if kind == "slot":
+            return df.withColumn(SLOT_COLUMN, F.date_format("start_time", "yyMMddHH")), [SLOT_COLUMN]
+        if kind == "feed_epoch":
+            return df, ["feed", "epoch"]
         return df, []
 
+    def drop_partitions(self, name: str, column: str, values: list[str]) -> None:
+        """Delete partitions this store wrote under ``name`` (used when a replaced partition became empty)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for value in values:
+            p = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{column}={value}")
+            fs = p.getFileSystem(conf)
+            if fs.exists(p):
+                fs.delete(p, True)
+
     def append_new(self, name: str, batch: DataFrame, key: list[str] | None = None) -> DataFrame:
         """Append the batch rows whose key is new; the batch must already hold one row per key."""
         key = key or TABLE_KEYS[name]
@@ -69,13 +95,13 @@ class TableStore:
         if self.exists(name):
             existing = self.read(name).select(*key)
             new = new.join(existing, key, "left_anti")
-        df, parts = self._partitioned(new)
+        df, parts = self._partitioned(name, new)
         df.write.mode("append").partitionBy(*parts).parquet(self.path(name))
         return new
 
-    def replace_partitions(self, name: str, df: DataFrame, schema=None) -> None:
-        """Overwrite only the month partitions present in ``df``."""
-        out, parts = self._partitioned(df)
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Overwrite only the partitions (months or slots) present in ``df``; other partitions are untouched."""
+        out, parts = self._partitioned(name, df)
         prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
@@ -109,17 +135,18 @@ def input_version(spark: SparkSession, paths: list[str]) -> str:
     """A version id of input files: their names, sizes and modification times, hashed on the cluster."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = 0
+    entries = []
     for path in paths:
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(conf)
         if not fs.exists(p):
+            entries.append(f"{path}:absent")
             continue
         it = fs.listFiles(p, True)
         while it.hasNext():
             st = it.next()
-            digest ^= hash((st.getPath().toString(), st.getLen(), st.getModificationTime())) & 0xFFFFFFFFFFFF
-    return f"{digest:012x}"
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
 def export_json(df: DataFrame, path: str, key: str | None = None) -> None:
