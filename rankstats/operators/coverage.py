@@ -27,7 +27,17 @@ from rankstats.functions.time import (
     x_period_month,
 )
 from rankstats.functions.weapons import classify_weapon
-from rankstats.operators.loads import Load
+from rankstats.operators.loads import (
+    FEST_ROWS_SQL,
+    FEST_SCHEDULES_SQL,
+    LEAGUE_ROWS_SQL,
+    MISSING_SLOTS_SQL,
+    SCHEDULES_SQL,
+    WEAPON_CLASS_SQL,
+    X_ROWS_SQL,
+    Load,
+    with_ctes,
+)
 
 
 
@@ -193,3 +203,146 @@ def weapon_classification(ids: DataFrame) -> DataFrame:
     return ids.select(F.col("weapon_id").cast("int").alias("weapon_id")).filter(F.col("weapon_id").isNotNull()).distinct().select(
         "weapon_id", classify_weapon("weapon_id").alias("class")
     )
+
+
+# Reference SQL (DuckDB) for coverage queries, built on the load CTEs.
+SLOT_GAPS_SQL = with_ctes(
+    LEAGUE_ROWS_SQL,
+    """SELECT start_time, next_start_time FROM (
+  SELECT start_time, lead(start_time) OVER (ORDER BY start_time) AS next_start_time
+  FROM (SELECT DISTINCT start_time FROM league_rows))
+WHERE next_start_time > start_time + INTERVAL 2 HOUR""",
+)
+_SLOT_FESTS_SQL = """
+slot_fests AS (
+  SELECT s.start_time, count(f.splatfest_id) AS fest_count
+  FROM slot_candidates s LEFT JOIN fest_schedules f ON s.start_time BETWEEN f.start_time AND f.end_time
+  GROUP BY s.start_time)"""
+CONCURRENT_FEST_COUNTS_SQL = with_ctes(
+    LEAGUE_ROWS_SQL,
+    FEST_SCHEDULES_SQL,
+    """slot_candidates AS (
+  SELECT unnest(generate_series(TIMESTAMP '2018-01-01', (SELECT max(start_time) FROM league_rows), INTERVAL 2 HOUR))
+         AS start_time)""",
+    _SLOT_FESTS_SQL,
+    "SELECT start_time, fest_count FROM slot_fests",
+)
+LEAGUE_BACKFILL_PLAN_SQL = with_ctes(
+    LEAGUE_ROWS_SQL,
+    FEST_SCHEDULES_SQL,
+    MISSING_SLOTS_SQL,
+    """loaded AS (SELECT DISTINCT start_time FROM league_rows),
+gaps AS (
+  SELECT start_time, next_start_time FROM (
+    SELECT start_time, lead(start_time) OVER (ORDER BY start_time) AS next_start_time FROM loaded)
+  WHERE next_start_time > start_time + INTERVAL 2 HOUR),
+slot_candidates AS (
+  SELECT DISTINCT start_time FROM (
+    SELECT unnest(generate_series(TIMESTAMP '2018-01-01', (SELECT min(start_time) FROM loaded) - INTERVAL 2 HOUR,
+                                  INTERVAL 2 HOUR)) AS start_time
+    UNION ALL
+    SELECT unnest(generate_series(start_time + INTERVAL 2 HOUR, next_start_time - INTERVAL 2 HOUR, INTERVAL 2 HOUR))
+    FROM gaps))""",
+    _SLOT_FESTS_SQL,
+    """SELECT s.start_time, t.group_type, strftime(s.start_time, '%y%m%d%H') || t.group_type AS league_id
+FROM slot_fests s CROSS JOIN (VALUES ('T'), ('P')) t(group_type)
+WHERE s.fest_count <> 3 AND s.start_time NOT IN (SELECT start_time FROM missing_slots)""",
+)
+X_BACKFILL_PLAN_SQL = with_ctes(
+    X_ROWS_SQL,
+    """SELECT m AS start_time,
+       CASE WHEN m = TIMESTAMP '2018-05-01' THEN '180401T00_180601T00'
+            ELSE strftime(m, '%y%m%dT%H') || '_' || strftime(m + INTERVAL 1 MONTH, '%y%m%dT%H') END AS period_id
+FROM (SELECT unnest(generate_series(TIMESTAMP '2018-05-01', TIMESTAMP '2020-12-01', INTERVAL 1 MONTH)) AS m)
+WHERE m NOT IN (SELECT start_time FROM x_rows)""",
+)
+FEST_BACKFILL_PLAN_SQL = with_ctes(
+    FEST_ROWS_SQL,
+    FEST_SCHEDULES_SQL,
+    """SELECT region, splatfest_id FROM fest_schedules WHERE end_time < TIMESTAMP '2021-01-01'
+EXCEPT SELECT region, splatfest_id FROM fest_rows""",
+)
+DATASET_STATS_SQL = with_ctes(
+    X_ROWS_SQL,
+    LEAGUE_ROWS_SQL,
+    FEST_SCHEDULES_SQL,
+    """SELECT (SELECT count(DISTINCT start_time) FROM x_rows) AS x_months, (SELECT count(*) FROM league_rows) AS league_rows,
+       (SELECT count(*) FROM fest_schedules) AS fest_schedule_rows""",
+)
+LOAD_STATUS_SQL = with_ctes(
+    X_ROWS_SQL,
+    SCHEDULES_SQL,
+    """SELECT (SELECT max(start_time) FROM x_rows) AS latest_x_month,
+       (SELECT count(*) > 0 FROM x_rows WHERE start_time = TIMESTAMP '2020-12-01') AS last_month_loaded,
+       (SELECT count(*) FROM schedules WHERE start_time >= TIMESTAMP '2021-01-01') AS schedules_ahead,
+       (SELECT count(*) < 6 FROM schedules WHERE start_time >= TIMESTAMP '2021-01-01') AS needs_schedules""",
+)
+FEED_QUALITY_REPORT_SQL = with_ctes(
+    LEAGUE_ROWS_SQL,
+    X_ROWS_SQL,
+    FEST_ROWS_SQL,
+    """league_fates AS (
+  SELECT CASE WHEN flagged THEN 'flagged'
+              WHEN tag_id IS NULL OR principal_id IS NULL OR st IS NULL OR gt IS NULL OR wid IS NULL OR rating IS NULL
+                   THEN 'rejected'
+              WHEN row_number() OVER (PARTITION BY st, tag_id, principal_id,
+                                      (flagged OR tag_id IS NULL OR principal_id IS NULL OR st IS NULL OR gt IS NULL
+                                       OR wid IS NULL OR rating IS NULL)
+                                      ORDER BY landed_at, file_name, wid) > 1 THEN 'duplicate'
+              ELSE 'kept' END AS reason
+  FROM league_valid),
+x_unknown AS (
+  SELECT 'rejected' AS reason FROM (SELECT unnest(top_rankings) AS e FROM x_paged WHERE rule_id IS NULL)),
+x_fates AS (
+  SELECT CASE WHEN not_final THEN 'not_final'
+              WHEN player_id IS NULL OR weapon_id IS NULL OR rating IS NULL THEN 'rejected'
+              WHEN row_number() OVER (PARTITION BY start_time, rule_id, player_id,
+                                      (player_id IS NULL OR weapon_id IS NULL OR rating IS NULL OR not_final)
+                                      ORDER BY landed_at, file_name, page, pos) > 1 THEN 'duplicate'
+              ELSE 'kept' END AS reason
+  FROM x_entries
+  UNION ALL SELECT reason FROM x_unknown),
+fest_fates AS (
+  SELECT CASE WHEN cheater THEN 'flagged'
+              WHEN player_id IS NULL OR weapon_id IS NULL OR rating IS NULL THEN 'rejected'
+              WHEN row_number() OVER (PARTITION BY region, splatfest_id, team_id, player_id,
+                                      (cheater OR player_id IS NULL OR weapon_id IS NULL OR rating IS NULL)
+                                      ORDER BY landed_at, file_name, pos) > 1 THEN 'duplicate'
+              ELSE 'kept' END AS reason
+  FROM fest_typed)""",
+    """SELECT feed, reason, count(*) AS rows FROM (
+  SELECT 'league_entries' AS feed, reason FROM league_fates
+  UNION ALL SELECT 'x_pages', reason FROM x_fates
+  UNION ALL SELECT 'fest_feed', reason FROM fest_fates)
+WHERE reason <> 'kept'
+GROUP BY feed, reason""",
+)
+SLOT_ASSIGNMENT_SQL = """
+SELECT attempt_id, slot_start, slot_start + INTERVAL 2 HOUR AS slot_end, strftime(slot_start, '%y%m%d%H') AS slot_label,
+       strftime(slot_start - INTERVAL 2 HOUR, '%y%m%d%H') AS previous_label
+FROM (SELECT attempt_id, time_bucket(INTERVAL 2 HOUR, attempted_at, TIMESTAMP '2000-01-01') AS slot_start FROM fetch_log)"""
+LEAGUE_ID_DECODING_SQL = """
+SELECT league_id, try_strptime('20' || substr(league_id, 1, 8), '%Y%m%d%H') AS start_time, substr(league_id, 9, 1) AS group_type
+FROM (SELECT league_id FROM fetch_log UNION SELECT league_id FROM league_entries)
+WHERE regexp_full_match(league_id, '[0-9]{8}[TP]') AND CAST(substr(league_id, 7, 2) AS INTEGER) % 2 = 0
+  AND try_strptime('20' || substr(league_id, 1, 8), '%Y%m%d%H') IS NOT NULL"""
+X_PERIOD_ASSIGNMENT_SQL = """
+SELECT instant, m AS month, m + INTERVAL 1 MONTH AS period_end,
+       CASE WHEN m = TIMESTAMP '2018-05-01' THEN '180401T00_180601T00'
+            ELSE strftime(m, '%y%m%dT%H') || '_' || strftime(m + INTERVAL 1 MONTH, '%y%m%dT%H') END AS period_id
+FROM (SELECT instant,
+             CASE WHEN date_trunc('month', instant) = TIMESTAMP '2018-04-01' THEN TIMESTAMP '2018-05-01'
+                  ELSE CAST(date_trunc('month', instant) AS TIMESTAMP) END AS m
+      FROM (SELECT attempted_at AS instant FROM fetch_log UNION SELECT landed_at FROM x_pages))"""
+WEAPON_CLASSIFICATION_SQL = (
+    "SELECT weapon_id, "
+    + WEAPON_CLASS_SQL.format(c="weapon_id")
+    + """ AS class FROM (
+  SELECT DISTINCT TRY_CAST(w AS INTEGER) AS weapon_id FROM (
+    SELECT CAST(splatnet AS VARCHAR) AS w FROM weapon_catalog
+    UNION ALL SELECT weapon_id FROM league_entries
+    UNION ALL SELECT unnest(top_rankings).weapon.id FROM x_pages
+    UNION ALL SELECT unnest(rankings.alpha).info.weapon.id FROM fest_feed
+    UNION ALL SELECT unnest(rankings.bravo).info.weapon.id FROM fest_feed))
+WHERE weapon_id IS NOT NULL"""
+)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankstats.operators.loads import LEAGUE_ROWS_SQL, with_ctes
 from rankstats.session import checkpoint_root
 
 MAX_ROUNDS = 200
@@ -84,3 +85,12 @@ def team_activity(league: DataFrame) -> DataFrame:
         F.min("start_time").alias("first_slot"),
         F.max("start_time").alias("last_slot"),
     )
+
+
+# Reference SQL (DuckDB) for team activity, built on the league load CTEs.
+TEAM_ACTIVITY_SQL = with_ctes(
+    LEAGUE_ROWS_SQL,
+    """SELECT group_type, group_id, count(DISTINCT start_time) AS slots, count(DISTINCT player_id) AS distinct_players,
+       max(rating) AS best_rating, min(start_time) AS first_slot, max(start_time) AS last_slot
+FROM league_rows GROUP BY group_type, group_id""",
+)

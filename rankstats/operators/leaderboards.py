@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.functions.time import ntz
+from rankstats.operators.loads import (
+    FEST_ROWS_SQL,
+    FEST_SCHEDULES_SQL,
+    LEAGUE_ROWS_SQL,
+    NAMES_SQL,
+    SCHEDULES_SQL,
+    X_ROWS_SQL,
+    with_ctes,
+)
 from rankstats.operators.names import attach_latest_name
 
 MEMBER_FIELDS = ("player_id", "weapon_id", "player_name")
@@ -144,3 +153,83 @@ def player_career_summary(
         "last_seen",
         "player_name",
     )
+
+
+# Reference SQL (DuckDB) for boards and histories, built on the load CTEs.
+_NAMED_MEMBERS_SQL = """
+named_members AS (
+  SELECT l.start_time, l.group_id, l.player_id, l.weapon_id, n.player_name
+  FROM league_rows l LEFT JOIN latest_names n USING (player_id)),
+board_groups AS (
+  SELECT start_time, group_id, arg_min(group_type, player_id) AS group_type, arg_min(rank, player_id) AS rank,
+         arg_min(rating, player_id) AS rating,
+         list({'player_id': player_id, 'weapon_id': weapon_id, 'player_name': player_name}
+              ORDER BY player_id, weapon_id, player_name) AS group_members
+  FROM (SELECT l.*, n.player_name FROM league_rows l LEFT JOIN latest_names n USING (player_id))
+  GROUP BY start_time, group_id)"""
+
+X_LEADERBOARD_SQL = with_ctes(
+    NAMES_SQL,
+    "SELECT x.start_time, x.rule_id, x.player_id, x.weapon_id, x.rank, x.rating, n.player_name "
+    "FROM x_rows x LEFT JOIN latest_names n USING (player_id)",
+)
+LEAGUE_LEADERBOARD_SQL = with_ctes(
+    NAMES_SQL,
+    LEAGUE_ROWS_SQL,
+    _NAMED_MEMBERS_SQL,
+    "SELECT start_time, group_id, group_type, rank, rating, group_members FROM board_groups",
+)
+FEST_LEADERBOARD_SQL = with_ctes(
+    NAMES_SQL,
+    "SELECT f.region, f.splatfest_id, f.team_id, f.player_id, f.weapon_id, f.rank, f.rating, n.player_name "
+    "FROM fest_rows f LEFT JOIN latest_names n USING (player_id)",
+)
+PLAYER_X_HISTORY_SQL = with_ctes(
+    X_ROWS_SQL,
+    """SELECT player_id,
+       CAST(row_number() OVER (PARTITION BY player_id ORDER BY start_time DESC, rule_id) AS INTEGER) AS position,
+       start_time, rule_id, weapon_id, rank, rating
+FROM x_rows""",
+)
+PLAYER_LEAGUE_HISTORY_SQL = with_ctes(
+    NAMES_SQL,
+    LEAGUE_ROWS_SQL,
+    SCHEDULES_SQL,
+    _NAMED_MEMBERS_SQL,
+    """mates AS (
+  SELECT a.start_time, a.group_id, a.player_id,
+         list({'player_id': b.player_id, 'weapon_id': b.weapon_id, 'player_name': b.player_name}
+              ORDER BY b.player_id, b.weapon_id) AS teammates
+  FROM league_rows a JOIN named_members b
+    ON a.start_time = b.start_time AND a.group_id = b.group_id AND a.player_id <> b.player_id
+  GROUP BY a.start_time, a.group_id, a.player_id)""",
+    """SELECT l.start_time, l.group_type, l.group_id, l.player_id, l.weapon_id, l.rank, l.rating, s.rule_id, s.stage_ids,
+       m.teammates
+FROM league_rows l JOIN schedules s USING (start_time)
+LEFT JOIN mates m ON m.start_time = l.start_time AND m.group_id = l.group_id AND m.player_id = l.player_id""",
+)
+PLAYER_FEST_HISTORY_SQL = with_ctes(
+    FEST_ROWS_SQL,
+    FEST_SCHEDULES_SQL,
+    "SELECT f.region, f.splatfest_id, f.team_id, f.player_id, f.weapon_id, f.rank, f.rating, s.start_time, "
+    "s.end_time, s.colors, s.team_names FROM fest_rows f JOIN fest_schedules s USING (region, splatfest_id)",
+)
+STARTED_FESTS_SQL = with_ctes(
+    FEST_SCHEDULES_SQL, "SELECT * FROM fest_schedules WHERE start_time < TIMESTAMP '2021-01-01 00:00:00'"
+)
+PLAYER_CAREER_SUMMARY_SQL = with_ctes(
+    NAMES_SQL,
+    LEAGUE_ROWS_SQL,
+    FEST_SCHEDULES_SQL,
+    """facts AS (
+  SELECT player_id, 'x' AS kind, rating, start_time FROM x_rows
+  UNION ALL SELECT player_id, 'league', rating, start_time FROM league_rows
+  UNION ALL SELECT f.player_id, 'fest', f.rating, s.start_time
+  FROM fest_rows f LEFT JOIN fest_schedules s USING (region, splatfest_id))""",
+    """SELECT player_id, count(*) FILTER (WHERE kind = 'x') AS x_rows, count(*) FILTER (WHERE kind = 'league') AS league_rows,
+       count(*) FILTER (WHERE kind = 'fest') AS fest_rows, max(rating) FILTER (WHERE kind = 'x') AS best_x_rating,
+       max(rating) FILTER (WHERE kind = 'league') AS best_league_rating, min(start_time) AS first_seen,
+       max(start_time) AS last_seen, any_value(n.player_name) AS player_name
+FROM facts LEFT JOIN latest_names n USING (player_id)
+GROUP BY player_id""",
+)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankstats.operators.loads import NAMES_SQL, with_ctes
+
 
 def known_name_upsert(existing: DataFrame | None, sightings: DataFrame) -> DataFrame:
     """Merge sightings into the known names: one row per (player, exact name) with its latest use.
@@ -58,3 +60,25 @@ def player_search(known: DataFrame, x_rows: DataFrame, text: str, limit: int = 5
     )
     best = x_rows.groupBy("player_id").agg(F.max("rating").alias("max_x_rating"))
     return hits.join(best, "player_id", "inner").select("player_id", "player_name", "last_used", "max_x_rating")
+
+
+# Reference SQL (DuckDB) for the name queries, built on the load CTEs.
+DEFAULT_SEARCH_TEXT = "ra"
+
+KNOWN_NAME_UPSERT_SQL = with_ctes(NAMES_SQL, "SELECT player_id, player_name, last_used FROM known_names")
+LATEST_NAMES_SQL = with_ctes(NAMES_SQL, "SELECT player_id, player_name FROM latest_names")
+PLAYER_KNOWN_NAMES_LIST_SQL = with_ctes(
+    NAMES_SQL,
+    """SELECT player_id,
+       CAST(row_number() OVER (PARTITION BY player_id ORDER BY last_used DESC, player_name) AS INTEGER) AS position,
+       player_name, last_used
+FROM known_names""",
+)
+PLAYER_SEARCH_SQL = with_ctes(
+    NAMES_SQL,
+    f"""hits AS (
+  SELECT * FROM known_names WHERE contains(lower(player_name), lower('{DEFAULT_SEARCH_TEXT}'))
+  ORDER BY last_used DESC, player_id, player_name LIMIT 50),
+best AS (SELECT player_id, max(rating) AS max_x_rating FROM x_rows GROUP BY player_id)""",
+    "SELECT h.player_id, h.player_name, h.last_used, b.max_x_rating FROM hits h JOIN best b USING (player_id)",
+)

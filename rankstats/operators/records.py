@@ -12,10 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.functions.weapons import classify_weapon
-from rankstats.operators.distributions import league_groups
+from rankstats.operators.distributions import SCHEDULED_GROUPS_SQL, league_groups
 from rankstats.operators.leaderboards import group_members
+from rankstats.operators.loads import (
+    LEAGUE_ROWS_SQL,
+    NAMES_SQL,
+    SCHEDULES_SQL,
+    WEAPON_CLASS_SQL,
+    WEAPONS_SQL,
+    with_ctes,
+)
 from rankstats.operators.names import attach_latest_name
-from rankstats.operators.usage import originals, weapon_families, with_original
+from rankstats.operators.usage import COMPOSITIONS_SQL, FAMILIES_SQL, originals, weapon_families, with_original
 
 
 def best_per_key(df: DataFrame, keys: list[str], order: list[Column], columns: list[str]) -> DataFrame:
@@ -203,3 +211,169 @@ def weapon_catalog_view(weapons: DataFrame) -> DataFrame:
         (F.col("main_reference") != F.col("weapon_id")).alias("is_variant"),
         classify_weapon(F.col("weapon_id")).alias("class"),
     )
+
+
+# Reference SQL (DuckDB) for records, built on the load CTEs.
+_MEMBERS_SQL = """
+member_lists AS (
+  SELECT l.start_time, l.group_id,
+         list({'player_id': l.player_id, 'weapon_id': l.weapon_id, 'player_name': n.player_name}
+              ORDER BY l.player_id, l.weapon_id) AS members
+  FROM league_rows l LEFT JOIN latest_names n USING (player_id)
+  GROUP BY l.start_time, l.group_id)"""
+
+WEAPON_CHAMPIONS_SQL = with_ctes(
+    NAMES_SQL,
+    WEAPONS_SQL,
+    """best AS (
+  SELECT * FROM (
+    SELECT x.*, coalesce(w.reskin_of, w.weapon_id) AS oid,
+           row_number() OVER (PARTITION BY coalesce(w.reskin_of, w.weapon_id), x.rule_id
+                              ORDER BY x.rating DESC, x.start_time, x.player_id) AS rn
+    FROM x_rows x JOIN weapons w ON x.weapon_id = w.weapon_id) WHERE rn = 1)""",
+    """SELECT CAST(oid AS SMALLINT) AS weapon_id, rule_id, player_id, n.player_name, rating, start_time
+FROM best JOIN latest_names n USING (player_id)""",
+)
+MONTHLY_WEAPON_CHAMPIONS_SQL_CTE = """
+monthly_best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY start_time, rule_id, weapon_id ORDER BY rating DESC, player_id) AS rn
+    FROM x_rows) WHERE rn = 1),
+monthly_champions AS (
+  SELECT b.start_time, b.rule_id, b.weapon_id, b.player_id, n.player_name, b.rating, b.rank
+  FROM monthly_best b JOIN latest_names n USING (player_id))"""
+MONTHLY_WEAPON_CHAMPIONS_SQL = with_ctes(NAMES_SQL, MONTHLY_WEAPON_CHAMPIONS_SQL_CTE, "SELECT * FROM monthly_champions")
+X_RATING_RECORDS_SQL = with_ctes(
+    NAMES_SQL,
+    """SELECT rule_id, CAST(position AS INTEGER) AS position, start_time, player_id, weapon_id, rating, n.player_name
+FROM (SELECT *, row_number() OVER (PARTITION BY rule_id ORDER BY rating DESC, start_time, player_id) AS position
+      FROM x_rows) r
+LEFT JOIN latest_names n USING (player_id)
+WHERE position <= 30""",
+)
+LEAGUE_RATING_RECORDS_SQL = with_ctes(
+    NAMES_SQL,
+    LEAGUE_ROWS_SQL,
+    SCHEDULES_SQL,
+    SCHEDULED_GROUPS_SQL,
+    _MEMBERS_SQL,
+    """SELECT g.group_type, g.rule_id, CAST(g.position AS INTEGER) AS position, g.start_time, g.group_id, g.rating,
+       g.stage_ids, m.members
+FROM (SELECT *, row_number() OVER (PARTITION BY group_type, rule_id ORDER BY rating DESC, start_time, group_id) AS position
+      FROM scheduled_groups) g
+LEFT JOIN member_lists m USING (start_time, group_id)
+WHERE position <= 30""",
+)
+X_WEAPON_RECORDS_SQL = with_ctes(
+    NAMES_SQL,
+    WEAPONS_SQL,
+    FAMILIES_SQL,
+    """fam_rows AS (
+  SELECT f.fid, x.rule_id AS row_rule_id, x.start_time, x.player_id, x.weapon_id AS used_weapon_id, x.rating
+  FROM x_rows x JOIN families f ON x.weapon_id = f.mid),
+fam_top AS (
+  SELECT fid, row_rule_id AS rule_id, row_number() OVER (PARTITION BY fid, row_rule_id
+                                                          ORDER BY rating DESC, start_time, player_id) AS position, *
+  FROM fam_rows
+  QUALIFY position <= 10
+  UNION ALL
+  SELECT fid, 0 AS rule_id, row_number() OVER (PARTITION BY fid ORDER BY rating DESC, start_time, player_id) AS position, *
+  FROM fam_rows
+  QUALIFY position <= 30)""",
+    """SELECT CAST(t.fid AS SMALLINT) AS weapon_id, CAST(t.rule_id AS SMALLINT) AS rule_id, CAST(t.position AS INTEGER) AS position,
+       t.start_time, t.row_rule_id, t.player_id, t.used_weapon_id, t.rating, n.player_name
+FROM fam_top t JOIN latest_names n USING (player_id)""",
+)
+LEAGUE_WEAPON_RECORDS_SQL = with_ctes(
+    NAMES_SQL,
+    LEAGUE_ROWS_SQL,
+    SCHEDULES_SQL,
+    WEAPONS_SQL,
+    FAMILIES_SQL,
+    SCHEDULED_GROUPS_SQL,
+    _MEMBERS_SQL,
+    """fam_groups AS (
+  SELECT DISTINCT f.fid, l.start_time, l.group_id FROM league_rows l JOIN families f ON l.weapon_id = f.mid),
+fam_ranked AS (
+  SELECT f.fid, g.*, row_number() OVER (PARTITION BY f.fid, g.group_type, g.rule_id
+                                        ORDER BY g.rating DESC, g.start_time, g.group_id) AS position
+  FROM fam_groups f JOIN scheduled_groups g USING (start_time, group_id))""",
+    """SELECT CAST(r.fid AS SMALLINT) AS weapon_id, r.group_type, r.rule_id, CAST(r.position AS INTEGER) AS position,
+       r.start_time, r.group_id, r.rating, r.stage_ids, m.members
+FROM fam_ranked r LEFT JOIN member_lists m USING (start_time, group_id)
+WHERE r.position <= 10""",
+)
+COMPOSITION_PROBE = (40, 40, 200, 1050)
+LEAGUE_COMPOSITION_RECORDS_SQL = with_ctes(
+    NAMES_SQL,
+    LEAGUE_ROWS_SQL,
+    SCHEDULES_SQL,
+    WEAPONS_SQL,
+    COMPOSITIONS_SQL,
+    _MEMBERS_SQL,
+    f"""matching AS (
+  SELECT c.start_time, c.group_id, c.rating, s.rule_id, s.stage_ids,
+         row_number() OVER (PARTITION BY s.rule_id ORDER BY c.rating DESC, c.start_time, c.group_id) AS position
+  FROM compositions c JOIN schedules s USING (start_time)
+  WHERE c.group_type = 'T' AND (c.weapon_ids = {list(sorted(COMPOSITION_PROBE))}::SMALLINT[]
+                                OR c.normalized_weapon_ids = {list(sorted(COMPOSITION_PROBE))}::SMALLINT[]))""",
+    """SELECT rule_id, CAST(position AS INTEGER) AS position, start_time, group_id, rating, stage_ids, m.members
+FROM matching LEFT JOIN member_lists m USING (start_time, group_id)
+WHERE position <= 10""",
+)
+WEAPON_GROUPINGS_SQL = with_ctes(
+    WEAPONS_SQL,
+    """SELECT kind, CAST(key AS SMALLINT) AS key, list(CAST(weapon_id AS SMALLINT) ORDER BY weapon_id) AS weapon_ids
+FROM (
+  SELECT 'reskins' AS kind, reskin_of AS key, weapon_id FROM weapons WHERE reskin_of IS NOT NULL
+  UNION ALL SELECT 'main', main_reference, weapon_id FROM weapons WHERE reskin_of IS NULL
+  UNION ALL SELECT 'sub', sub_weapon_id, weapon_id FROM weapons WHERE reskin_of IS NULL
+  UNION ALL SELECT 'special', special_weapon_id, weapon_id FROM weapons WHERE reskin_of IS NULL)
+GROUP BY kind, key""",
+)
+WEAPON_CATALOG_VIEW_SQL = with_ctes(
+    WEAPONS_SQL,
+    "SELECT weapon_id, main_reference <> weapon_id AS is_variant, "
+    + WEAPON_CLASS_SQL.format(c="weapon_id")
+    + " AS class FROM weapons WHERE reskin_of IS NULL",
+)
+BATTLE_REGISTRATION_SQL = """
+battle_seq AS (
+  SELECT batch_id, row_number() OVER (ORDER BY min(requested_at) NULLS LAST, batch_id) AS seq
+  FROM battle_requests GROUP BY batch_id),
+battle_rows AS (
+  SELECT r.batch_id, b.seq, r.start_time,
+         (r.start_time IS NULL OR count(*) OVER (PARTITION BY r.batch_id, r.start_time) > 1 OR s.start_time IS NULL) AS static_bad
+  FROM battle_requests r JOIN battle_seq b USING (batch_id) LEFT JOIN schedules s USING (start_time)),
+battle_info AS (
+  SELECT batch_id, seq, bool_or(static_bad) AS bad,
+         coalesce(list(DISTINCT start_time) FILTER (WHERE start_time IS NOT NULL), []) AS slots
+  FROM battle_rows GROUP BY batch_id, seq),
+registry(seq, registered) AS (
+  SELECT 0, CAST([] AS TIMESTAMP[])
+  UNION ALL
+  SELECT b.seq, CASE WHEN NOT b.bad AND NOT list_has_any(r.registered, b.slots)
+                     THEN list_concat(r.registered, b.slots) ELSE r.registered END
+  FROM registry r JOIN battle_info b ON b.seq = r.seq + 1),
+battle_decided AS (
+  SELECT b.batch_id, b.seq, NOT b.bad AND NOT list_has_any(r.registered, b.slots) AS accepted, r.registered AS before
+  FROM battle_info b JOIN registry r ON r.seq = b.seq - 1)"""
+MONTHLY_BATTLE_REGISTRATION_SQL = "WITH RECURSIVE " + with_ctes(
+    SCHEDULES_SQL,
+    BATTLE_REGISTRATION_SQL,
+    """SELECT d.batch_id, d.accepted,
+       count(*) FILTER (WHERE br.static_bad OR list_contains(d.before, br.start_time)) AS violations,
+       CASE WHEN d.accepted THEN count(DISTINCT br.start_time) ELSE 0 END AS registered
+FROM battle_decided d JOIN battle_rows br USING (batch_id)
+GROUP BY d.batch_id, d.accepted""",
+)[len("WITH "):]
+MONTHLY_BATTLE_WINNERS_SQL = "WITH RECURSIVE " + with_ctes(
+    LEAGUE_ROWS_SQL,
+    SCHEDULES_SQL,
+    BATTLE_REGISTRATION_SQL,
+    """registered_slots AS (
+  SELECT DISTINCT br.start_time FROM battle_rows br JOIN battle_decided d USING (batch_id) WHERE d.accepted)""",
+    """SELECT DISTINCT l.start_time, l.group_type, l.rating, s.rule_id
+FROM league_rows l JOIN registered_slots USING (start_time) JOIN schedules s USING (start_time)
+WHERE l.rank = 1""",
+)[len("WITH "):]

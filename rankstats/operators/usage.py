@@ -11,6 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.functions.time import add_months, month_start
+from rankstats.operators.loads import (
+    FEST_ROWS_SQL,
+    LEAGUE_ROWS_SQL,
+    SCHEDULES_SQL,
+    WEAPONS_SQL,
+    X_ROWS_SQL,
+    with_ctes,
+)
 
 SLICE_KEYS = ["kind", "start_time", "region", "splatfest_id", "rule_id"]
 GROUPINGS = {
@@ -366,3 +374,172 @@ def weapon_meta_shift(x: DataFrame, league: DataFrame, weapons: DataFrame) -> Da
         (F.col("x_share") - F.col("_px")).alias("x_share_change"),
         (F.col("league_share") - F.col("_pl")).alias("league_share_change"),
     )
+
+
+# Reference SQL (DuckDB) for usage queries, built on the load CTEs.
+_USAGE_FACTS_SQL = """
+usage_facts AS (
+  SELECT 'x' AS kind, CAST(date_trunc('month', start_time) AS TIMESTAMP) AS start_time, CAST(NULL AS VARCHAR) AS region,
+         CAST(NULL AS INTEGER) AS splatfest_id, rule_id, weapon_id FROM x_rows
+  UNION ALL SELECT 'x', CAST(date_trunc('month', start_time) AS TIMESTAMP), NULL, NULL, 0, weapon_id FROM x_rows
+  UNION ALL SELECT 'league', CAST(date_trunc('month', l.start_time) AS TIMESTAMP), NULL, NULL, s.rule_id, l.weapon_id
+  FROM league_rows l JOIN schedules s USING (start_time)
+  UNION ALL SELECT 'league', CAST(date_trunc('month', start_time) AS TIMESTAMP), NULL, NULL, 0, weapon_id FROM league_rows
+  UNION ALL SELECT 'fest', NULL, region, splatfest_id, 0, weapon_id FROM fest_rows),
+usage_weapons AS (
+  SELECT f.kind, f.start_time, f.region, f.splatfest_id, CAST(f.rule_id AS SMALLINT) AS rule_id,
+         coalesce(w.reskin_of, w.weapon_id) AS original_id, w.main_reference, w.sub_weapon_id, w.special_weapon_id
+  FROM usage_facts f JOIN weapons w ON f.weapon_id = w.weapon_id)"""
+
+_USAGE_BASE = [X_ROWS_SQL, FEST_ROWS_SQL, LEAGUE_ROWS_SQL, SCHEDULES_SQL, WEAPONS_SQL, _USAGE_FACTS_SQL]
+
+
+def _usage_sql(value: str, out: str, kit: bool) -> str:
+    ranked = f"""ranked AS (
+  SELECT kind, start_time, region, splatfest_id, rule_id, CAST({value} AS SMALLINT) AS value, count(*) AS count
+  FROM usage_weapons GROUP BY ALL)"""
+    share = """count, rank() OVER (PARTITION BY kind, start_time, region, splatfest_id, rule_id ORDER BY count DESC) AS rank,
+       100.0::DOUBLE * count / sum(count) OVER (PARTITION BY kind, start_time, region, splatfest_id, rule_id) AS percentage"""
+    if kit:
+        body = f"""SELECT kind, start_time, region, splatfest_id, rule_id, value AS {out}, w.sub_weapon_id, w.special_weapon_id,
+       {share}
+FROM ranked LEFT JOIN weapons w ON w.weapon_id = ranked.value"""
+    else:
+        body = f"""SELECT kind, start_time, region, splatfest_id, rule_id, value AS {out},
+       {share}
+FROM ranked"""
+    return with_ctes(*_USAGE_BASE, ranked, body)
+
+
+WEAPON_USAGE_SHARE_SQL = _usage_sql("original_id", "weapon_id", True)
+MAIN_USAGE_SHARE_SQL = _usage_sql("main_reference", "weapon_id", False)
+SUB_USAGE_SHARE_SQL = _usage_sql("sub_weapon_id", "sub_weapon_id", False)
+SPECIAL_USAGE_SHARE_SQL = _usage_sql("special_weapon_id", "special_weapon_id", False)
+
+RANKING_SLICE_SQL = with_ctes(
+    LEAGUE_ROWS_SQL,
+    SCHEDULES_SQL,
+    """SELECT l.start_time, CAST(NULL AS SMALLINT) AS rule_id, l.group_type, l.group_id, CAST(NULL AS VARCHAR) AS region,
+       CAST(NULL AS INTEGER) AS splatfest_id, CAST(NULL AS SMALLINT) AS team_id, l.player_id, l.weapon_id, l.rank, l.rating
+FROM league_rows l JOIN schedules s USING (start_time)
+WHERE l.start_time >= TIMESTAMP '2018-01-01' AND l.start_time < TIMESTAMP '2021-01-01' AND s.rule_id = 1""",
+)
+
+X_USAGE_TREND_SQL_CTES = """
+trend_originals AS (SELECT * FROM weapons WHERE reskin_of IS NULL),
+trend_rows AS (
+  SELECT x.start_time, x.rule_id, o.weapon_id AS oid, o.main_reference, o.sub_weapon_id, o.special_weapon_id
+  FROM x_rows x JOIN weapons w ON x.weapon_id = w.weapon_id
+  JOIN trend_originals o ON o.weapon_id = coalesce(w.reskin_of, w.weapon_id)),
+trend_all_rules AS (
+  SELECT start_time, rule_id, oid, main_reference, sub_weapon_id, special_weapon_id FROM trend_rows
+  UNION ALL SELECT start_time, 0, oid, main_reference, sub_weapon_id, special_weapon_id FROM trend_rows),
+trend_values AS (
+  SELECT 'weapons' AS grouping, start_time, rule_id, oid AS value FROM trend_all_rules
+  UNION ALL SELECT 'mains', start_time, rule_id, main_reference FROM trend_all_rules
+  UNION ALL SELECT 'subs', start_time, rule_id, sub_weapon_id FROM trend_all_rules
+  UNION ALL SELECT 'specials', start_time, rule_id, special_weapon_id FROM trend_all_rules),
+trend_counts AS (SELECT grouping, start_time, rule_id, value, count(*) AS n FROM trend_values GROUP BY ALL),
+trend_dims AS (
+  SELECT 'weapons' AS grouping, weapon_id AS value FROM trend_originals
+  UNION SELECT 'mains', main_reference FROM trend_originals
+  UNION SELECT 'subs', id FROM game_keys WHERE kind = 'sub_weapon'
+  UNION SELECT 'specials', id FROM game_keys WHERE kind = 'special_weapon'),
+trend_grid AS (
+  SELECT d.grouping, m.start_time, r.rule_id, d.value
+  FROM trend_dims d, (SELECT DISTINCT start_time FROM x_rows) m, (VALUES (0), (1), (2), (3), (4)) r(rule_id)),
+trend AS (
+  SELECT g.grouping, g.start_time, CAST(g.rule_id AS SMALLINT) AS rule_id, CAST(g.value AS SMALLINT) AS weapon_id,
+         coalesce(p.n, 0) AS previous_month_count, coalesce(c.n, 0) AS current_month_count
+  FROM trend_grid g
+  LEFT JOIN trend_counts c ON c.grouping = g.grouping AND c.start_time = g.start_time AND c.rule_id = g.rule_id
+    AND c.value = g.value
+  LEFT JOIN trend_counts p ON p.grouping = g.grouping AND p.start_time + INTERVAL 1 MONTH = g.start_time
+    AND p.rule_id = g.rule_id AND p.value = g.value),
+trend_ranked AS (
+  SELECT *, rank() OVER (PARTITION BY grouping, start_time, rule_id ORDER BY previous_month_count DESC) AS previous_month_rank,
+         rank() OVER (PARTITION BY grouping, start_time, rule_id ORDER BY current_month_count DESC) AS current_month_rank
+  FROM trend)"""
+
+X_USAGE_TREND_SQL = with_ctes(
+    X_ROWS_SQL,
+    WEAPONS_SQL,
+    X_USAGE_TREND_SQL_CTES,
+    """SELECT grouping, start_time, rule_id, weapon_id, previous_month_count, current_month_count, previous_month_rank,
+       current_month_rank FROM trend_ranked""",
+)
+
+FAMILIES_SQL = """
+families AS (
+  SELECT weapon_id AS fid, weapon_id AS mid FROM weapons
+  UNION ALL
+  SELECT r.reskin_of, r.weapon_id FROM weapons r JOIN weapons o ON o.weapon_id = r.reskin_of AND o.reskin_of IS NULL)"""
+
+X_WEAPON_RULE_COUNTS_SQL = with_ctes(
+    X_ROWS_SQL,
+    WEAPONS_SQL,
+    FAMILIES_SQL,
+    """fam_counts AS (
+  SELECT f.fid, x.rule_id, count(*) AS n FROM x_rows x JOIN families f ON x.weapon_id = f.mid GROUP BY ALL),
+fam_all AS (
+  SELECT fid, rule_id, n FROM fam_counts UNION ALL SELECT fid, 0, sum(n) FROM fam_counts GROUP BY fid)""",
+    """SELECT w.weapon_id, CAST(r.rule_id AS SMALLINT) AS rule_id, CAST(coalesce(a.n, 0) AS BIGINT) AS count
+FROM weapons w CROSS JOIN (VALUES (0), (1), (2), (3), (4)) r(rule_id)
+LEFT JOIN fam_all a ON a.fid = w.weapon_id AND a.rule_id = r.rule_id""",
+)
+
+COMPOSITIONS_SQL = """
+compositions AS (
+  SELECT l.start_time, l.group_id, arg_min(l.group_type, l.player_id) AS group_type, arg_min(l.rank, l.player_id) AS rank,
+         arg_min(l.rating, l.player_id) AS rating, list_sort(list(l.weapon_id)) AS weapon_ids,
+         CASE WHEN list_sort(list(coalesce(w.reskin_of, l.weapon_id))) <> list_sort(list(l.weapon_id))
+              THEN list_sort(list(coalesce(w.reskin_of, l.weapon_id))) END AS normalized_weapon_ids
+  FROM league_rows l LEFT JOIN weapons w ON l.weapon_id = w.weapon_id
+  GROUP BY l.start_time, l.group_id)"""
+
+GROUP_COMPOSITIONS_SQL = with_ctes(LEAGUE_ROWS_SQL, WEAPONS_SQL, COMPOSITIONS_SQL, "SELECT * FROM compositions")
+
+COMPOSITION_USAGE_TREND_SQL = with_ctes(
+    LEAGUE_ROWS_SQL,
+    WEAPONS_SQL,
+    COMPOSITIONS_SQL,
+    """comp_counts AS (
+  SELECT CAST(date_trunc('month', start_time) AS TIMESTAMP) AS start_time, group_type,
+         coalesce(normalized_weapon_ids, weapon_ids) AS composition, count(*) AS groups
+  FROM compositions GROUP BY ALL)""",
+    """SELECT start_time, group_type, composition, groups,
+       100.0::DOUBLE * groups / sum(groups) OVER (PARTITION BY start_time, group_type) AS share,
+       rank() OVER (PARTITION BY start_time, group_type ORDER BY groups DESC) AS rank
+FROM comp_counts""",
+)
+
+WEAPON_META_SHIFT_SQL = with_ctes(
+    X_ROWS_SQL,
+    LEAGUE_ROWS_SQL,
+    WEAPONS_SQL,
+    """meta_rows AS (
+  SELECT CAST(date_trunc('month', f.start_time) AS TIMESTAMP) AS m, coalesce(w.reskin_of, w.weapon_id) AS wid, f.kind
+  FROM (SELECT 'x' AS kind, start_time, weapon_id FROM x_rows
+        UNION ALL SELECT 'league', start_time, weapon_id FROM league_rows) f
+  JOIN weapons w ON f.weapon_id = w.weapon_id),
+meta_wide AS (
+  SELECT m, wid, count(*) FILTER (WHERE kind = 'x') AS xc, count(*) FILTER (WHERE kind = 'league') AS lc
+  FROM meta_rows GROUP BY m, wid),
+meta_totals AS (SELECT m, sum(xc) AS xt, sum(lc) AS lt FROM meta_wide GROUP BY m),
+meta_shares AS (
+  SELECT w.m, w.wid, w.xc, w.lc,
+         CASE WHEN t.xt > 0 THEN 100.0::DOUBLE * w.xc / t.xt ELSE 0.0 END AS xs,
+         CASE WHEN t.lt > 0 THEN 100.0::DOUBLE * w.lc / t.lt ELSE 0.0 END AS ls
+  FROM meta_wide w JOIN meta_totals t USING (m)),
+meta_months AS (
+  SELECT DISTINCT CAST(date_trunc('month', start_time) AS TIMESTAMP) AS m
+  FROM (SELECT start_time FROM x_rows UNION ALL SELECT start_time FROM league_rows)),
+meta_keys AS (
+  SELECT m, wid FROM meta_shares UNION SELECT m + INTERVAL 1 MONTH, wid FROM meta_shares)""",
+    """SELECT k.m AS start_time, CAST(k.wid AS SMALLINT) AS weapon_id, coalesce(c.xc, 0) AS x_count,
+       coalesce(c.lc, 0) AS league_count, coalesce(c.xs, 0.0) AS x_share, coalesce(c.ls, 0.0) AS league_share,
+       coalesce(c.xs, 0.0) - coalesce(p.xs, 0.0) AS x_share_change, coalesce(c.ls, 0.0) - coalesce(p.ls, 0.0) AS league_share_change
+FROM meta_keys k JOIN meta_months USING (m)
+LEFT JOIN meta_shares c ON c.m = k.m AND c.wid = k.wid
+LEFT JOIN meta_shares p ON p.m + INTERVAL 1 MONTH = k.m AND p.wid = k.wid""",
+)

@@ -86,7 +86,7 @@ def player_known_names_list(spark: SparkSession, root: str) -> DataFrame:
     return names.player_known_names_list(Warehouse(spark, root).known_names)
 
 
-def player_search(spark: SparkSession, root: str, text: str = "ra") -> DataFrame:
+def player_search(spark: SparkSession, root: str, text: str = names.DEFAULT_SEARCH_TEXT) -> DataFrame:
     w = Warehouse(spark, root)
     return names.player_search(w.known_names, w.x, text)
 
