@@ -288,7 +288,8 @@ FEED_QUALITY_REPORT_SQL = with_ctes(
               WHEN row_number() OVER (PARTITION BY st, tag_id, principal_id,
                                       (flagged OR tag_id IS NULL OR principal_id IS NULL OR st IS NULL OR gt IS NULL
                                        OR wid IS NULL OR rating IS NULL)
-                                      ORDER BY landed_at, file_name, wid) > 1 THEN 'duplicate'
+                                      ORDER BY landed_at, file_name, wid NULLS LAST, page NULLS LAST,
+                                               rank NULLS LAST, rating NULLS LAST, gt NULLS LAST) > 1 THEN 'duplicate'
               ELSE 'kept' END AS reason
   FROM league_valid),
 x_unknown AS (

@@ -26,6 +26,14 @@ def member_struct() -> Column:
     return F.struct(*[F.col(c) for c in MEMBER_FIELDS])
 
 
+def group_fields() -> list[Column]:
+    """Group-level type, rank and rating, taken from the smallest member row that carries each value."""
+    def first(c: str) -> Column:
+        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("player_id"))).alias(c)
+
+    return [first("group_type"), first("rank"), first("rating")]
+
+
 def group_members(league: DataFrame, latest: DataFrame) -> DataFrame:
     """One row per stored group (slot, group id) with its type, rank, rating and named members.
 
@@ -35,9 +43,9 @@ def group_members(league: DataFrame, latest: DataFrame) -> DataFrame:
     """
     named = attach_latest_name(league, latest)
     return named.groupBy("start_time", "group_id").agg(
-        F.min_by(F.struct("group_type", "rank", "rating"), F.col("player_id")).alias("_g"),
+        *group_fields(),
         F.array_sort(F.collect_list(member_struct())).alias("group_members"),
-    ).select("start_time", "group_id", "_g.group_type", "_g.rank", "_g.rating", "group_members")
+    )
 
 
 def x_leaderboard(x: DataFrame, latest: DataFrame) -> DataFrame:
@@ -161,8 +169,8 @@ named_members AS (
   SELECT l.start_time, l.group_id, l.player_id, l.weapon_id, n.player_name
   FROM league_rows l LEFT JOIN latest_names n USING (player_id)),
 board_groups AS (
-  SELECT start_time, group_id, arg_min(group_type, player_id) AS group_type, arg_min(rank, player_id) AS rank,
-         arg_min(rating, player_id) AS rating,
+  SELECT start_time, group_id, arg_min(group_type, player_id) AS group_type,
+         arg_min(rank, CASE WHEN rank IS NOT NULL THEN player_id END) AS rank, arg_min(rating, player_id) AS rating,
          list({'player_id': player_id, 'weapon_id': weapon_id, 'player_name': player_name}
               ORDER BY player_id, weapon_id, player_name) AS group_members
   FROM (SELECT l.*, n.player_name FROM league_rows l LEFT JOIN latest_names n USING (player_id))

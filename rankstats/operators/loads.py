@@ -144,7 +144,16 @@ def league_board_load(entries: DataFrame) -> Load:
         not_final=F.lit(False),
         reason=reason,
         key=["start_time", "group_id", "player_id"],
-        order=[F.col("landed_at").asc(), F.col("file_name").asc(), F.col("weapon_id").asc_nulls_last()],
+        order=[
+            F.col("landed_at").asc(),
+            F.col("file_name").asc(),
+            F.col("weapon_id").asc_nulls_last(),
+            # Beyond the stated order, ties between differing copies resolve deterministically.
+            F.col("_raw.page").asc_nulls_last(),
+            F.col("rank").asc_nulls_last(),
+            F.col("rating").asc_nulls_last(),
+            F.col("group_type").asc_nulls_last(),
+        ],
     )
     return Load("league_entries", tagged, LEAGUE_COLUMNS)
 
@@ -528,7 +537,7 @@ rule_keys AS (SELECT DISTINCT key, id FROM game_keys WHERE kind = 'rule')"""
 
 LEAGUE_ROWS_SQL = """
 league_typed AS (
-  SELECT file_name, landed_at, league_id, tag_id, principal_id, rank,
+  SELECT file_name, landed_at, league_id, tag_id, principal_id, rank, page,
     bool_or(coalesce(cheater, false)) OVER (PARTITION BY file_name, tag_id) AS flagged,
     CASE WHEN regexp_full_match(league_id, '[0-9]{8}[TP]') AND CAST(substr(league_id, 7, 2) AS INTEGER) % 2 = 0
          THEN try_strptime('20' || substr(league_id, 1, 8), '%Y%m%d%H') END AS id_start,
@@ -542,7 +551,9 @@ league_valid AS (
          WHEN league_type IS NULL AND id_start IS NOT NULL THEN substr(league_id, 9, 1) END AS gt
   FROM league_typed),
 league_ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY st, tag_id, principal_id ORDER BY landed_at, file_name, wid) AS rn
+  SELECT *, row_number() OVER (PARTITION BY st, tag_id, principal_id
+                               ORDER BY landed_at, file_name, wid NULLS LAST, page NULLS LAST, rank NULLS LAST,
+                                        rating NULLS LAST, gt NULLS LAST) AS rn
   FROM league_valid
   WHERE NOT flagged AND tag_id IS NOT NULL AND principal_id IS NOT NULL AND st IS NOT NULL AND gt IS NOT NULL
     AND wid IS NOT NULL AND rating IS NOT NULL),

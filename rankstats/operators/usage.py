@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.functions.time import add_months, month_start
+from rankstats.operators.leaderboards import group_fields
 from rankstats.operators.loads import (
     FEST_ROWS_SQL,
     LEAGUE_ROWS_SQL,
@@ -284,22 +285,23 @@ def x_weapon_rule_counts(x: DataFrame, weapons: DataFrame) -> DataFrame:
 
 
 def group_compositions(league: DataFrame, weapons: DataFrame) -> DataFrame:
+
     """One row per group: members' weapons sorted as numbers, and the same with reskins folded (null if equal)."""
     fold = weapons.select(F.col("weapon_id").alias("_wid"), F.col("reskin_of").alias("_orig"))
     rows = league.join(F.broadcast(fold), league["weapon_id"] == fold["_wid"], "left").withColumn(
         "_norm", F.coalesce(F.col("_orig"), F.col("weapon_id"))
     )
     g = rows.groupBy("start_time", "group_id").agg(
-        F.min_by(F.struct("group_type", "rank", "rating"), F.col("player_id")).alias("_g"),
+        *group_fields(),
         F.array_sort(F.collect_list("weapon_id")).alias("weapon_ids"),
         F.array_sort(F.collect_list("_norm")).alias("_norm_ids"),
     )
     return g.select(
         "start_time",
         "group_id",
-        "_g.group_type",
-        "_g.rank",
-        "_g.rating",
+        "group_type",
+        "rank",
+        "rating",
         "weapon_ids",
         F.when(F.col("_norm_ids") != F.col("weapon_ids"), F.col("_norm_ids")).alias("normalized_weapon_ids"),
     )
@@ -490,7 +492,8 @@ LEFT JOIN fam_all a ON a.fid = w.weapon_id AND a.rule_id = r.rule_id""",
 
 COMPOSITIONS_SQL = """
 compositions AS (
-  SELECT l.start_time, l.group_id, arg_min(l.group_type, l.player_id) AS group_type, arg_min(l.rank, l.player_id) AS rank,
+  SELECT l.start_time, l.group_id, arg_min(l.group_type, l.player_id) AS group_type,
+         arg_min(l.rank, CASE WHEN l.rank IS NOT NULL THEN l.player_id END) AS rank,
          arg_min(l.rating, l.player_id) AS rating, list_sort(list(l.weapon_id)) AS weapon_ids,
          CASE WHEN list_sort(list(coalesce(w.reskin_of, l.weapon_id))) <> list_sort(list(l.weapon_id))
               THEN list_sort(list(coalesce(w.reskin_of, l.weapon_id))) END AS normalized_weapon_ids
