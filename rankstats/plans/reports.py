@@ -16,6 +16,7 @@ from rankstats.operators import (
     coverage,
     digests,
     distributions,
+    forecast,
     graph,
     leaderboards,
     loads,
@@ -379,3 +380,9 @@ def league_slot_digest(spark: SparkSession, root: str) -> DataFrame:
     board = leaderboards.league_leaderboard(w.league, w.latest_names)
     labels = digests.localized_labels(w.feed("locale_feed"), w.game_keys, w.feed("weapon_catalog"))
     return digests.league_slot_digest(board, digests.schedule_labels(w.schedules, labels, w.game_keys))
+
+
+# -- forecast -----------------------------------------------------------------------------------------------------
+def x_rating_forecast(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return forecast.x_rating_forecast(w.x, w.weapons).predictions
