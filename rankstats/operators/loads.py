@@ -111,13 +111,25 @@ def league_board_load(entries: DataFrame) -> Load:
     id's last letter. Rows without an integer weapon, a rating, a time or a key are quarantined; unknown integer
     weapon ids are kept. Per (slot, group, player) the first landed row wins: by arrival, file, then smallest weapon.
     """
-    flag_w = Window.partitionBy("file_name", "tag_id")
+    # Flagged groups are found from the flagged rows alone and joined back null-safely on (file, tag): the planner
+    # broadcasts the set when it is small and shuffles it otherwise, instead of always shuffling every row by group.
+    flagged_groups = (
+        entries.filter(F.coalesce(F.col("cheater"), F.lit(False)))
+        .select(F.col("file_name").alias("_f_file"), F.col("tag_id").alias("_f_tag"))
+        .distinct()
+        .withColumn("_flagged", F.lit(True))
+    )
+    marked = entries.join(
+        flagged_groups,
+        entries["file_name"].eqNullSafe(flagged_groups["_f_file"]) & entries["tag_id"].eqNullSafe(flagged_groups["_f_tag"]),
+        "left",
+    )
     id_start, id_type = decode_league_id("league_id")
-    df = entries.select(
-        F.struct(*entries.columns).alias("_raw"),
+    df = marked.select(
+        F.struct(*[entries[c] for c in entries.columns]).alias("_raw"),
         "file_name",
         "landed_at",
-        F.max(F.coalesce(F.col("cheater"), F.lit(False))).over(flag_w).alias("_flagged"),
+        F.coalesce(F.col("_flagged"), F.lit(False)).alias("_flagged"),
         F.coalesce(epoch_to_ntz("start_time"), id_start).alias("start_time"),
         F.when(F.col("league_type") == "team", F.lit("T"))
         .when(F.col("league_type") == "pair", F.lit("P"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.functions.time import add_months, month_start, ntz, slot_label
+from rankstats.functions.time import add_months, ntz
 from rankstats.operators import coverage, digests, leaderboards, loads, names, records, usage
 from rankstats.plans.warehouse import Warehouse
 from rankstats.session import configure
@@ -75,14 +75,16 @@ def two_hourly_league_job(
     )
     rows = loads.league_board_load(entries).rows.filter(F.col("start_time") == ntz(slot))
     store.append_new("league_rankings", rows)
-    stored = store.read("league_rankings").filter(F.col("start_time") == ntz(slot)).checkpoint()
-    if stored.limit(1).count() == 0:
+    # Compositions and digests are stored per day of slots; the slot's whole day is rebuilt from stored rows.
+    same_day = F.to_date("start_time") == F.lit(slot.date())
+    stored = store.read("league_rankings").filter(same_day).checkpoint()
+    if stored.filter(F.col("start_time") == ntz(slot)).limit(1).count() == 0:
         return spark.createDataFrame([], store.read("league_slot_digests").schema)
     store.replace_partitions("league_group_rankings", usage.group_compositions(stored, w.weapons))
     latest = stored_names(store) if latest is None else latest
     board = leaderboards.league_leaderboard(stored, latest)
     labels = digests.localized_labels(w.feed("locale_feed"), w.game_keys, w.feed("weapon_catalog"))
-    sched = store.read("league_schedules").filter(F.col("start_time") == ntz(slot))
+    sched = store.read("league_schedules").filter(same_day)
     digest = digests.league_slot_digest(board, digests.schedule_labels(sched, labels, w.game_keys)).checkpoint()
     store.replace_partitions("league_slot_digests", digest)
     return store.read("league_slot_digests").filter(F.col("start_time") == ntz(slot))

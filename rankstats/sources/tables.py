@@ -22,13 +22,14 @@ from rankstats.functions.time import format_time
 from rankstats.schemas import TABLE_KEYS, TABLES
 
 PARTITION_COLUMN = "month"
-SLOT_COLUMN = "slot"
-# Fact tables are pruned by month; per-slot derived tables are replaced one slot at a time.
+DAY_COLUMN = "day"
+# Fact tables are pruned by month; per-slot derived tables are replaced one day of slots at a time, so a late file
+# rewrites at most twelve slots' worth of compositions or digests.
 PARTITIONING = {
     "league_rankings": "month",
     "x_rankings": "month",
-    "league_group_rankings": "slot",
-    "league_slot_digests": "slot",
+    "league_group_rankings": "day",
+    "league_slot_digests": "day",
     "rejects": "feed_epoch",
 }
 
@@ -65,14 +66,14 @@ class TableStore:
             df = reader.option("basePath", self.path(name)).parquet(self.path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return df.select(*schema.fieldNames()) if schema is not None else df.drop(PARTITION_COLUMN, SLOT_COLUMN)
+        return df.select(*schema.fieldNames()) if schema is not None else df.drop(PARTITION_COLUMN, DAY_COLUMN)
 
     def _partitioned(self, name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
         kind = PARTITIONING.get(name)
         if kind == "month":
             return df.withColumn(PARTITION_COLUMN, F.date_format("start_time", "yyyy-MM")), [PARTITION_COLUMN]
-        if kind == "slot":
-            return df.withColumn(SLOT_COLUMN, F.date_format("start_time", "yyMMddHH")), [SLOT_COLUMN]
+        if kind == "day":
+            return df.withColumn(DAY_COLUMN, F.date_format("start_time", "yyyy-MM-dd")), [DAY_COLUMN]
         if kind == "feed_epoch":
             return df, ["feed", "epoch"]
         return df, []

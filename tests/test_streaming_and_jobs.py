@@ -30,10 +30,10 @@ def test_league_stream_equals_batch_across_restart_and_replay(spark, sf_small, s
         ranged.filter(F.col("_p") == i).drop("_p").coalesce(1).write.mode("append").parquet(f"{landing}/league_entries")
     for name in ("x_pages", "fest_feed"):
         land(spark, sf_small, landing, name, 2)
-    ingest.stream_feed_ingest(spark, landing, sf_small, store)
+    ingest.stream_feed_ingest(spark, landing, sf_small, store, max_files_per_trigger=1)
     for i in range(2, 4):
         ranged.filter(F.col("_p") == i).drop("_p").coalesce(1).write.mode("append").parquet(f"{landing}/league_entries")
-    out = ingest.stream_feed_ingest(spark, landing, sf_small, store)
+    out = ingest.stream_feed_ingest(spark, landing, sf_small, store, max_files_per_trigger=1)
     batch = Warehouse(spark, sf_small)
     assert rows_of(out) == rows_of(batch.league)
     assert rows_of(store.read("x_rankings")) == rows_of(batch.x)
@@ -52,7 +52,7 @@ def test_names_stream_is_order_independent(spark, sf_small, scratch):
         ranged = df.repartitionByRange(3, F.col("landed_at").desc(), "file_name").withColumn("_p", F.spark_partition_id()).checkpoint()
         for i in range(3):
             ranged.filter(F.col("_p") == i).drop("_p").coalesce(1).write.mode("append").parquet(f"{landing}/{name}")
-    out = ingest.stream_known_names(spark, landing, sf_small, store)
+    out = ingest.stream_known_names(spark, landing, sf_small, store, max_files_per_trigger=1)
     assert rows_of(out) == rows_of(Warehouse(spark, sf_small).latest_names)
 
 
