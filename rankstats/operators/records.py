@@ -377,3 +377,54 @@ MONTHLY_BATTLE_WINNERS_SQL = "WITH RECURSIVE " + with_ctes(
 FROM league_rows l JOIN registered_slots USING (start_time) JOIN schedules s USING (start_time)
 WHERE l.rank = 1""",
 )[len("WITH "):]
+
+
+REPORT_SECTIONS = ("x_rating_records", "league_rating_records", "monthly_battle_winners", "weapon_champions")
+
+
+def records_report(
+    x_records: DataFrame, league_records: DataFrame, winners: DataFrame, champions: DataFrame
+) -> DataFrame:
+    """The records page as one long table: each section's rows in one shape, tagged with the section name.
+
+    Every section is bounded (30 rows per rule, 30 groups per type and rule, one row per registered battle slot, one
+    row per weapon family and rule), so the page can be assembled by a client without a single-row document.
+    """
+    null = F.lit(None)
+
+    def shaped(df: DataFrame, section: str, cols: dict) -> DataFrame:
+        base = {
+            "rule_id": null.cast("smallint"),
+            "group_type": null.cast("string"),
+            "position": null.cast("int"),
+            "start_time": null.cast("timestamp_ntz"),
+            "player_id": null.cast("string"),
+            "group_id": null.cast("string"),
+            "weapon_id": null.cast("smallint"),
+            "rating": null.cast("decimal(5,1)"),
+            "player_name": null.cast("string"),
+            "stage_ids": null.cast("array<smallint>"),
+            "members": null.cast("array<struct<player_id:string,weapon_id:smallint,player_name:string>>"),
+        }
+        base.update({k: F.col(v) for k, v in cols.items()})
+        return df.select(F.lit(section).alias("section"), *[c.alias(k) for k, c in base.items()])
+
+    same = {c: c for c in ("rule_id", "position", "start_time", "player_id", "weapon_id", "rating", "player_name")}
+    parts = [
+        shaped(x_records, "x_rating_records", same),
+        shaped(
+            league_records,
+            "league_rating_records",
+            {c: c for c in ("group_type", "rule_id", "position", "start_time", "group_id", "rating", "stage_ids", "members")},
+        ),
+        shaped(winners, "monthly_battle_winners", {c: c for c in ("start_time", "group_type", "rating", "rule_id")}),
+        shaped(
+            champions,
+            "weapon_champions",
+            {c: c for c in ("weapon_id", "rule_id", "player_id", "player_name", "rating", "start_time")},
+        ),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.functions.time import add_months, ntz
-from rankstats.operators import coverage, digests, leaderboards, loads, names, records, usage
+from rankstats.operators import battles, coverage, digests, leaderboards, loads, names, records, usage
 from rankstats.plans.warehouse import Warehouse
 from rankstats.session import configure
 from rankstats.sources.tables import TableStore
@@ -127,3 +127,22 @@ def daily_fest_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt
     store.append_new("splatfest_rankings", rows)
     refresh_names(store, load.sightings)
     return store.read("splatfest_rankings").join(F.broadcast(planned), ["region", "splatfest_id"], "left_semi")
+
+
+def register_monthly_battles(spark: SparkSession, feeds: str, store: TableStore) -> DataFrame:
+    """Apply registration batches all-or-nothing and append the accepted slots; returns the per-batch report."""
+    configure(spark)
+    w = Warehouse(spark, feeds)
+    report, registered = battles.monthly_battle_registration(w.feed("battle_requests"), w.schedules)
+    report = report.checkpoint()
+    store.append_new("monthly_league_battle_schedules", registered.distinct())
+    return report
+
+
+def mark_missing_slots(spark: SparkSession, feeds: str, store: TableStore) -> DataFrame:
+    """Append slots whose board download returned not found; quarantine malformed board ids."""
+    configure(spark)
+    load = Warehouse(spark, feeds).missing_load
+    store.append_new("missing_league_rankings", load.rows)
+    store.replace_partitions("rejects", load.rejects.withColumn("epoch", F.lit(0)))
+    return store.read("missing_league_rankings")

@@ -386,3 +386,14 @@ def league_slot_digest(spark: SparkSession, root: str) -> DataFrame:
 def x_rating_forecast(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return forecast.x_rating_forecast(w.x, w.weapons).predictions
+
+
+def records_report(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    _, registered = battles.monthly_battle_registration(w.feed("battle_requests"), w.schedules)
+    return records.records_report(
+        records.x_rating_records(w.x, w.latest_names),
+        records.league_rating_records(w.league, w.schedules, w.latest_names),
+        records.monthly_battle_winners(registered, w.league, w.schedules),
+        records.weapon_champions(w.x, w.weapons, w.latest_names),
+    )

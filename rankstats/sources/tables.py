@@ -73,7 +73,9 @@ class TableStore:
         if kind == "month":
             return df.withColumn(PARTITION_COLUMN, F.date_format("start_time", "yyyy-MM")), [PARTITION_COLUMN]
         if kind == "day":
-            return df.withColumn(DAY_COLUMN, F.date_format("start_time", "yyyy-MM-dd")), [DAY_COLUMN]
+            # One writer task per day keeps a rewritten day to a single file; a day is bounded by its 12 slots.
+            out = df.withColumn(DAY_COLUMN, F.date_format("start_time", "yyyy-MM-dd"))
+            return out.repartition(DAY_COLUMN), [DAY_COLUMN]
         if kind == "feed_epoch":
             return df, ["feed", "epoch"]
         return df, []

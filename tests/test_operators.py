@@ -127,3 +127,20 @@ def test_x_backfill_plan(spark):
     plan = [(r.start_time, r.period_id) for r in coverage.x_backfill_plan(x, dt.datetime(2018, 8, 15)).orderBy("start_time").collect()]
     assert plan == [(dt.datetime(2018, 6, 1), "180601T00_180701T00")]
     assert coverage.x_backfill_plan(x, dt.datetime(2018, 5, 10)).count() == 0
+
+
+def test_records_report_holds_each_section_unchanged(spark, sf_small):
+    from rankstats.plans import reports
+
+    rep = reports.records_report(spark, sf_small)
+    cols = {
+        "x_rating_records": ["rule_id", "position", "start_time", "player_id", "weapon_id", "rating", "player_name"],
+        "weapon_champions": ["weapon_id", "rule_id", "player_id", "player_name", "rating", "start_time"],
+        "monthly_battle_winners": ["start_time", "group_type", "rating", "rule_id"],
+    }
+    for section, cs in cols.items():
+        want = sorted(map(tuple, getattr(reports, section)(spark, sf_small).select(*cs).collect()), key=repr)
+        got = sorted(map(tuple, rep.filter(F.col("section") == section).select(*cs).collect()), key=repr)
+        assert got == want, section
+    n = reports.league_rating_records(spark, sf_small).count()
+    assert rep.filter("section = 'league_rating_records'").count() == n
