@@ -49,6 +49,16 @@ class Load:
     tagged: DataFrame
     columns: list[str]
     sightings: DataFrame | None = None
+    eligible: DataFrame | None = None
+
+    @property
+    def loaded_keys(self) -> DataFrame:
+        """Rows that compete for a key (not flagged, not rejected), before duplicates are ranked.
+
+        Every key among them keeps exactly one row, so questions about which slots or keys are loaded can be
+        answered from here without the ranking shuffle.
+        """
+        return self.eligible if self.eligible is not None else self.rows
 
     @property
     def rows(self) -> DataFrame:
@@ -140,6 +150,7 @@ def league_board_load(entries: DataFrame) -> Load:
         parse_weapon_id("weapon_id").alias("weapon_id"),
         F.col("rank"),
         to_rating("point").alias("rating"),
+        F.col("page").alias("_page"),
     )
     reason = _first_reason(
         [
@@ -150,6 +161,7 @@ def league_board_load(entries: DataFrame) -> Load:
             (F.col("rating").isNull(), "bad_rating"),
         ]
     )
+    eligible = df.filter((~F.col("_flagged")) & reason.isNull()).select(*LEAGUE_COLUMNS)
     tagged = _tag(
         df,
         flagged=F.col("_flagged"),
@@ -161,13 +173,13 @@ def league_board_load(entries: DataFrame) -> Load:
             F.col("file_name").asc(),
             F.col("weapon_id").asc_nulls_last(),
             # Beyond the stated order, ties between differing copies resolve deterministically.
-            F.col("_raw.page").asc_nulls_last(),
+            F.col("_page").asc_nulls_last(),
             F.col("rank").asc_nulls_last(),
             F.col("rating").asc_nulls_last(),
             F.col("group_type").asc_nulls_last(),
         ],
     )
-    return Load("league_entries", tagged, LEAGUE_COLUMNS)
+    return Load("league_entries", tagged, LEAGUE_COLUMNS, eligible=eligible)
 
 
 # ---------------------------------------------------------------------------------------------------------------

@@ -112,7 +112,10 @@ def x_weapon_records(x: DataFrame, weapons: DataFrame, latest: DataFrame, per_ru
         x["rating"],
     )
     by_rule = top_k(rows, ["family_id", "row_rule_id"], _rating_order(), per_rule).withColumn("rule_id", F.col("row_rule_id"))
-    all_rules = top_k(rows, ["family_id"], _rating_order(), overall).withColumn("rule_id", F.lit(0).cast("smallint"))
+    # Over all rules one player can tie with itself across rules; the rule breaks that tie.
+    all_rules = top_k(rows, ["family_id"], _rating_order() + [F.col("row_rule_id").asc()], overall).withColumn(
+        "rule_id", F.lit(0).cast("smallint")
+    )
     top = by_rule.unionByName(all_rules)
     return attach_latest_name(top, latest, "inner").select(
         F.col("family_id").alias("weapon_id"),
@@ -277,7 +280,8 @@ fam_top AS (
   FROM fam_rows
   QUALIFY position <= 10
   UNION ALL
-  SELECT fid, 0 AS rule_id, row_number() OVER (PARTITION BY fid ORDER BY rating DESC, start_time, player_id) AS position, *
+  SELECT fid, 0 AS rule_id, row_number() OVER (PARTITION BY fid ORDER BY rating DESC, start_time, player_id, row_rule_id)
+           AS position, *
   FROM fam_rows
   QUALIFY position <= 30)""",
     """SELECT CAST(t.fid AS SMALLINT) AS weapon_id, CAST(t.rule_id AS SMALLINT) AS rule_id, CAST(t.position AS INTEGER) AS position,

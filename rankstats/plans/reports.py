@@ -291,17 +291,17 @@ def team_activity(spark: SparkSession, root: str) -> DataFrame:
 
 # -- coverage -----------------------------------------------------------------------------------------------------
 def slot_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return coverage.slot_gaps(Warehouse(spark, root).league)
+    return coverage.slot_gaps(Warehouse(spark, root).league_slots)
 
 
 def concurrent_fest_counts(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return coverage.concurrent_fest_counts(w.league, w.fest_schedules)
+    return coverage.concurrent_fest_counts(w.league_slots, w.fest_schedules)
 
 
 def league_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return coverage.league_backfill_plan(w.league, w.fest_schedules, w.missing_slots)
+    return coverage.league_backfill_plan(w.league_slots, w.fest_schedules, w.missing_slots)
 
 
 def x_backfill_plan(spark: SparkSession, root: str, as_of: dt.datetime = END_OF_HISTORY) -> DataFrame:

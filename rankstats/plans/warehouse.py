@@ -72,6 +72,11 @@ class Warehouse:
     def league(self) -> DataFrame:
         return self.league_load.rows
 
+    @property
+    def league_slots(self) -> DataFrame:
+        """Loaded league slots (one column, ``start_time``), found without ranking duplicate rows."""
+        return self.league_load.loaded_keys.select("start_time")
+
     @property
     def x(self) -> DataFrame:
         return self.x_load.rows

@@ -79,3 +79,17 @@ def test_daily_fest_job_loads_only_planned_fests(spark, sf_small, scratch):
     assert got <= planned
     again = jobs.daily_fest_job(spark, sf_small, store, as_of)
     assert again.count() == 0
+
+
+def test_derived_tables_are_reused_until_inputs_change(spark, sf_small, scratch):
+    from rankstats.plans import scheduled
+
+    first = {r.table: r for r in scheduled.derived_table_refresh(spark, sf_small, f"{scratch}/derived").collect()}
+    second = {r.table: r for r in scheduled.derived_table_refresh(spark, sf_small, f"{scratch}/derived").collect()}
+    assert not any(r.reused for r in first.values())
+    assert all(r.reused for r in second.values())
+    assert {k: v.rows for k, v in first.items()} == {k: v.rows for k, v in second.items()}
+    store = TableStore(spark, f"{scratch}/derived")
+    assert rows_of(store.materialize("latest_player_names", None, first["latest_player_names"].version)) == rows_of(
+        Warehouse(spark, sf_small).latest_names
+    )
