@@ -397,3 +397,17 @@ def records_report(spark: SparkSession, root: str) -> DataFrame:
         records.monthly_battle_winners(registered, w.league, w.schedules),
         records.weapon_champions(w.x, w.weapons, w.latest_names),
     )
+
+
+def export_weapon_groupings(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the weapon indexes as one JSON document keyed by kind, then by key; returns the indexes written.
+
+    The indexes are bounded by the weapon catalogue, so one document in one file is safe.
+    """
+    groupings = records.weapon_groupings(Warehouse(spark, root).weapons)
+    by_kind = groupings.groupBy("kind").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("key").cast("string"), F.col("weapon_ids")))).alias("index")
+    )
+    doc = by_kind.agg(F.map_from_entries(F.collect_list(F.struct("kind", "index"))).alias("doc"))
+    doc.select(F.to_json("doc").alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    return groupings

@@ -105,12 +105,9 @@ class TableStore:
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Overwrite only the partitions (months or slots) present in ``df``; other partitions are untouched."""
         out, parts = self._partitioned(name, df)
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            out.write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
+            self.path(name)
+        )
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name))

@@ -144,3 +144,17 @@ def test_records_report_holds_each_section_unchanged(spark, sf_small):
         assert got == want, section
     n = reports.league_rating_records(spark, sf_small).count()
     assert rep.filter("section = 'league_rating_records'").count() == n
+
+
+def test_weapon_groupings_json_round_trip(spark, sf_small, scratch):
+    import glob
+    import json
+
+    from rankstats.plans import reports
+
+    rows = reports.export_weapon_groupings(spark, sf_small, f"{scratch}/groupings").collect()
+    text = "".join(open(p).read() for p in glob.glob(f"{scratch}/groupings/part-*"))
+    doc = json.loads(text)
+    assert {(r.kind, str(r.key)): list(r.weapon_ids) for r in rows} == {
+        (kind, key): ids for kind, index in doc.items() for key, ids in index.items()
+    }
