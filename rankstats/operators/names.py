@@ -82,3 +82,27 @@ PLAYER_SEARCH_SQL = with_ctes(
 best AS (SELECT player_id, max(rating) AS max_x_rating FROM x_rows GROUP BY player_id)""",
     "SELECT h.player_id, h.player_name, h.last_used, b.max_x_rating FROM hits h JOIN best b USING (player_id)",
 )
+
+
+def player_profiles(known: DataFrame) -> DataFrame:
+    """One profile per named player: id, current name and every name used, most recent first.
+
+    A player's names are few, so the per-player list stays small; ranking rows are not folded into the profile
+    (a very active player's rows are unbounded) and are served by the player history queries instead.
+    """
+    ordered = F.array_sort(
+        F.collect_list(F.struct((-F.unix_micros(F.col("last_used").cast("timestamp"))).alias("t"), F.col("player_name").alias("n")))
+    )
+    return known.groupBy("player_id").agg(ordered.alias("_names")).select(
+        F.col("player_id").alias("id"),
+        F.col("_names")[0]["n"].alias("name"),
+        F.transform("_names", lambda e: e["n"]).alias("names"),
+    )
+
+
+PLAYER_PROFILES_SQL = with_ctes(
+    NAMES_SQL,
+    """SELECT player_id AS id, list(player_name ORDER BY last_used DESC, player_name)[1] AS name,
+       list(player_name ORDER BY last_used DESC, player_name) AS names
+FROM known_names GROUP BY player_id""",
+)

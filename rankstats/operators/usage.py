@@ -7,10 +7,10 @@ catalogue and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankstats.functions.time import add_months, month_start
+from rankstats.functions.time import add_months, month_start, ntz
 from rankstats.operators.leaderboards import group_fields
 from rankstats.operators.loads import (
     FEST_ROWS_SQL,
@@ -144,8 +144,6 @@ def ranking_slice(
     fest_id: int | None = None,
 ) -> DataFrame:
     """Cut one ranking kind to ``[start, end)`` (or a fest) with an optional rule; output in one common shape."""
-    from rankstats.functions.time import ntz
-
     if rule not in (0, 1, 2, 3, 4):
         raise ValueError("rule must be 0-4")
     null = F.lit(None)

@@ -411,3 +411,7 @@ def export_weapon_groupings(spark: SparkSession, root: str, path: str) -> DataFr
     doc = by_kind.agg(F.map_from_entries(F.collect_list(F.struct("kind", "index"))).alias("doc"))
     doc.select(F.to_json("doc").alias("value")).coalesce(1).write.mode("overwrite").text(path)
     return groupings
+
+
+def player_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return names.player_profiles(Warehouse(spark, root).known_names)
