@@ -80,15 +80,15 @@ class TableStore:
             return df, ["feed", "epoch"]
         return df, []
 
-    def drop_partitions(self, name: str, column: str, values: list[str]) -> None:
-        """Delete partitions this store wrote under ``name`` (used when a replaced partition became empty)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+    def empty_partitions(self, name: str, column: str, values: list[str], schema) -> None:
+        """Overwrite the given partitions with no rows, for replaced partitions that have become empty.
+
+        Dynamic partition overwrite only touches partitions present in the new data, so a partition whose rows all
+        went away is rewritten explicitly as an empty Parquet output.
+        """
+        empty = self.spark.createDataFrame([], schema)
         for value in values:
-            p = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{column}={value}")
-            fs = p.getFileSystem(conf)
-            if fs.exists(p):
-                fs.delete(p, True)
+            empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
 
     def append_new(self, name: str, batch: DataFrame, key: list[str] | None = None) -> DataFrame:
         """Append the batch rows whose key is new; the batch must already hold one row per key."""

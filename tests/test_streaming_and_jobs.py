@@ -93,3 +93,25 @@ def test_derived_tables_are_reused_until_inputs_change(spark, sf_small, scratch)
     assert rows_of(store.materialize("latest_player_names", None, first["latest_player_names"].version)) == rows_of(
         Warehouse(spark, sf_small).latest_names
     )
+
+
+def test_board_turning_out_not_final_is_retracted(spark, sf_small, scratch):
+    """Made-up pages: a board looks final, then a single-entry page of it lands and it must vanish with its names."""
+    import datetime as dt
+
+    from rankstats.schemas import FEEDS
+
+    t0 = dt.datetime(2019, 2, 2)
+    def e(pid, name, rank):
+        return (pid, name, rank, 2800.0 - rank, ("40",))
+
+    first = [("x/201901/zone/p1", t0, 2019, 1, "zone_hold", 1, [e("a", "Ann", 1), e("b", "Bo", 2)])]
+    later = [("x/201901/zone/p2", t0 + dt.timedelta(hours=1), 2019, 1, "zone_hold", 2, [e("c", "Cy", 3)])]
+    store = TableStore(spark, f"{scratch}/store")
+    fi = ingest.FeedIngest(spark, sf_small, store)
+    fi.x_batch(spark.createDataFrame(first, FEEDS["x_pages"]), 0)
+    assert store.read("x_rankings").count() == 2
+    assert {r.player_name for r in store.read("latest_player_names").collect()} == {"Ann", "Bo"}
+    fi.x_batch(spark.createDataFrame(later, FEEDS["x_pages"]), 1)
+    assert store.read("x_rankings").count() == 0
+    assert store.read("latest_player_names").count() == 0
