@@ -146,3 +146,31 @@ def mark_missing_slots(spark: SparkSession, feeds: str, store: TableStore) -> Da
     store.append_new("missing_league_rankings", load.rows)
     store.replace_partitions("rejects", load.rejects.withColumn("epoch", F.lit(0)))
     return store.read("missing_league_rankings")
+
+
+def load_feeds(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.datetime | None = None) -> dict[str, int]:
+    """Batch load of every landed feed (by ``as_of`` when given) into the store; safe to run again.
+
+    Rankings, schedules and the weapon dimension are appended for new keys only, group compositions are rebuilt
+    for the days that have league rows, rejected rows are quarantined per feed, and known and latest names are
+    merged from all sightings. Returns the row count of each table after the load.
+    """
+    configure(spark)
+    w = Warehouse(spark, feeds, as_of)
+    store.append_new("weapons", w.weapons)
+    store.append_new("league_schedules", w.schedules)
+    store.append_new("splatfest_schedules", w.fest_schedules)
+    for table, load in (
+        ("league_rankings", w.league_load),
+        ("x_rankings", w.x_load),
+        ("splatfest_rankings", w.fest_load),
+        ("missing_league_rankings", w.missing_load),
+    ):
+        store.append_new(table, load.rows)
+        store.replace_partitions("rejects", load.rejects.withColumn("epoch", F.lit(0)))
+    store.replace_partitions("league_group_rankings", usage.group_compositions(store.read("league_rankings"), w.weapons))
+    refresh_names(store, w.x_load.sightings.unionByName(w.fest_load.sightings))
+    names_ = ("weapons", "league_schedules", "splatfest_schedules", "league_rankings", "x_rankings",
+              "splatfest_rankings", "missing_league_rankings", "league_group_rankings", "player_known_names",
+              "latest_player_names")
+    return {n: store.read(n).count() for n in names_}

@@ -115,3 +115,16 @@ def test_board_turning_out_not_final_is_retracted(spark, sf_small, scratch):
     fi.x_batch(spark.createDataFrame(later, FEEDS["x_pages"]), 1)
     assert store.read("x_rankings").count() == 0
     assert store.read("latest_player_names").count() == 0
+
+
+def test_batch_load_twice_changes_nothing(spark, sf_small, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    first = jobs.load_feeds(spark, sf_small, store)
+    snapshot = rows_of(store.read("league_rankings"))
+    second = jobs.load_feeds(spark, sf_small, store)
+    assert first == second
+    assert snapshot == rows_of(store.read("league_rankings"))
+    w = Warehouse(spark, sf_small)
+    assert rows_of(store.read("x_rankings")) == rows_of(w.x)
+    assert rows_of(store.read("latest_player_names")) == rows_of(w.latest_names)
+    assert first["league_group_rankings"] == w.league.select("start_time", "group_id").distinct().count()
