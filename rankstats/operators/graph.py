@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     e = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             break
