@@ -59,10 +59,11 @@ class Forecast:
 
 def x_rating_forecast(x: DataFrame, weapons: DataFrame) -> Forecast:
     """Predicted rating for the month after the latest one, per player with a row in the latest month and rule."""
-    h = history_features(x, weapons)
+    # The features feed several fits and evaluations; a reliable checkpoint computes them once and cuts lineage.
+    h = history_features(x, weapons).checkpoint()
     labelled = h.filter(F.col("next_time") == add_months("start_time", 1)).withColumn("label", F.col("next_rating"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    last = x.agg(F.max("start_time").alias("m"))
+    last = h.agg(F.max("start_time").alias("m"))
     holdout_month = last.select(add_months("m", -1).alias("hm"))
     train = labelled.join(holdout_month, F.col("start_time") < F.col("hm")).drop("hm")
     test = labelled.join(holdout_month, F.col("start_time") == F.col("hm")).drop("hm")
@@ -85,6 +86,6 @@ def x_rating_forecast(x: DataFrame, weapons: DataFrame) -> Forecast:
         "rule_id",
         add_months("start_time", 1).alias("start_time"),
         F.col("rating").alias("last_rating"),
-        F.round("prediction", 1).cast("decimal(5,1)").alias("predicted_rating"),
+        F.round("prediction", 1).try_cast("decimal(5,1)").alias("predicted_rating"),
     )
     return Forecast(predictions, holdout_rmse, naive_rmse)
