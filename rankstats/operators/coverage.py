@@ -64,12 +64,24 @@ def slot_gaps(league: DataFrame) -> DataFrame:
 
 
 def fest_overlap(slots: DataFrame, fest_schedules: DataFrame) -> DataFrame:
-    """Add ``fest_count`` = fest schedule rows with start <= slot <= end. Fest schedules are a small fixed table."""
-    fs = fest_schedules.select(F.col("start_time").alias("_fs"), F.col("end_time").alias("_fe"), F.lit(1).alias("_one"))
-    joined = slots.join(
-        F.broadcast(fs), (F.col("start_time") >= F.col("_fs")) & (F.col("start_time") <= F.col("_fe")), "left"
+    """Add ``fest_count`` = fest schedule rows with start <= slot <= end, inclusive at both ends.
+
+    Each fest is expanded to the slot starts it covers (a fest spans a few dozen slots), counted per slot and
+    equi-joined to the slots, so the interval test needs no nested-loop join.
+    """
+    first = slot_start("start_time")
+    first = F.when(first == F.col("start_time"), first).otherwise(add_hours(first, 2))
+    covered = fest_schedules.filter(F.col("end_time") >= F.col("start_time")).select(
+        F.explode(
+            F.when(first <= F.col("end_time"), F.sequence(first, F.col("end_time"), _two_hours())).otherwise(
+                F.array().cast("array<timestamp_ntz>")
+            )
+        ).alias("start_time")
+    )
+    counts = covered.groupBy("start_time").agg(F.count("*").alias("fest_count"))
+    return slots.select("start_time").distinct().join(counts, "start_time", "left").select(
+        "start_time", F.coalesce(F.col("fest_count"), F.lit(0)).cast("bigint").alias("fest_count")
     )
-    return joined.groupBy("start_time").agg(F.count("_one").alias("fest_count"))
 
 
 def concurrent_fest_counts(league: DataFrame, fest_schedules: DataFrame) -> DataFrame:
