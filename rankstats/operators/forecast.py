@@ -55,6 +55,19 @@ class Forecast:
     predictions: DataFrame
     holdout_rmse: float | None
     naive_rmse: float | None
+    holdout: DataFrame | None = None
+
+    def accuracy_by_rule(self) -> DataFrame | None:
+        """Held-out RMSE per rule for the model and for carrying the last rating forward, with the row count."""
+        if self.holdout is None:
+            return None
+        err = F.col("prediction") - F.col("label")
+        naive = F.col("rating_d") - F.col("label")
+        return self.holdout.groupBy("rule_id").agg(
+            F.count("*").alias("rows"),
+            F.sqrt(F.avg(err * err)).alias("model_rmse"),
+            F.sqrt(F.avg(naive * naive)).alias("carry_forward_rmse"),
+        )
 
 
 def x_rating_forecast(x: DataFrame, weapons: DataFrame) -> Forecast:
@@ -69,12 +82,14 @@ def x_rating_forecast(x: DataFrame, weapons: DataFrame) -> Forecast:
     test = labelled.join(holdout_month, F.col("start_time") == F.col("hm")).drop("hm")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0)
     holdout_rmse = naive_rmse = None
+    holdout = None
     if train.limit(1).count() and test.limit(1).count():
         model = lr.fit(assembler.transform(train))
         scored = model.transform(assembler.transform(test))
         ev = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
         holdout_rmse = ev.evaluate(scored)
         naive_rmse = ev.evaluate(scored.withColumn("prediction", F.col("rating_d")))
+        holdout = scored.select("rule_id", "label", "prediction", "rating_d")
     active = h.join(last, F.col("start_time") == F.col("m")).drop("m")
     if labelled.limit(1).count():
         model = lr.fit(assembler.transform(labelled))
@@ -88,4 +103,4 @@ def x_rating_forecast(x: DataFrame, weapons: DataFrame) -> Forecast:
         F.col("rating").alias("last_rating"),
         F.round("prediction", 1).try_cast("decimal(5,1)").alias("predicted_rating"),
     )
-    return Forecast(predictions, holdout_rmse, naive_rmse)
+    return Forecast(predictions, holdout_rmse, naive_rmse, holdout)

@@ -388,6 +388,15 @@ def x_rating_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.x_rating_forecast(w.x, w.weapons).predictions
 
 
+def x_rating_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the forecast per rule, against carrying the last rating forward."""
+    w = Warehouse(spark, root)
+    acc = forecast.x_rating_forecast(w.x, w.weapons).accuracy_by_rule()
+    if acc is None:
+        return spark.createDataFrame([], "rule_id smallint, rows bigint, model_rmse double, carry_forward_rmse double")
+    return acc
+
+
 def records_report(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     _, registered = battles.monthly_battle_registration(w.feed("battle_requests"), w.schedules)

@@ -64,3 +64,12 @@ def test_no_python_udfs_and_dimensions_broadcast(spark, sf_small):
 def test_top_k_limits_before_the_shuffle(spark, sf_small):
     text = plan_text(reports.x_rating_records(spark, sf_small))
     assert "WindowGroupLimit" in text
+
+
+def test_forecast_accuracy_per_rule(spark, data_dir):
+    from rankstats.plans import reports
+
+    rows = reports.x_rating_forecast_accuracy(spark, f"{data_dir}/sf0.01").collect()
+    assert {r.rule_id for r in rows} <= {1, 2, 3, 4} and rows
+    assert sum(r.rows for r in rows) > 0
+    assert sum(r.model_rmse for r in rows) < sum(r.carry_forward_rmse for r in rows)
