@@ -128,3 +128,32 @@ def test_batch_load_twice_changes_nothing(spark, sf_small, scratch):
     assert rows_of(store.read("x_rankings")) == rows_of(w.x)
     assert rows_of(store.read("latest_player_names")) == rows_of(w.latest_names)
     assert first["league_group_rankings"] == w.league.select("start_time", "group_id").distinct().count()
+
+
+def test_registration_and_missing_slot_jobs_write_their_tables(spark, sf_small, scratch):
+    from rankstats.plans import reports
+
+    store = TableStore(spark, f"{scratch}/store")
+    report = jobs.register_monthly_battles(spark, sf_small, store)
+    accepted = {r.batch_id: r.registered for r in report.collect() if r.accepted}
+    assert store.read("monthly_league_battle_schedules").count() == sum(accepted.values())
+    jobs.register_monthly_battles(spark, sf_small, store)
+    assert store.read("monthly_league_battle_schedules").count() == sum(accepted.values())
+    marks = jobs.mark_missing_slots(spark, sf_small, store)
+    assert rows_of(marks) == rows_of(reports.missing_slot_marking(spark, sf_small))
+
+
+def test_json_export_writes_time_text_and_numbers(spark, scratch):
+    import datetime as dt
+    import glob
+    import json
+    from decimal import Decimal
+
+    from rankstats.sources.tables import export_json
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2019, 2, 19, 12), Decimal("2700.5"), None)], "start_time timestamp_ntz, rating decimal(5,1), name string"
+    )
+    export_json(df, f"{scratch}/out")
+    rows = [json.loads(line) for p in glob.glob(f"{scratch}/out/part-*") for line in open(p) if line.strip()]
+    assert rows == [{"start_time": "2019-02-19 12:00:00", "rating": 2700.5, "name": None}]
