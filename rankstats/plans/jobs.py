@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.functions.time import add_months, ntz
+from rankstats.functions.time import ntz
 from rankstats.operators import battles, coverage, digests, leaderboards, loads, names, records, usage
 from rankstats.plans.warehouse import Warehouse
 from rankstats.session import configure
@@ -77,7 +77,7 @@ def two_hourly_league_job(
     store.append_new("league_rankings", rows)
     # Compositions and digests are stored per day of slots; the slot's whole day is rebuilt from stored rows.
     same_day = F.to_date("start_time") == F.lit(slot.date())
-    stored = store.read("league_rankings").filter(same_day).checkpoint()
+    stored = store.read_month("league_rankings", slot).filter(same_day).checkpoint()
     if stored.filter(F.col("start_time") == ntz(slot)).limit(1).count() == 0:
         return spark.createDataFrame([], store.read("league_slot_digests").schema)
     store.replace_partitions("league_group_rankings", usage.group_compositions(stored, w.weapons))
@@ -103,9 +103,8 @@ def monthly_x_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.
         latest = refresh_names(store, load.sightings)
     else:
         latest = stored_names(store)
-    x = store.read("x_rankings").filter(
-        (F.col("start_time") == ntz(month)) | (F.col("start_time") == add_months(ntz(month), -1))
-    )
+    previous = (month - dt.timedelta(days=1)).replace(day=1)
+    x = store.read_month("x_rankings", month).unionByName(store.read_month("x_rankings", previous))
     share = usage.usage_share(x, None, None, None, w.weapons, "weapons")
     trend = usage.x_usage_trend(x, w.weapons, w.game_keys)
     champs = records.monthly_weapon_champions(x.filter(F.col("start_time") == ntz(month)), latest)

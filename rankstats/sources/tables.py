@@ -68,6 +68,17 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames()) if schema is not None else df.drop(PARTITION_COLUMN, DAY_COLUMN)
 
+    def read_month(self, name: str, month) -> DataFrame:
+        """Rows of one month from a month-partitioned table; only that partition is scanned."""
+        if PARTITIONING.get(name) != "month":
+            raise ValueError(f"table {name!r} is not partitioned by month")
+        schema = TABLES[name]
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+        label = month.strftime("%Y-%m")
+        return df.filter(F.col(PARTITION_COLUMN) == label).select(*schema.fieldNames())
+
     def _partitioned(self, name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
         kind = PARTITIONING.get(name)
         if kind == "month":

@@ -157,3 +157,16 @@ def test_json_export_writes_time_text_and_numbers(spark, scratch):
     export_json(df, f"{scratch}/out")
     rows = [json.loads(line) for p in glob.glob(f"{scratch}/out/part-*") for line in open(p) if line.strip()]
     assert rows == [{"start_time": "2019-02-19 12:00:00", "rating": 2700.5, "name": None}]
+
+
+def test_stored_facts_are_pruned_by_month(spark, sf_small, scratch):
+    import datetime as dt
+
+    store = TableStore(spark, f"{scratch}/store")
+    store.append_new("x_rankings", Warehouse(spark, sf_small).x)
+    month = dt.datetime(2019, 6, 1)
+    df = store.read("x_rankings").filter(F.col("start_time") == F.lit(month).cast("timestamp_ntz"))
+    # a month read filters on the partition column as well as the time, so only one partition is listed
+    plan = store.read_month("x_rankings", month)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    assert rows_of(store.read_month("x_rankings", month)) == rows_of(df)
