@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from rankstats.operators import distributions, forecast
+from rankstats.operators import forecast
 from rankstats.plans import reports
 from rankstats.plans.warehouse import Warehouse
 

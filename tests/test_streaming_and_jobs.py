@@ -1,7 +1,6 @@
 """Streams against the batch loads, across restarts and replays; scheduled jobs rerun for the same run time."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
