@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from rankstats.operators.loads import LEAGUE_ROWS_SQL, with_ctes
 from rankstats.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -46,18 +44,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(own))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _digest(edges: DataFrame) -> tuple[int, int]:
+    """A count and a hash sum that tell one round's edges from the next one's without comparing the tables."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38, 0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) where the component id is the smallest node of the component; edges are columns u, v."""
     checkpoint_root(edges.sparkSession)
     e = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, now = None, _digest(e)
+    while now != before:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, now = now, _digest(e)
     d = _undirected(e)
     return d.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("component"))
 
