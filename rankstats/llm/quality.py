@@ -68,7 +68,7 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(BUCKETS - 2)).astype(np.int64) + 2
 
 
-def _features(text: str, label: str):
+def _features(doc_id: str, text: str, label: str):
     """Each text's distinct buckets and their shares of its average."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +89,8 @@ def _features(text: str, label: str):
                 total[END_OF_TEXT] += 1
                 found = np.flatnonzero(total)
                 rows.append((found.astype(np.int32), (total[found] / total.sum()).astype(np.float32)))
-            yield pa.record_batch([batch.column(label).cast(pa.int32()), pa.array([r[0] for r in rows], pa.list_(pa.int32())), pa.array([r[1] for r in rows], pa.list_(pa.float32()))], ["label", "buckets", "shares"])
+            parts = [pa.array([r[0] for r in rows], pa.list_(pa.int32())), pa.array([r[1] for r in rows], pa.list_(pa.float32()))]
+            yield pa.record_batch([batch.column(doc_id), batch.column(label), *parts], ["place", "label", "buckets", "shares"])
 
     return run
 
@@ -119,18 +120,32 @@ def fit(examples: list[tuple[int, np.ndarray, np.ndarray]], dimensions: int = 8,
 
 def train_quality(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", sample_texts: int = SAMPLE_TEXTS) -> Model:
     """Learn label 1 against 0 from at most ``sample_texts`` labelled texts, drawn by a hash of their ids."""
+    place = F.xxhash64(doc_id)
     chosen = (
         labels.filter(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
-        .select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label"))
-        .orderBy(F.xxhash64("_id"), "_id", "_label")
+        .select(F.col(doc_id).alias("_id"), place.alias("_place"), F.col(label).cast("int").alias("_label"))
+        .orderBy("_place", "_id", "_label")
         .limit(sample_texts)
     )
     texts = documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-    # The sample has a fixed size, so sending it to every task is safe.
-    joined = texts.join(F.broadcast(chosen), "_id").select("_id", "_text", "_label")
-    found = joined.mapInArrow(_features("_text", "_label"), "label int, buckets array<int>, shares array<float>").toPandas()
-    examples = [(int(a), np.asarray(b, np.int64), np.asarray(c, np.float32)) for a, b, c in zip(found["label"], found["buckets"], found["shares"])]
-    return fit(sorted(examples, key=lambda e: (e[0], len(e[1]), e[1].tobytes())))
+    # The sample has a fixed size, so sending it to every task, and its features to one, is safe.
+    sample = texts.join(F.broadcast(chosen), "_id").select("_place", "_text", "_label")
+    features = sample.mapInArrow(_features("_place", "_text", "_label"), "place long, label int, buckets array<int>, shares array<float>")
+    trained = features.repartition(1).mapInArrow(_train, "weights array<float>, bias double").first()
+    return Model(np.array(trained["weights"], np.float32), trained["bias"])
+
+
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    examples = []
+    for batch in batches:
+        buckets, shares = batch.column("buckets"), batch.column("shares")
+        starts = buckets.offsets.to_numpy() - buckets.offsets[0].as_py()
+        flat, part = buckets.flatten().to_numpy(), shares.flatten().to_numpy()
+        for place, label, a, b in zip(batch.column("place").to_pylist(), batch.column("label").to_pylist(), starts, starts[1:]):
+            examples.append((place, label, flat[a:b], part[a:b]))
+    examples.sort(key=lambda e: (e[0], e[1], len(e[2])))
+    model = fit([e[1:] for e in examples])
+    yield pa.record_batch([pa.array([model.weights], pa.list_(pa.float32())), pa.array([model.bias])], ["weights", "bias"])
 
 
 def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
