@@ -72,7 +72,7 @@ def _features(doc_id: str, text: str, label: str):
     """Each text's distinct buckets and their shares of its average."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text, 1 << 22):
+        for batch in small_batches(batches, text, 1 << 20):
             words = split_words(batch.column(text))
             owner, bucket = subwords(words.vocabulary)
             bucket = bucket[np.argsort(owner, kind="stable")]

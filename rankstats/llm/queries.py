@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.llm import overlap, packing, personal, quality, simhash
+from rankstats.llm import counts, language, licenses, neighbors, overlap, packing, personal, quality, simhash, urls
 from rankstats.session import configure
 
 
+#: Sites to allow or block whatever their addresses look like.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A whole table of the folder."""
     return configure(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -61,3 +65,34 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal.spelled(base), 256).alias("base_sha256"),
         personal.spelled(F.col("all_spans")).alias("spans"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, fitting rule and verdict."""
+    return urls.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, before and after its personal data is masked."""
+    documents = table(spark, folder, "documents")
+    spans = personal.pattern_spans(F.coalesce("text", F.lit("")))
+    # Where matches of two kinds overlap, the first one is masked.
+    apart = F.filter(spans, lambda s: ~F.exists(spans, lambda o: (o["end"] > s["start"]) & ((o["start"] < s["start"]) | ((o["start"] == s["start"]) & (o["rank"] < s["rank"])))))
+    edits = F.transform(apart, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("["), s["kind"], F.lit("]")).alias("text")))
+    return counts.counts_after_edits(documents, documents.select("doc_id", edits.alias("edits")).filter(F.size("edits") > 0))
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence sentences and licences."""
+    return licenses.license_scan(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, among all others."""
+    return neighbors.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a language model of four of the five parts."""
+    held_out = fold(F.col("doc_id")) == 1
+    return language.language_scores(table(spark, folder, "documents"), ~held_out).withColumn("held_out", held_out)
