@@ -16,24 +16,27 @@ result. Without any training text all words are equally unknown.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankstats.llm.words import LOWER_ASCII, mixed, saved, split_words, word_hashes
 
-BLOCK_DOCUMENTS = 2048
+BLOCK_DOCUMENTS = 4096
 #: Classes of context frequency: by powers of two.
 CLASSES = 24
 #: Steps per power of two in the table of deleted probabilities that the weights are learnt from.
 STEPS = 8
 END = np.uint64(0x5851F42D4C957F2D)
-KEY_BITS = 48
+#: Bits of a key besides those that name its bucket; the more documents, the more buckets and so bits.
+KEY_BITS = 40
 
 
 class Grams(NamedTuple):
@@ -48,7 +51,8 @@ class Grams(NamedTuple):
 
 def grams(texts: pd.Series) -> Grams:
     """Number a block's words and word pairs. Each text's first token follows an end token. Odd keys are words."""
-    words = split_words(pa.array(texts, pa.string()), LOWER_ASCII)
+    unpack = zstandard.ZstdDecompressor().decompress
+    words = split_words(pa.array([unpack(t) for t in texts], pa.binary()), LOWER_ASCII)
     ends = words.offsets[1:] + np.arange(len(texts))
     tokens = np.full(len(words.codes) + len(texts), END)
     inside = np.ones(len(tokens), bool)
@@ -61,6 +65,14 @@ def grams(texts: pd.Series) -> Grams:
     return Grams(keys, word, pair, np.concatenate([[word[ends[-1]]], word[:-1]]), ends)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, which are kept on disk until they are scored."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = pa.array([pack((t or "").encode()) for t in batch.column("text").to_pylist()], pa.binary())
+        yield pa.record_batch([batch.column("id"), texts, batch.column("learn")], ["id", "text", "learn"])
+
+
 def _send(bucket_bits: int):
     """Rows (bucket, block, keys, counts): the block's n-grams and how often its training texts hold them."""
 
@@ -166,8 +178,9 @@ def language_scores(documents: DataFrame, learn: Column, doc_id: str = "doc_id",
     """
     blocks = max(1, round(documents.count() / BLOCK_DOCUMENTS))
     bucket_bits = max(0, blocks - 1).bit_length()
-    place = F.pmod(F.xxhash64(doc_id, F.length(text)), F.lit(blocks)).cast("int")
-    dealt = documents.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), place.alias("block"))
+    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    packed = texts.mapInArrow(_packed, f"id {texts.schema[0].dataType.simpleString()}, text binary, learn boolean")
+    dealt = packed.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
     dealt = dealt.repartition(blocks, "block").persist(StorageLevel.DISK_ONLY)
     sent = dealt.groupBy("block").applyInPandas(_send(bucket_bits), "bucket int, block int, keys binary, counts binary")
     answers = saved(sent.groupBy("bucket").applyInPandas(_answer, "block int, bucket int, counts binary, tokens long, words long"), "gram-counts")
