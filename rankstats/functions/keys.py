@@ -23,9 +23,3 @@ def encode_keys(df: DataFrame, col: str, game_keys: DataFrame, kind: str, out: s
     """Add ``out`` = the id of the key in ``col``; null when the key is unknown. The dimension is broadcast."""
     dim = key_dim(game_keys, kind, key_col="__key", id_col=out)
     return df.join(F.broadcast(dim), df[col] == dim["__key"], "left").drop("__key")
-
-
-def decode_keys(df: DataFrame, col: str, game_keys: DataFrame, kind: str, out: str) -> DataFrame:
-    """Add ``out`` = the key of the id in ``col``; null when the id is unknown."""
-    dim = key_dim(game_keys, kind, key_col=out, id_col="__id")
-    return df.join(F.broadcast(dim), df[col] == dim["__id"], "left").drop("__id")

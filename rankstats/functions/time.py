@@ -18,7 +18,7 @@ X_ORIGIN = dt.datetime(2018, 5, 1, 0, 0)
 # April and May 2018 form one X period, stored under May.
 FIRST_X_PERIOD_START = dt.datetime(2018, 4, 1)
 
-LEAGUE_ID_PATTERN = r"^[0-9]{8}[TP]$"
+LEAGUE_ID_PATTERN = r"^[0-9]{8}[TP]\z"
 
 
 def col_of(c: Column | str) -> Column:

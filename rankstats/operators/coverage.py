@@ -93,6 +93,12 @@ def concurrent_fest_counts(league: DataFrame, fest_schedules: DataFrame) -> Data
     return fest_overlap(slots, fest_schedules)
 
 
+def _slots_before(start: Column, end: Column) -> Column:
+    """Every second hour from the start up to but excluding the end, as rows."""
+    every = F.sequence(start, F.greatest(start, end), _two_hours())
+    return F.explode(F.filter(every, lambda slot: slot < end))
+
+
 def league_backfill_plan(league: DataFrame, fest_schedules: DataFrame, missing: DataFrame) -> DataFrame:
     """Board ids still to download: empty slots before the first loaded slot and inside gaps.
 
@@ -101,10 +107,10 @@ def league_backfill_plan(league: DataFrame, fest_schedules: DataFrame, missing:
     """
     first = league.agg(F.min("start_time").alias("_first"))
     leading = first.filter(F.col("_first") > ntz(LEAGUE_ORIGIN)).select(
-        F.explode(F.sequence(ntz(LEAGUE_ORIGIN), add_hours("_first", -2), _two_hours())).alias("start_time")
+        _slots_before(ntz(LEAGUE_ORIGIN), F.col("_first")).alias("start_time")
     )
     inner = slot_gaps(league).select(
-        F.explode(F.sequence(add_hours("start_time", 2), add_hours("next_start_time", -2), _two_hours())).alias("start_time")
+        _slots_before(add_hours("start_time", 2), F.col("next_start_time")).alias("start_time")
     )
     candidates = leading.unionByName(inner).distinct()
     excused = fest_overlap(candidates, fest_schedules).filter(F.col("fest_count") == 3).select("start_time")
@@ -265,13 +271,13 @@ X_BACKFILL_PLAN_SQL = with_ctes(
     """SELECT m AS start_time,
        CASE WHEN m = TIMESTAMP '2018-05-01' THEN '180401T00_180601T00'
             ELSE strftime(m, '%y%m%dT%H') || '_' || strftime(m + INTERVAL 1 MONTH, '%y%m%dT%H') END AS period_id
-FROM (SELECT unnest(generate_series(TIMESTAMP '2018-05-01', TIMESTAMP '2020-12-01', INTERVAL 1 MONTH)) AS m)
+FROM (SELECT unnest(generate_series(TIMESTAMP '2018-05-01', date_trunc('month', now() AT TIME ZONE 'UTC') - INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS m)
 WHERE m NOT IN (SELECT start_time FROM x_rows)""",
 )
 FEST_BACKFILL_PLAN_SQL = with_ctes(
     FEST_ROWS_SQL,
     FEST_SCHEDULES_SQL,
-    """SELECT region, splatfest_id FROM fest_schedules WHERE end_time < TIMESTAMP '2021-01-01'
+    """SELECT region, splatfest_id FROM fest_schedules WHERE end_time < now() AT TIME ZONE 'UTC'
 EXCEPT SELECT region, splatfest_id FROM fest_rows""",
 )
 DATASET_STATS_SQL = with_ctes(
@@ -285,9 +291,9 @@ LOAD_STATUS_SQL = with_ctes(
     X_ROWS_SQL,
     SCHEDULES_SQL,
     """SELECT (SELECT max(start_time) FROM x_rows) AS latest_x_month,
-       (SELECT count(*) > 0 FROM x_rows WHERE start_time = TIMESTAMP '2020-12-01') AS last_month_loaded,
-       (SELECT count(*) FROM schedules WHERE start_time >= TIMESTAMP '2021-01-01') AS schedules_ahead,
-       (SELECT count(*) < 6 FROM schedules WHERE start_time >= TIMESTAMP '2021-01-01') AS needs_schedules""",
+       (SELECT count(*) > 0 FROM x_rows WHERE start_time = date_trunc('month', now() AT TIME ZONE 'UTC') - INTERVAL 1 MONTH) AS last_month_loaded,
+       (SELECT count(*) FROM schedules WHERE start_time >= now() AT TIME ZONE 'UTC') AS schedules_ahead,
+       (SELECT count(*) < 6 FROM schedules WHERE start_time >= now() AT TIME ZONE 'UTC') AS needs_schedules""",
 )
 FEED_QUALITY_REPORT_SQL = with_ctes(
     LEAGUE_ROWS_SQL,

@@ -223,7 +223,7 @@ PLAYER_FEST_HISTORY_SQL = with_ctes(
     "s.end_time, s.colors, s.team_names FROM fest_rows f JOIN fest_schedules s USING (region, splatfest_id)",
 )
 STARTED_FESTS_SQL = with_ctes(
-    FEST_SCHEDULES_SQL, "SELECT * FROM fest_schedules WHERE start_time < TIMESTAMP '2021-01-01 00:00:00'"
+    FEST_SCHEDULES_SQL, "SELECT * FROM fest_schedules WHERE start_time < now() AT TIME ZONE 'UTC'"
 )
 PLAYER_CAREER_SUMMARY_SQL = with_ctes(
     NAMES_SQL,

@@ -96,7 +96,9 @@ def _tag(df: DataFrame, flagged: Column, not_final: Column, reason: Column, key:
     """Assign fates in report order; only eligible rows compete for a key, the first by ``order`` wins."""
     eligible = (~flagged) & (~not_final) & reason.isNull()
     df = df.withColumn("_eligible", eligible).withColumn("reason", reason)
-    w = Window.partitionBy(*key).orderBy(F.col("_eligible").desc(), *order)
+    # Rows that can't win a key get a partition of their own, so that malformed keys don't meet in one task.
+    df = df.withColumn("_alone", F.when(~F.col("_eligible"), F.monotonically_increasing_id()))
+    w = Window.partitionBy(*key, "_alone").orderBy(*order)
     df = df.withColumn("_rn", F.row_number().over(w))
     fate = (
         F.when(flagged, "flagged")
@@ -105,7 +107,7 @@ def _tag(df: DataFrame, flagged: Column, not_final: Column, reason: Column, key:
         .when(F.col("_rn") > 1, "duplicate")
         .otherwise("kept")
     )
-    return df.withColumn("fate", fate).drop("_eligible", "_rn")
+    return df.withColumn("fate", fate).drop("_eligible", "_alone", "_rn")
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -201,11 +203,8 @@ def x_month_load(pages: DataFrame, game_keys: DataFrame) -> Load:
         .drop("_rule_key")
         .withColumn("_month", F.try_make_timestamp_ntz("year", "month", F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
     )
-    board_w = Window.partitionBy("_month", "rule_id")
-    p = p.withColumn(
-        "_not_final",
-        F.col("rule_id").isNotNull() & F.max(F.coalesce(F.size("top_rankings") == 1, F.lit(False))).over(board_w),
-    )
+    single = p.filter(F.size("top_rankings") == 1).select("_month", "rule_id").distinct().withColumn("_single", F.lit(True))
+    p = p.join(single, ["_month", "rule_id"], "left").withColumn("_not_final", F.coalesce("_single", F.lit(False)))
     e = p.select(
         "file_name",
         "landed_at",

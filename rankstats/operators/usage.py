@@ -143,12 +143,18 @@ def ranking_slice(
     region: str | None = None,
     fest_id: int | None = None,
 ) -> DataFrame:
-    """Cut one ranking kind to ``[start, end)`` (or a fest) with an optional rule; output in one common shape."""
+    """Cut one ranking kind to ``[start, end)`` (or a fest) with an optional rule; output in one common shape.
+
+    Without an end, everything from the start on counts.
+    """
+    in_range = F.col("start_time") >= ntz(start) if kind != "fest" else None
+    if end is not None and kind != "fest":
+        in_range &= F.col("start_time") < ntz(end)
     if rule not in (0, 1, 2, 3, 4):
         raise ValueError("rule must be 0-4")
     null = F.lit(None)
     if kind == "x":
-        df = x.filter((F.col("start_time") >= ntz(start)) & (F.col("start_time") < ntz(end)))
+        df = x.filter(in_range)
         if rule:
             df = df.filter(F.col("rule_id") == rule)
         return df.select(
@@ -157,7 +163,7 @@ def ranking_slice(
             null.cast("smallint").alias("team_id"), "player_id", "weapon_id", "rank", "rating",
         )
     if kind == "league":
-        df = league.filter((F.col("start_time") >= ntz(start)) & (F.col("start_time") < ntz(end)))
+        df = league.filter(in_range)
         if rule:
             sched = schedules.filter(F.col("rule_id") == rule).select("start_time")
             df = df.join(sched, "start_time", "left_semi")
@@ -422,7 +428,7 @@ RANKING_SLICE_SQL = with_ctes(
     """SELECT l.start_time, CAST(NULL AS SMALLINT) AS rule_id, l.group_type, l.group_id, CAST(NULL AS VARCHAR) AS region,
        CAST(NULL AS INTEGER) AS splatfest_id, CAST(NULL AS SMALLINT) AS team_id, l.player_id, l.weapon_id, l.rank, l.rating
 FROM league_rows l JOIN schedules s USING (start_time)
-WHERE l.start_time >= TIMESTAMP '2018-01-01' AND l.start_time < TIMESTAMP '2021-01-01' AND s.rule_id = 1""",
+WHERE l.start_time >= TIMESTAMP '2018-01-01' AND s.rule_id = 1""",
 )
 
 X_USAGE_TREND_SQL_CTES = """

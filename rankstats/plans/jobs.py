@@ -109,7 +109,8 @@ def monthly_x_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.
     trend = usage.x_usage_trend(x, w.weapons, w.game_keys)
     champs = records.monthly_weapon_champions(x.filter(F.col("start_time") == ntz(month)), latest)
     digest = digests.x_monthly_digest(share, trend, champs).filter(F.col("start_time") == ntz(month))
-    return digest
+    store.replace_partitions("x_monthly_digests", digest)
+    return store.read("x_monthly_digests").filter(F.col("start_time") == ntz(month))
 
 
 def daily_fest_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.datetime) -> DataFrame:
@@ -120,12 +121,12 @@ def daily_fest_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt
     planned = coverage.fest_backfill_plan(
         store.read("splatfest_schedules"), store.read("splatfest_rankings"), as_of
     ).checkpoint()
-    feed = w.feed("fest_feed").join(F.broadcast(planned), ["region", "splatfest_id"], "left_semi")
+    feed = w.feed("fest_feed").join(planned, ["region", "splatfest_id"], "left_semi")
     load = loads.fest_load(feed)
     rows = load.rows.checkpoint()
     store.append_new("splatfest_rankings", rows)
     refresh_names(store, load.sightings)
-    return store.read("splatfest_rankings").join(F.broadcast(planned), ["region", "splatfest_id"], "left_semi")
+    return store.read("splatfest_rankings").join(planned, ["region", "splatfest_id"], "left_semi")
 
 
 def register_monthly_battles(spark: SparkSession, feeds: str, store: TableStore) -> DataFrame:

@@ -26,7 +26,10 @@ from rankstats.operators import (
 )
 from rankstats.plans.warehouse import Warehouse
 
-END_OF_HISTORY = dt.datetime(2021, 1, 1)
+
+def run_time(as_of: dt.datetime | None) -> dt.datetime:
+    """The given time, or else the current one in UTC without a zone, like all times in the tables."""
+    return as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 # -- loads ------------------------------------------------------------------------------------------------------
@@ -122,8 +125,8 @@ def player_fest_history(spark: SparkSession, root: str) -> DataFrame:
     return leaderboards.player_fest_history(w.fest, w.fest_schedules)
 
 
-def started_fests(spark: SparkSession, root: str, as_of: dt.datetime = END_OF_HISTORY) -> DataFrame:
-    return leaderboards.started_fests(Warehouse(spark, root).fest_schedules, as_of)
+def started_fests(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return leaderboards.started_fests(Warehouse(spark, root).fest_schedules, run_time(as_of))
 
 
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +215,7 @@ def ranking_slice(
     root: str,
     kind: str = "league",
     start: dt.datetime = dt.datetime(2018, 1, 1),
-    end: dt.datetime = END_OF_HISTORY,
+    end: dt.datetime | None = None,
     rule: int = 1,
     region: str | None = None,
     fest_id: int | None = None,
@@ -304,13 +307,13 @@ def league_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
     return coverage.league_backfill_plan(w.league_slots, w.fest_schedules, w.missing_slots)
 
 
-def x_backfill_plan(spark: SparkSession, root: str, as_of: dt.datetime = END_OF_HISTORY) -> DataFrame:
-    return coverage.x_backfill_plan(Warehouse(spark, root).x, as_of)
+def x_backfill_plan(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return coverage.x_backfill_plan(Warehouse(spark, root).x, run_time(as_of))
 
 
-def fest_backfill_plan(spark: SparkSession, root: str, as_of: dt.datetime = END_OF_HISTORY) -> DataFrame:
+def fest_backfill_plan(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     w = Warehouse(spark, root)
-    return coverage.fest_backfill_plan(w.fest_schedules, w.fest, as_of)
+    return coverage.fest_backfill_plan(w.fest_schedules, w.fest, run_time(as_of))
 
 
 def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -318,9 +321,9 @@ def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
     return coverage.dataset_stats(w.x, w.league, w.fest_schedules)
 
 
-def load_status(spark: SparkSession, root: str, as_of: dt.datetime = END_OF_HISTORY) -> DataFrame:
+def load_status(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     w = Warehouse(spark, root)
-    return coverage.load_status(w.x, w.schedules, as_of)
+    return coverage.load_status(w.x, w.schedules, run_time(as_of))
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -336,9 +339,9 @@ def _league_ids(w: Warehouse) -> DataFrame:
     return w.feed("fetch_log").select("league_id").unionByName(w.feed("league_entries").select("league_id"))
 
 
-def league_id_decoding(spark: SparkSession, root: str) -> DataFrame:
-    ok, _ = coverage.league_id_decoding(_league_ids(Warehouse(spark, root)))
-    return ok
+def decoded_league_ids(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Valid board ids with slot and group type, and the malformed ones as rejects."""
+    return coverage.league_id_decoding(_league_ids(Warehouse(spark, root)))
 
 
 def x_period_assignment(spark: SparkSession, root: str) -> DataFrame:

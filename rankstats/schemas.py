@@ -237,6 +237,23 @@ TABLES: dict[str, StructType] = {
         ("rule_name", StringType()),
         ("stage_names", ArrayType(StringType())),
     ),
+    "x_monthly_digests": _struct(
+        ("start_time", TimestampNTZType()),
+        ("rule_id", ShortType()),
+        ("position", IntegerType()),
+        ("weapon_id", ShortType()),
+        ("count", LongType()),
+        ("rank", LongType()),
+        ("percentage", DoubleType()),
+        ("share_label", StringType()),
+        ("rank_diff", LongType()),
+        ("count_diff", LongType()),
+        ("rank_diff_label", StringType()),
+        ("count_diff_label", StringType()),
+        ("player_name", StringType()),
+        ("player_rating", RATING),
+        ("player_rank", IntegerType()),
+    ),
     "missing_league_rankings": _struct(("start_time", TimestampNTZType())),
     "monthly_league_battle_schedules": _struct(("start_time", TimestampNTZType())),
     "rejects": _struct(

@@ -7,7 +7,6 @@ partitions are split at run time.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,13 +30,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; a private temporary one only when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``; on a single machine, a private temporary one if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="rankstats-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -48,11 +49,3 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/rankstats/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

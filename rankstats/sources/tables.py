@@ -16,7 +16,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rankstats.functions.time import format_time
 from rankstats.schemas import TABLE_KEYS, TABLES
@@ -28,6 +27,7 @@ DAY_COLUMN = "day"
 PARTITIONING = {
     "league_rankings": "month",
     "x_rankings": "month",
+    "x_monthly_digests": "month",
     "league_group_rankings": "day",
     "league_slot_digests": "day",
     "rejects": "feed_epoch",
@@ -55,17 +55,16 @@ class TableStore:
     def read(self, name: str, schema=None) -> DataFrame:
         """The stored rows; a table with no data yet reads as empty under its schema."""
         schema = schema or TABLES.get(name)
-        if not self.exists(name):
+        current = self._current(name)
+        if current is None and (not self.exists(name) or self._half_written(name)):
             if schema is None:
                 raise ValueError(f"table {name!r} has no data and no schema")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        try:
-            df = reader.option("basePath", self.path(name)).parquet(self.path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        path = current or self.path(name)
+        df = reader.option("basePath", path).parquet(path)
         return df.select(*schema.fieldNames()) if schema is not None else df.drop(PARTITION_COLUMN, DAY_COLUMN)
 
     def read_month(self, name: str, month) -> DataFrame:
@@ -107,7 +106,14 @@ class TableStore:
         cols = TABLES[name].fieldNames() if name in TABLES else batch.columns
         new = batch.select(*cols)
         if self.exists(name):
-            existing = self.read(name).select(*key)
+            existing = self.read(name)
+            if PARTITIONING.get(name) == "month" and "start_time" in key:
+                # Equal keys lie in equal months, so only the batch's months are read.
+                month = F.date_format("start_time", "yyyy-MM")
+                months = [r[0] for r in new.select(month).distinct().collect() if r[0]]
+                stored = self.spark.read.schema(f"{TABLES[name].toDDL()}, {PARTITION_COLUMN} string").parquet(self.path(name))
+                existing = stored.filter(F.col(PARTITION_COLUMN).isin(months))
+            existing = existing.select(*key)
             new = new.join(existing, key, "left_anti")
         df, parts = self._partitioned(name, new)
         df.write.mode("append").partitionBy(*parts).parquet(self.path(name))
@@ -121,7 +127,24 @@ class TableStore:
         )
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Replace a whole table. Two copies take turns, so the last complete one stays readable until the next is."""
+        spare = "b" if (self._current(name) or "").endswith("/copy-a") else "a"
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/copy-{spare}")
+
+    def _half_written(self, name: str) -> bool:
+        """Whether the first copy of a table was never finished."""
+        return _exists(self.spark, f"{self.path(name)}/copy-a")
+
+    def _current(self, name: str) -> str | None:
+        """The folder of the newest complete copy of a table that is replaced as a whole."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        done = {}
+        for copy in ("a", "b"):
+            marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/copy-{copy}/_SUCCESS")
+            system = marker.getFileSystem(conf)
+            if system.exists(marker):
+                done[system.getFileStatus(marker).getModificationTime()] = f"{self.path(name)}/copy-{copy}"
+        return done[max(done)] if done else None
 
     # -- versioned derived tables ----------------------------------------------------------------------------------
     def _pointer(self, name: str) -> str:
@@ -143,21 +166,13 @@ class TableStore:
 
 
 def input_version(spark: SparkSession, paths: list[str]) -> str:
-    """A version id of input files: their names, sizes and modification times, hashed on the cluster."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            entries.append(f"{path}:absent")
-            continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+    """A version id of input files: their names, sizes and modification times, listed and hashed by Spark."""
+    present = [p for p in paths if _exists(spark, p)]
+    if not present:
+        return "absent"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
+    hashes = files.agg(F.count("*"), *(F.sum(F.xxhash64("path", "length", "modificationTime", F.lit(i)).cast("decimal(38, 0)")) for i in (0, 1)))
+    return hashlib.sha1(repr((present, tuple(hashes.first()))).encode()).hexdigest()[:16]
 
 
 def export_json(df: DataFrame, path: str, key: str | None = None) -> None:
