@@ -149,7 +149,7 @@ def learn_weights(cells: np.ndarray, n: np.ndarray, words: int, rounds: int = 50
         parts = weights[group] * kinds
         parts *= (n / parts.sum(axis=1))[:, None]
         # One token of each kind besides keeps every weight above zero.
-        weights = 1 + np.stack([np.bincount(group, parts[:, k], CLASSES) for k in range(3)], axis=1)
+        weights = 1.0 + np.stack([np.bincount(group, parts[:, k], CLASSES) for k in range(3)], axis=1)
         weights /= weights.sum(axis=1, keepdims=True)
     return weights
 

@@ -62,6 +62,7 @@ def improve(sizes: np.ndarray, where: np.ndarray, capacity: int) -> np.ndarray:
     Each pass goes from the fullest sequence to the emptiest. A sequence takes, from one that ends up less full, the
     set of at most two pieces that fills it most, and gives back nothing or a smaller set.
     """
+    where = where.copy()
     size, fill = sizes.tolist(), np.bincount(where, weights=sizes).astype(np.int64).tolist()
     members: dict[int, list[int]] = {}
     for piece, own in enumerate(where.tolist()):
