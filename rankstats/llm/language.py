@@ -36,7 +36,7 @@ CLASSES = 24
 STEPS = 8
 END = np.uint64(0x5851F42D4C957F2D)
 #: Bits of a key besides those that name its bucket; the more documents, the more buckets and so bits.
-KEY_BITS = 40
+KEY_BITS = 48
 
 
 class Grams(NamedTuple):
@@ -73,6 +73,19 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("id"), texts, batch.column("learn")], ["id", "text", "learn"])
 
 
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of each number, all first bytes before all second ones, which compresses better."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _numbers(planes: pd.Series, width: int) -> np.ndarray:
+    """The numbers of several rows, one after another."""
+    parts = [np.frombuffer(p, np.uint8).reshape(width, -1).T for p in planes]
+    whole = np.zeros((sum(map(len, parts)), 8), np.uint8)
+    whole[:, :width] = np.concatenate(parts)
+    return whole.reshape(-1).view("<u8")
+
+
 def _send(bucket_bits: int):
     """Rows (bucket, block, keys, counts): the block's n-grams and how often its training texts hold them."""
 
@@ -82,28 +95,25 @@ def _send(bucket_bits: int):
         counts = np.bincount(own.word[learn], minlength=len(own.keys)) + np.bincount(own.pair[learn], minlength=len(own.keys))
         bounds = np.searchsorted((own.keys >> np.uint64(64 - bucket_bits)) if bucket_bits else own.keys * np.uint64(0), np.arange((1 << bucket_bits) + 1))
         short = _short(own.keys, bucket_bits)
-        parts = [(b, int(docs["block"].iloc[0]), short[x:y].tobytes(), counts[x:y].astype("<u4").tobytes()) for b, (x, y) in enumerate(zip(bounds, bounds[1:]))]
+        parts = [(b, int(docs["block"].iloc[0]), _planes(short[x:y], KEY_BITS // 8), _planes(counts[x:y], 4)) for b, (x, y) in enumerate(zip(bounds, bounds[1:]))]
         return pd.DataFrame(parts, columns=["bucket", "block", "keys", "counts"])
 
     return run
 
 
 def _short(keys: np.ndarray, bucket_bits: int) -> np.ndarray:
-    """The KEY_BITS bits after those of the bucket, as bytes, the last bit being the key's own."""
+    """The KEY_BITS bits after those of the bucket, the last bit being the key's own."""
     high = (keys << np.uint64(bucket_bits)) >> np.uint64(64 - KEY_BITS)
-    return ((high & ~np.uint64(1)) | (keys & np.uint64(1))).astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
+    return (high & ~np.uint64(1)) | (keys & np.uint64(1))
 
 
 def _answer(parts: pd.DataFrame) -> pd.DataFrame:
     """Rows (block, bucket, counts, tokens, words): each block's n-grams counted over all blocks."""
-    raw = np.frombuffer(b"".join(parts["keys"]), np.uint8).reshape(-1, KEY_BITS // 8)
-    keys = np.zeros((len(raw), 8), np.uint8)
-    keys[:, : KEY_BITS // 8] = raw
-    keys, number = np.unique(keys.reshape(-1).view("<u8"), return_inverse=True)
-    total = np.bincount(number, weights=np.frombuffer(b"".join(parts["counts"]), "<u4"), minlength=len(keys)).astype(np.int64)
+    keys, number = np.unique(_numbers(parts["keys"], KEY_BITS // 8), return_inverse=True)
+    total = np.bincount(number, weights=_numbers(parts["counts"], 4), minlength=len(keys)).astype(np.int64)
     is_word = keys % np.uint64(2) == 1
     ends = np.cumsum([len(c) // 4 for c in parts["counts"]])
-    answers = [a.astype("<u4").tobytes() for a in np.split(total[number], ends[:-1])]
+    answers = [_planes(a, 5) for a in np.split(total[number], ends[:-1])]
     return pd.DataFrame({"block": parts["block"], "bucket": parts["bucket"], "counts": answers, "tokens": total[is_word].sum(), "words": int((total[is_word] > 0).sum())})
 
 
@@ -119,8 +129,9 @@ class Counts(NamedTuple):
 
 def _counts(own: Grams, answers: pd.DataFrame) -> Counts:
     answers = answers.sort_values("bucket")
-    total = np.frombuffer(b"".join(answers["counts"]), "<u4").astype(np.int64)
-    return Counts(total[own.pair], total[own.context], total[own.word], int(answers["tokens"].sum()), int(answers["words"].sum()))
+    total = _numbers(answers["counts"], 5).astype(np.int64)
+    # Two pairs can share a key, rarely; a pair still never counts more than its context.
+    return Counts(np.minimum(total[own.pair], total[own.context]), total[own.context], total[own.word], int(answers["tokens"].sum()), int(answers["words"].sum()))
 
 
 def _class(context: np.ndarray) -> np.ndarray:
