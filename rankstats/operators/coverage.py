@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.functions.time import (
@@ -18,6 +18,7 @@ from rankstats.functions.time import (
     add_hours,
     add_months,
     decode_league_id,
+    format_time,
     league_id,
     month_start,
     ntz,
@@ -185,6 +186,43 @@ def feed_quality_report(loads: list[Load]) -> DataFrame:
     return out
 
 
+def unmatched_references(
+    x: DataFrame,
+    league: DataFrame,
+    fest: DataFrame,
+    schedules: DataFrame,
+    fest_schedules: DataFrame,
+    catalog: DataFrame,
+    game_keys: DataFrame,
+) -> DataFrame:
+    """Schedules, weapons, fests and stages that stored rows point to but that are not there, with the rows affected.
+
+    Such rows silently vanish from histories, records and usage shares. Rankings are counted per slot or fest and
+    weapon first, so only these counts are compared with the dimensions.
+    """
+    weapon_ids = catalog.select(F.col("splatnet").alias("weapon_id"))
+    stages = game_keys.filter(F.col("kind") == "stage").select(F.col("id").alias("stage_id"))
+    by_slot = league.groupBy("start_time", "weapon_id").agg(F.count("*").alias("n"))
+    by_fest = fest.groupBy("region", "splatfest_id", "weapon_id").agg(F.count("*").alias("n"))
+    used_stages = schedules.select(F.explode(F.array_distinct("stage_ids")).alias("stage_id"), F.lit(1).alias("n"))
+    fest_name = F.concat(F.col("region"), F.lit("/"), F.col("splatfest_id").cast("string"))
+
+    def unmatched(relation: str, counts: DataFrame, known: DataFrame, value: Column) -> DataFrame:
+        lost = counts.join(known, known.columns, "left_anti")
+        return lost.select(F.lit(relation).alias("relation"), value.alias("value"), "n")
+
+    weapon = F.col("weapon_id").cast("string")
+    found = (
+        unmatched("league_schedule", by_slot, schedules.select("start_time"), format_time("start_time"))
+        .unionByName(unmatched("league_weapon", by_slot, weapon_ids, weapon))
+        .unionByName(unmatched("x_weapon", x.groupBy("weapon_id").agg(F.count("*").alias("n")), weapon_ids, weapon))
+        .unionByName(unmatched("fest_weapon", by_fest, weapon_ids, weapon))
+        .unionByName(unmatched("fest_schedule", by_fest, fest_schedules.select("region", "splatfest_id"), fest_name))
+        .unionByName(unmatched("schedule_stage", used_stages, stages, F.col("stage_id").cast("string")))
+    )
+    return found.filter(F.col("value").isNotNull()).groupBy("relation", "value").agg(F.sum("n").cast("bigint").alias("rows"))
+
+
 def slot_assignment(fetch_log: DataFrame) -> DataFrame:
     """Each download attempt's 2-hour slot, its label and the label of the previous, completed slot."""
     start = slot_start("attempted_at")
@@ -336,6 +374,28 @@ fest_fates AS (
 WHERE reason <> 'kept'
 GROUP BY feed, reason""",
 )
+UNMATCHED_REFERENCES_SQL = with_ctes(
+    X_ROWS_SQL,
+    LEAGUE_ROWS_SQL,
+    FEST_ROWS_SQL,
+    SCHEDULES_SQL,
+    FEST_SCHEDULES_SQL,
+    """used_references AS (
+  SELECT 'league_schedule' AS relation, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS value FROM league_rows
+  WHERE start_time NOT IN (SELECT start_time FROM schedules)
+  UNION ALL SELECT 'league_weapon', CAST(weapon_id AS VARCHAR) FROM league_rows
+  WHERE weapon_id NOT IN (SELECT splatnet FROM weapon_catalog WHERE splatnet IS NOT NULL)
+  UNION ALL SELECT 'x_weapon', CAST(weapon_id AS VARCHAR) FROM x_rows
+  WHERE weapon_id NOT IN (SELECT splatnet FROM weapon_catalog WHERE splatnet IS NOT NULL)
+  UNION ALL SELECT 'fest_weapon', CAST(weapon_id AS VARCHAR) FROM fest_rows
+  WHERE weapon_id NOT IN (SELECT splatnet FROM weapon_catalog WHERE splatnet IS NOT NULL)
+  UNION ALL SELECT 'fest_schedule', region || '/' || splatfest_id FROM fest_rows f
+  WHERE NOT EXISTS (SELECT 1 FROM fest_schedules s WHERE s.region = f.region AND s.splatfest_id = f.splatfest_id)
+  UNION ALL SELECT 'schedule_stage', CAST(stage_id AS VARCHAR)
+  FROM (SELECT unnest(list_distinct(stage_ids)) AS stage_id FROM schedules)
+  WHERE stage_id NOT IN (SELECT id FROM game_keys WHERE kind = 'stage' AND id IS NOT NULL))""",
+    "SELECT relation, value, count(*) AS rows FROM used_references WHERE value IS NOT NULL GROUP BY relation, value",
+)
 SLOT_ASSIGNMENT_SQL = """
 SELECT attempt_id, slot_start, slot_start + INTERVAL 2 HOUR AS slot_end, strftime(slot_start, '%y%m%d%H') AS slot_label,
        strftime(slot_start - INTERVAL 2 HOUR, '%y%m%d%H') AS previous_label

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankstats.functions.time import ntz
+from rankstats.functions.time import month_start, ntz
 from rankstats.operators.loads import (
     FEST_ROWS_SQL,
     FEST_SCHEDULES_SQL,
@@ -163,6 +163,83 @@ def player_career_summary(
     )
 
 
+def player_ranking_profiles(
+    x: DataFrame, league: DataFrame, fest: DataFrame, schedules: DataFrame, fest_schedules: DataFrame, latest: DataFrame
+) -> DataFrame:
+    """Every player's profile page: all X, league and fest rows in one long table, newest first within each section.
+
+    A player can be on at most a few boards per slot, so numbering one player's rows is bounded by the calendar.
+    """
+    sections = {
+        "x": player_x_history(x).drop("position"),
+        "league": player_league_history(league, schedules, latest),
+        "fest": player_fest_history(fest, fest_schedules).drop("end_time", "colors", "team_names"),
+    }
+    x_part, league_part, fest_part = (df.withColumn("section", F.lit(name)) for name, df in sections.items())
+    rows = x_part.unionByName(league_part, allowMissingColumns=True).unionByName(fest_part, allowMissingColumns=True)
+    newest = Window.partitionBy("player_id", "section").orderBy(
+        F.col("start_time").desc(), "rule_id", "group_id", "region", "splatfest_id", "team_id"
+    )
+    numbered = rows.filter(F.col("player_id").isNotNull()).withColumn("position", F.row_number().over(newest).cast("bigint"))
+    return attach_latest_name(numbered, latest).select(
+        "player_id",
+        "section",
+        "position",
+        "player_name",
+        "start_time",
+        "rule_id",
+        "weapon_id",
+        "rank",
+        "rating",
+        "group_type",
+        "group_id",
+        "stage_ids",
+        "teammates",
+        "region",
+        "splatfest_id",
+        "team_id",
+    )
+
+
+def player_retention(x: DataFrame, league: DataFrame) -> DataFrame:
+    """How many players of each starting month are on the boards again one, two, ... calendar months later.
+
+    Players are reduced to their set of months before the only large shuffle; all later steps work on months.
+    """
+    def active(df: DataFrame, kind: str) -> DataFrame:
+        months = df.filter(F.col("player_id").isNotNull())
+        return months.select(F.lit(kind).alias("kind"), "player_id", month_start("start_time").alias("month"))
+
+    def months_after(later: str, earlier: str) -> Column:
+        return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+    players = active(x, "x").unionByName(active(league, "league")).groupBy("kind", "player_id").agg(
+        F.min("month").alias("cohort"), F.collect_set("month").alias("months")
+    )
+    returned = (
+        players.select("kind", "cohort", F.explode("months").alias("month"))
+        .groupBy("kind", "cohort", "month")
+        .agg(F.count("*").alias("players"))
+        .withColumn("last_month", F.max("month").over(Window.partitionBy("kind")))
+    )
+    grid = returned.filter(F.col("month") == F.col("cohort")).select(
+        "kind",
+        "cohort",
+        F.explode(F.sequence(F.lit(0), months_after("last_month", "cohort"))).alias("months_later"),
+        F.col("players").alias("cohort_players"),
+    )
+    counts = returned.select("kind", "cohort", months_after("month", "cohort").alias("months_later"), "players")
+    filled = grid.join(counts, ["kind", "cohort", "months_later"], "left").fillna(0, ["players"])
+    return filled.select(
+        "kind",
+        "cohort",
+        "months_later",
+        "cohort_players",
+        "players",
+        (F.lit(100.0) * F.col("players") / F.col("cohort_players")).alias("share"),
+    )
+
+
 # Reference SQL (DuckDB) for boards and histories, built on the load CTEs.
 _NAMED_MEMBERS_SQL = """
 named_members AS (
@@ -175,6 +252,13 @@ board_groups AS (
               ORDER BY player_id, weapon_id, player_name) AS group_members
   FROM (SELECT l.*, n.player_name FROM league_rows l LEFT JOIN latest_names n USING (player_id))
   GROUP BY start_time, group_id)"""
+_MATES_SQL = """mates AS (
+  SELECT a.start_time, a.group_id, a.player_id,
+         list({'player_id': b.player_id, 'weapon_id': b.weapon_id, 'player_name': b.player_name}
+              ORDER BY b.player_id, b.weapon_id) AS teammates
+  FROM league_rows a JOIN named_members b
+    ON a.start_time = b.start_time AND a.group_id = b.group_id AND a.player_id <> b.player_id
+  GROUP BY a.start_time, a.group_id, a.player_id)"""
 
 X_LEADERBOARD_SQL = with_ctes(
     NAMES_SQL,
@@ -204,13 +288,7 @@ PLAYER_LEAGUE_HISTORY_SQL = with_ctes(
     LEAGUE_ROWS_SQL,
     SCHEDULES_SQL,
     _NAMED_MEMBERS_SQL,
-    """mates AS (
-  SELECT a.start_time, a.group_id, a.player_id,
-         list({'player_id': b.player_id, 'weapon_id': b.weapon_id, 'player_name': b.player_name}
-              ORDER BY b.player_id, b.weapon_id) AS teammates
-  FROM league_rows a JOIN named_members b
-    ON a.start_time = b.start_time AND a.group_id = b.group_id AND a.player_id <> b.player_id
-  GROUP BY a.start_time, a.group_id, a.player_id)""",
+    _MATES_SQL,
     """SELECT l.start_time, l.group_type, l.group_id, l.player_id, l.weapon_id, l.rank, l.rating, s.rule_id, s.stage_ids,
        m.teammates
 FROM league_rows l JOIN schedules s USING (start_time)
@@ -225,6 +303,54 @@ PLAYER_FEST_HISTORY_SQL = with_ctes(
 STARTED_FESTS_SQL = with_ctes(
     FEST_SCHEDULES_SQL, "SELECT * FROM fest_schedules WHERE start_time < now() AT TIME ZONE 'UTC'"
 )
+PLAYER_RANKING_PROFILES_SQL = with_ctes(
+    NAMES_SQL,
+    LEAGUE_ROWS_SQL,
+    SCHEDULES_SQL,
+    FEST_SCHEDULES_SQL,
+    _NAMED_MEMBERS_SQL,
+    _MATES_SQL,
+    """profile_rows AS (
+  SELECT 'x' AS section, player_id, start_time, rule_id, weapon_id, rank, rating, NULL AS group_type, NULL AS group_id,
+         NULL AS stage_ids, NULL AS teammates, NULL AS region, NULL AS splatfest_id, NULL AS team_id FROM x_rows
+  UNION ALL
+  SELECT 'league', l.player_id, l.start_time, s.rule_id, l.weapon_id, l.rank, l.rating, l.group_type, l.group_id,
+         s.stage_ids, m.teammates, NULL, NULL, NULL
+  FROM league_rows l JOIN schedules s USING (start_time)
+  LEFT JOIN mates m ON m.start_time = l.start_time AND m.group_id = l.group_id AND m.player_id = l.player_id
+  UNION ALL
+  SELECT 'fest', f.player_id, s.start_time, NULL, f.weapon_id, f.rank, f.rating, NULL, NULL, NULL, NULL, f.region,
+         f.splatfest_id, f.team_id
+  FROM fest_rows f JOIN fest_schedules s USING (region, splatfest_id))""",
+    """SELECT player_id, section,
+       row_number() OVER (PARTITION BY player_id, section
+                          ORDER BY start_time DESC, rule_id, group_id, region, splatfest_id, team_id) AS position,
+       n.player_name, start_time, rule_id, weapon_id, rank, rating, group_type, group_id, stage_ids, teammates, region,
+       splatfest_id, team_id
+FROM profile_rows LEFT JOIN latest_names n USING (player_id)
+WHERE player_id IS NOT NULL""",
+)
+PLAYER_RETENTION_SQL = with_ctes(
+    X_ROWS_SQL,
+    LEAGUE_ROWS_SQL,
+    """active_months AS (
+  SELECT DISTINCT kind, player_id, CAST(date_trunc('month', start_time) AS TIMESTAMP) AS month
+  FROM (SELECT 'x' AS kind, player_id, start_time FROM x_rows
+        UNION ALL SELECT 'league', player_id, start_time FROM league_rows)
+  WHERE player_id IS NOT NULL),
+first_months AS (SELECT kind, player_id, min(month) AS cohort FROM active_months GROUP BY kind, player_id),
+returned AS (
+  SELECT kind, cohort, datediff('month', cohort, month) AS months_later, count(*) AS players
+  FROM active_months JOIN first_months USING (kind, player_id) GROUP BY ALL),
+last_months AS (SELECT kind, max(month) AS last_month FROM active_months GROUP BY kind),
+cohort_grid AS (
+  SELECT kind, cohort, count(*) AS cohort_players,
+         unnest(range(0, datediff('month', cohort, any_value(last_month)) + 1)) AS months_later
+  FROM first_months JOIN last_months USING (kind) GROUP BY kind, cohort)""",
+    """SELECT kind, cohort, CAST(months_later AS INTEGER) AS months_later, cohort_players, coalesce(players, 0) AS players,
+       100.0::DOUBLE * coalesce(players, 0) / cohort_players AS share
+FROM cohort_grid LEFT JOIN returned USING (kind, cohort, months_later)""",
+)
 PLAYER_CAREER_SUMMARY_SQL = with_ctes(
     NAMES_SQL,
     LEAGUE_ROWS_SQL,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.functions.time import add_months, month_start, ntz
+from rankstats.operators.distributions import exact_mean
 from rankstats.operators.leaderboards import group_fields
 from rankstats.operators.loads import (
     FEST_ROWS_SQL,
@@ -323,6 +324,36 @@ def composition_usage_trend(compositions: DataFrame) -> DataFrame:
     )
 
 
+def weapon_pair_synergy(compositions: DataFrame) -> DataFrame:
+    """Pairs of different weapons in one group: how often, against what their popularity explains, and how well rated.
+
+    One aggregation counts the pairs, the single weapons (as a pair with itself) and all groups (as a null pair). A
+    group has at most four members, so it yields at most eleven rows.
+    """
+    weapons = F.array_distinct(F.coalesce("normalized_weapon_ids", "weapon_ids"))
+    pairs = F.flatten(
+        F.transform("_held", lambda a: F.transform(F.filter("_held", lambda b: a <= b), lambda b: F.struct(a.alias("weapon_a"), b.alias("weapon_b"))))
+    )
+    null = F.lit(None).cast("smallint")
+    every = F.array(F.struct(null.alias("weapon_a"), null.alias("weapon_b")))
+    counts = (
+        compositions.select("group_type", "rating", weapons.alias("_held"))
+        .select("group_type", "rating", F.inline(F.concat(pairs, every)))
+        .groupBy("group_type", "weapon_a", "weapon_b")
+        .agg(F.count("*").alias("groups"), exact_mean("rating").alias("mean_rating"))
+    )
+    single = counts.filter(F.col("weapon_a") == F.col("weapon_b"))
+    first = single.select("group_type", "weapon_a", F.col("groups").alias("_with_a"))
+    second = single.select("group_type", "weapon_b", F.col("groups").alias("_with_b"))
+    total = counts.filter(F.col("weapon_a").isNull()).select("group_type", F.col("groups").alias("_all"))
+    found = counts.filter(F.col("weapon_a") < F.col("weapon_b"))
+    found = found.join(first, ["group_type", "weapon_a"]).join(second, ["group_type", "weapon_b"]).join(total, "group_type")
+    expected = F.col("_with_a") * F.col("_with_b") / F.col("_all")
+    return found.select(
+        "group_type", "weapon_a", "weapon_b", "groups", expected.alias("expected"), (F.col("groups") / expected).alias("lift"), "mean_rating"
+    )
+
+
 def weapon_meta_shift(x: DataFrame, league: DataFrame, weapons: DataFrame) -> DataFrame:
     """Monthly share of each original weapon in X and league rows and its change from the previous month.
 
@@ -520,6 +551,29 @@ COMPOSITION_USAGE_TREND_SQL = with_ctes(
 FROM comp_counts""",
 )
 
+WEAPON_PAIR_SYNERGY_SQL = with_ctes(
+    LEAGUE_ROWS_SQL,
+    WEAPONS_SQL,
+    COMPOSITIONS_SQL,
+    """group_weapons AS (
+  SELECT start_time, group_id, group_type, rating,
+         unnest(list_distinct(coalesce(normalized_weapon_ids, weapon_ids))) AS weapon_id
+  FROM compositions),
+type_totals AS (SELECT group_type, count(*) AS n FROM compositions GROUP BY group_type),
+weapon_totals AS (SELECT group_type, weapon_id, count(*) AS n FROM group_weapons GROUP BY group_type, weapon_id),
+pair_groups AS (
+  SELECT a.group_type, a.weapon_id AS weapon_a, b.weapon_id AS weapon_b, count(*) AS groups,
+         CAST(sum(a.rating) AS DOUBLE) / count(a.rating) AS mean_rating
+  FROM group_weapons a JOIN group_weapons b
+    ON a.start_time = b.start_time AND a.group_id = b.group_id AND a.weapon_id < b.weapon_id
+  GROUP BY ALL)""",
+    """SELECT p.group_type, p.weapon_a, p.weapon_b, p.groups, a.n * b.n / t.n AS expected, p.groups / (a.n * b.n / t.n) AS lift,
+       p.mean_rating
+FROM pair_groups p JOIN type_totals t USING (group_type)
+JOIN weapon_totals a ON a.group_type = p.group_type AND a.weapon_id = p.weapon_a
+JOIN weapon_totals b ON b.group_type = p.group_type AND b.weapon_id = p.weapon_b""",
+)
+
 WEAPON_META_SHIFT_SQL = with_ctes(
     X_ROWS_SQL,
     LEAGUE_ROWS_SQL,

@@ -134,6 +134,16 @@ def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     return leaderboards.player_career_summary(w.x, w.league, w.fest, w.fest_schedules, w.latest_names)
 
 
+def player_ranking_profiles(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return leaderboards.player_ranking_profiles(w.x, w.league, w.fest, w.schedules, w.fest_schedules, w.latest_names)
+
+
+def player_retention(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return leaderboards.player_retention(w.x, w.league)
+
+
 # -- records ------------------------------------------------------------------------------------------------------
 def weapon_champions(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
@@ -244,6 +254,11 @@ def composition_usage_trend(spark: SparkSession, root: str) -> DataFrame:
     return usage.composition_usage_trend(usage.group_compositions(w.league, w.weapons))
 
 
+def weapon_pair_synergy(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return usage.weapon_pair_synergy(usage.group_compositions(w.league, w.weapons))
+
+
 def weapon_meta_shift(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return usage.weapon_meta_shift(w.x, w.league, w.weapons)
@@ -331,6 +346,11 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return coverage.feed_quality_report([w.league_load, w.x_load, w.fest_load])
 
 
+def unmatched_references(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return coverage.unmatched_references(w.x, w.league, w.fest, w.schedules, w.fest_schedules, w.feed("weapon_catalog"), w.game_keys)
+
+
 def slot_assignment(spark: SparkSession, root: str) -> DataFrame:
     return coverage.slot_assignment(Warehouse(spark, root).feed("fetch_log"))
 

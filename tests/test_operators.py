@@ -99,6 +99,53 @@ def test_lone_member_has_null_teammates(spark):
     assert [(m.player_id, m.player_name) for m in h["b"]] == [("c", "Cy")]
 
 
+def test_retention_counts_players_who_leave_and_return(spark):
+    m3 = dt.datetime(2019, 3, 1)
+    # a plays in January and March, b twice in January, c from February on; March is the last month with rows
+    x = x_rows(spark, [(M1, 1, "a", 40, 1, 2500), (m3, 1, "a", 40, 1, 2500), (M1, 1, "b", 40, 2, 2400),
+                       (M1, 2, "b", 40, 2, 2400), (M2, 1, "c", 40, 1, 2500), (m3, 1, "c", 40, 2, 2500)])
+    got = leaderboards.player_retention(x, empty(spark, "league_rankings")).orderBy("cohort", "months_later").collect()
+    assert [tuple(r) for r in got] == [
+        ("x", M1, 0, 2, 2, 100.0), ("x", M1, 1, 2, 0, 0.0), ("x", M1, 2, 2, 1, 50.0),
+        ("x", M2, 0, 1, 1, 100.0), ("x", M2, 1, 1, 1, 100.0),
+    ]
+
+
+def test_pair_synergy_counts_a_group_once_per_pair(spark):
+    # g1 holds weapon 40 twice (once as its reskin 45); g3 has lost a member but counts among all groups
+    league = league_rows(spark, [(S, "T", "g1", "a", 40, 1, 2700), (S, "T", "g1", "b", 45, 1, 2700), (S, "T", "g1", "c", 200, 1, 2700),
+                                 (S, "T", "g2", "d", 200, 2, 2500), (S, "T", "g2", "e", 40, 2, 2500), (S, "T", "g3", "f", 200, 3, 2400)])
+    got = usage.weapon_pair_synergy(usage.group_compositions(league, weapons(spark))).collect()
+    assert [tuple(r) for r in got] == [("T", 40, 200, 2, 2.0, 1.0, 2600.0)]
+
+
+def test_unmatched_references_report_each_lost_value(spark):
+    later = S + dt.timedelta(hours=2)
+    league = league_rows(spark, [(S, "P", "g1", "a", 40, 1, 2700), (later, "P", "g1", "a", 9999, 1, 2700), (later, "P", "g1", "b", 9999, 1, 2700)])
+    sched = spark.createDataFrame([(S, 1, [1, 7, 7, None])], TABLES["league_schedules"])
+    fest = spark.createDataFrame([("na", 5, 0, "a", 40, 1, Decimal("2000.0"))], TABLES["splatfest_rankings"])
+    catalog = spark.createDataFrame([(40,)], "splatnet int")
+    keys = spark.createDataFrame([("stage", 1, "s1")], "kind string, id smallint, key string")
+    got = coverage.unmatched_references(empty(spark, "x_rankings"), league, fest, sched, empty(spark, "splatfest_schedules"), catalog, keys)
+    assert sorted(map(tuple, got.collect())) == [
+        ("fest_schedule", "na/5", 1), ("league_schedule", "2019-02-19 14:00:00", 2), ("league_weapon", "9999", 2), ("schedule_stage", "7", 1),
+    ]
+
+
+def test_profile_lists_all_three_kinds_newest_first(spark):
+    x = x_rows(spark, [(M1, 1, "a", 40, 1, 2500), (M2, 1, "a", 40, 3, 2400)])
+    league = league_rows(spark, [(S, "P", "g1", "a", 40, 1, 2700), (S, "P", "g1", "b", 200, 1, 2700)])
+    sched = spark.createDataFrame([(S, 1, [1, 2])], TABLES["league_schedules"])
+    fest = spark.createDataFrame([("na", 5, 0, "a", 40, 1, Decimal("2000.0"))], TABLES["splatfest_rankings"])
+    fests = spark.createDataFrame([("na", 5, M1, M2, None, None)], TABLES["splatfest_schedules"])
+    latest = spark.createDataFrame([("a", "Ann")], "player_id string, player_name string")
+    pages = leaderboards.player_ranking_profiles(x, league, fest, sched, fests, latest).orderBy("player_id", "section", "position").collect()
+    assert [(r.player_id, r.section, r.position, r.player_name, r.start_time) for r in pages] == [
+        ("a", "fest", 1, "Ann", M1), ("a", "league", 1, "Ann", S), ("a", "x", 1, "Ann", M2), ("a", "x", 2, "Ann", M1), ("b", "league", 1, None, S),
+    ]
+    assert [m.player_id for m in pages[1].teammates] == ["b"] and pages[2].teammates is None
+
+
 def test_search_is_literal_and_case_insensitive(spark):
     t = dt.datetime(2019, 1, 1)
     known = spark.createDataFrame([("p1", "A_B", t), ("p2", "axb", t)], "player_id string, player_name string, last_used timestamp_ntz")
