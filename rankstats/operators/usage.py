@@ -7,7 +7,7 @@ catalogue and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.functions.time import add_months, month_start, ntz
@@ -360,56 +360,39 @@ def weapon_meta_shift(x: DataFrame, league: DataFrame, weapons: DataFrame) -> Da
     Only (month, weapon) pairs used this month or last month are produced, so no month-by-weapon grid is built.
     """
     def monthly(df: DataFrame, kind: str) -> DataFrame:
-        agg = df.groupBy(month_start("start_time").alias("start_time"), "weapon_id").agg(F.count("*").alias("n"))
-        agg = with_original(agg, weapons).groupBy("start_time", F.col("original_id").alias("weapon_id")).agg(
-            F.sum("n").alias("n")
-        )
-        return agg.select("start_time", "weapon_id", F.lit(kind).alias("kind"), "n")
-
-    counts = monthly(x, "x").unionByName(monthly(league, "league"))
-    wide = counts.groupBy("start_time", "weapon_id").agg(
-        F.sum(F.when(F.col("kind") == "x", F.col("n")).otherwise(0)).cast("bigint").alias("x_count"),
-        F.sum(F.when(F.col("kind") == "league", F.col("n")).otherwise(0)).cast("bigint").alias("league_count"),
-    )
-    totals = wide.groupBy("start_time").agg(F.sum("x_count").alias("_xt"), F.sum("league_count").alias("_lt"))
-    shares = wide.join(totals, "start_time").select(
-        "start_time",
-        "weapon_id",
-        "x_count",
-        "league_count",
-        F.when(F.col("_xt") > 0, F.lit(100.0) * F.col("x_count") / F.col("_xt")).otherwise(F.lit(0.0)).alias("x_share"),
-        F.when(F.col("_lt") > 0, F.lit(100.0) * F.col("league_count") / F.col("_lt"))
-        .otherwise(F.lit(0.0))
-        .alias("league_share"),
+        n = df.groupBy(month_start("start_time").alias("start_time"), "weapon_id").agg(F.count("*").alias("n"))
+        return n.select("start_time", "weapon_id", *(F.when(F.lit(k == kind), F.col("n")).otherwise(0).alias(k) for k in ("x", "league")))
+
+    # Weapons that are not in the catalogue have no original; they only show that their month has rows.
+    counts = with_original(monthly(x, "x").unionByName(monthly(league, "league")), weapons, "left")
+    counts = counts.groupBy("start_time", "original_id").agg(F.sum("x").alias("x"), F.sum("league").alias("league"))
+    month = Window.partitionBy("start_time")
+
+    def share(kind: str) -> Column:
+        total = F.sum(F.when(F.col("original_id").isNotNull(), F.col(kind))).over(month)
+        return F.when(total > 0, F.lit(100.0) * F.col(kind) / total).otherwise(F.lit(0.0))
+
+    shares = counts.select("start_time", "original_id", "x", "league", share("x").alias("x_share"), share("league").alias("league_share"))
+    # Each share counts for its own month and, as the one to compare with, for the next.
+    zero = F.lit(0).cast("bigint")
+    own = F.struct("start_time", F.lit(True).alias("now"), "x", "league", "x_share", "league_share", F.lit(0.0).alias("x_before"), F.lit(0.0).alias("league_before"))
+    later = F.struct(
+        add_months("start_time", 1).alias("start_time"), F.lit(False).alias("now"), zero.alias("x"), zero.alias("league"),
+        F.lit(0.0).alias("x_share"), F.lit(0.0).alias("league_share"), F.col("x_share").alias("x_before"), F.col("league_share").alias("league_before"),
     )
-    months = (
-        x.select(month_start("start_time").alias("start_time"))
-        .unionByName(league.select(month_start("start_time").alias("start_time")))
-        .distinct()
+    both = shares.select("original_id", F.inline(F.array(own, later))).groupBy("start_time", "original_id").agg(
+        F.bool_or("now").alias("now"), *(F.sum(c).alias(c) for c in ("x", "league", "x_share", "league_share", "x_before", "league_before"))
     )
-    keys = (
-        shares.select("start_time", "weapon_id")
-        .unionByName(shares.select(add_months("start_time", 1).alias("start_time"), "weapon_id"))
-        .distinct()
-        .join(months, "start_time", "left_semi")
-    )
-    prev = shares.select(
-        add_months("start_time", 1).alias("start_time"),
-        "weapon_id",
-        F.col("x_share").alias("_px"),
-        F.col("league_share").alias("_pl"),
-    )
-    out = keys.join(shares, ["start_time", "weapon_id"], "left").join(prev, ["start_time", "weapon_id"], "left")
-    out = out.fillna(0, subset=["x_count", "league_count"]).fillna(0.0, subset=["x_share", "league_share", "_px", "_pl"])
-    return out.select(
+    both = both.withColumn("_has_rows", F.bool_or("now").over(month)).filter("_has_rows AND original_id IS NOT NULL")
+    return both.select(
         "start_time",
-        "weapon_id",
-        "x_count",
-        "league_count",
+        F.col("original_id").alias("weapon_id"),
+        F.col("x").alias("x_count"),
+        F.col("league").alias("league_count"),
         "x_share",
         "league_share",
-        (F.col("x_share") - F.col("_px")).alias("x_share_change"),
-        (F.col("league_share") - F.col("_pl")).alias("league_share_change"),
+        (F.col("x_share") - F.col("x_before")).alias("x_share_change"),
+        (F.col("league_share") - F.col("league_before")).alias("league_share_change"),
     )
 
 

@@ -113,6 +113,31 @@ def monthly_x_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.
     return store.read("x_monthly_digests").filter(F.col("start_time") == ntz(month))
 
 
+def x_backfill_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.datetime) -> DataFrame:
+    """Load every past X month that the store lacks; returns what became of each such month and rule.
+
+    A board is ``loaded``, ``not_final`` while it is still being published, or else ``absent``. A month counts as
+    loaded once it has rows, so names and rejects are stored before them and a stopped run can start again.
+    """
+    configure(spark)
+    w = Warehouse(spark, feeds, as_of)
+    planned = coverage.x_backfill_plan(store.read("x_rankings"), as_of).select("start_time").checkpoint()
+    months = planned.select(F.year("start_time").alias("year"), F.month("start_time").alias("month"))
+    load = loads.x_month_load(w.feed("x_pages").join(months, ["year", "month"], "left_semi"), w.game_keys)
+    refresh_names(store, load.sightings)
+    of_page = lambda field: F.get_json_object("detail", f"$.{field}").cast("int")
+    store.replace_partitions("rejects", load.rejects.withColumn("epoch", of_page("year") * 100 + of_page("month")))
+    boards = load.tagged.groupBy("start_time", "rule_id").agg(
+        F.bool_or("_not_final").alias("not_final"), F.count_if(F.col("fate") == "kept").alias("rows")
+    ).checkpoint()
+    store.append_new("x_rankings", load.rows)
+    rules = F.explode(F.array(*[F.lit(r).cast("smallint") for r in usage.RULE_IDS])).alias("rule_id")
+    outcome = F.when(F.col("not_final"), "not_final").when(F.col("rows") > 0, "loaded").otherwise("absent")
+    return planned.select("start_time", rules).join(boards, ["start_time", "rule_id"], "left").select(
+        "start_time", "rule_id", outcome.alias("outcome"), F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows")
+    )
+
+
 def daily_fest_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.datetime) -> DataFrame:
     """Refresh fest schedules, then load rankings of ended fests that have none yet, with their names."""
     configure(spark)

@@ -57,6 +57,24 @@ def test_usage_trend_fills_zeros(spark):
     assert got == {200: (0, 1, 2, 1), 40: (2, 0, 1, 2), 1000: (0, 0, 2, 2)}
 
 
+def test_meta_shift_compares_with_the_month_before(spark):
+    m3, m5 = dt.datetime(2019, 3, 1), dt.datetime(2019, 5, 1)
+    x = x_rows(spark, [(M1, 1, "a", 40, 1, 2500), (M1, 1, "b", 45, 2, 2500), (M1, 1, "c", 200, 3, 2400), (M1, 1, "d", 200, 4, 2400),
+                       (M2, 1, "a", 200, 1, 2500), (m5, 1, "a", 9999, 1, 2500)])
+    league = league_rows(spark, [(S, "P", "g", "a", 1000, 1, 2000), (S, "P", "g", "b", 9999, 1, 2000), (m3, "P", "g", "a", 40, 1, 2000)])
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in usage.weapon_meta_shift(x, league, weapons(spark)).collect()}
+    assert got == {
+        (M1, 40): (2, 0, 50.0, 0.0, 50.0, 0.0),
+        (M1, 200): (2, 0, 50.0, 0.0, 50.0, 0.0),
+        (M2, 40): (0, 0, 0.0, 0.0, -50.0, 0.0),
+        (M2, 200): (1, 0, 100.0, 0.0, 50.0, 0.0),
+        (M2, 1000): (0, 1, 0.0, 100.0, 0.0, 100.0),
+        (m3, 200): (0, 0, 0.0, 0.0, -100.0, 0.0),
+        (m3, 1000): (0, 0, 0.0, 0.0, 0.0, -100.0),
+        (m3, 40): (0, 1, 0.0, 100.0, 0.0, 100.0),
+    }
+
+
 def test_compositions_and_probe_matching(spark):
     league = league_rows(spark, [(S, "P", "g1", "a", 200, 1, 2700), (S, "P", "g1", "b", 45, 1, 2700),
                                  (S, "P", "g2", "c", 200, 2, 2600), (S, "P", "g2", "d", 40, 2, 2600)])
