@@ -100,12 +100,8 @@ def _slots_before(start: Column, end: Column) -> Column:
     return F.explode(F.filter(every, lambda slot: slot < end))
 
 
-def league_backfill_plan(league: DataFrame, fest_schedules: DataFrame, missing: DataFrame) -> DataFrame:
-    """Board ids still to download: empty slots before the first loaded slot and inside gaps.
-
-    Slots covered by exactly three fests (a global fest) and slots marked missing are excused. Nothing after the
-    last loaded slot is planned.
-    """
+def league_gap_slots(league: DataFrame) -> DataFrame:
+    """Every slot without league rows before the first loaded slot or inside a gap (one column, ``start_time``)."""
     first = league.agg(F.min("start_time").alias("_first"))
     leading = first.filter(F.col("_first") > ntz(LEAGUE_ORIGIN)).select(
         _slots_before(ntz(LEAGUE_ORIGIN), F.col("_first")).alias("start_time")
@@ -113,11 +109,25 @@ def league_backfill_plan(league: DataFrame, fest_schedules: DataFrame, missing:
     inner = slot_gaps(league).select(
         _slots_before(add_hours("start_time", 2), F.col("next_start_time")).alias("start_time")
     )
-    candidates = leading.unionByName(inner).distinct()
+    return leading.unionByName(inner).distinct()
+
+
+def boards_of(slots: DataFrame) -> DataFrame:
+    """Both boards of every slot: start_time, group_type and league_id."""
+    boards = slots.select("start_time", F.explode(F.array(*[F.lit(t) for t in GROUP_TYPES])).alias("group_type"))
+    return boards.select("start_time", "group_type", league_id("start_time", "group_type").alias("league_id"))
+
+
+def league_backfill_plan(league: DataFrame, fest_schedules: DataFrame, missing: DataFrame) -> DataFrame:
+    """Board ids still to download: empty slots before the first loaded slot and inside gaps.
+
+    Slots covered by exactly three fests (a global fest) and slots marked missing are excused. Nothing after the
+    last loaded slot is planned.
+    """
+    candidates = league_gap_slots(league)
     excused = fest_overlap(candidates, fest_schedules).filter(F.col("fest_count") == 3).select("start_time")
     plan = candidates.join(excused, "start_time", "left_anti").join(missing.select("start_time"), "start_time", "left_anti")
-    plan = plan.select("start_time", F.explode(F.array(*[F.lit(t) for t in GROUP_TYPES])).alias("group_type"))
-    return plan.select("start_time", "group_type", league_id("start_time", "group_type").alias("league_id"))
+    return boards_of(plan)
 
 
 def x_backfill_plan(x: DataFrame, as_of: dt.datetime) -> DataFrame:

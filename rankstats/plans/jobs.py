@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.functions.time import ntz
+from rankstats.functions.time import decode_league_id, epoch_to_ntz, ntz
 from rankstats.operators import battles, coverage, digests, leaderboards, loads, names, records, usage
 from rankstats.plans.warehouse import Warehouse
 from rankstats.session import configure
@@ -138,6 +138,47 @@ def x_backfill_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt
     )
 
 
+def league_backfill_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.datetime) -> DataFrame:
+    """Load the boards that were missing at ``as_of`` and have landed since; returns what became of each gap.
+
+    A board's outcome is ``fest`` (a global fest replaced it), ``known_missing`` (its slot was already known not to
+    exist), ``loaded``, ``not_found`` (its slot turned out not to exist) or ``open``. Gaps are those of the files landed
+    by ``as_of``, whatever an earlier run has filled since, so a second run repeats the report and changes nothing.
+    """
+    configure(spark)
+    before, w = Warehouse(spark, feeds, as_of), Warehouse(spark, feeds)
+    log, by_then = w.feed("fetch_log"), F.col("attempted_at") <= ntz(as_of)
+    missing = lambda attempts, outcome: loads.missing_slot_marking(attempts).rows.select("start_time", F.lit(True).alias(outcome))
+    gaps = coverage.league_gap_slots(before.league_slots).checkpoint()
+    fests = coverage.fest_overlap(gaps, w.fest_schedules).select("start_time", (F.col("fest_count") == 3).alias("fest"))
+    gaps = (
+        gaps.join(fests, "start_time", "left")
+        .join(missing(log.filter(by_then), "known_missing"), "start_time", "left")
+        .join(missing(log.filter(~by_then), "not_found"), "start_time", "left")
+        .fillna(False)
+        .checkpoint()
+    )
+    wanted = gaps.filter("NOT fest AND NOT known_missing").select("start_time")
+    slot = F.coalesce(epoch_to_ntz("start_time"), decode_league_id("league_id")[0])
+    landed = w.feed("league_entries").filter(F.col("landed_at") > ntz(as_of))
+    landed = landed.join(wanted.withColumnRenamed("start_time", "_slot"), slot == F.col("_slot"), "left_semi")
+    rows = loads.league_board_load(landed).rows.checkpoint()
+    store.append_new("league_rankings", rows)
+    # Compositions are stored by day, so the whole days of the loaded slots are rebuilt.
+    days = rows.select(F.to_date("start_time").alias("_day")).distinct()
+    touched = store.read("league_rankings").join(days, F.to_date("start_time") == F.col("_day"), "left_semi")
+    store.replace_partitions("league_group_rankings", usage.group_compositions(touched, w.weapons))
+    loaded = rows.groupBy("start_time", "group_type").agg(F.count("*").alias("new_rows"))
+    outcome = F.lit("open")
+    for name, holds in (("not_found", F.col("not_found")), ("loaded", F.col("new_rows") > 0), ("known_missing", F.col("known_missing")), ("fest", F.col("fest"))):
+        outcome = F.when(holds, name).otherwise(outcome)
+    report = coverage.boards_of(gaps).join(gaps, "start_time").join(loaded, ["start_time", "group_type"], "left").select(
+        "start_time", "group_type", "league_id", outcome.alias("outcome"), F.coalesce("new_rows", F.lit(0).cast("bigint")).alias("new_rows")
+    ).checkpoint()
+    store.append_new("missing_league_rankings", report.filter("outcome = 'not_found'").select("start_time").distinct())
+    return report
+
+
 def daily_fest_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.datetime) -> DataFrame:
     """Refresh fest schedules, then load rankings of ended fests that have none yet, with their names."""
     configure(spark)

@@ -42,3 +42,25 @@ def test_failed_rebuild_keeps_the_tables_before_it(spark, sf_small, scratch, mon
         rebuild.full_rebuild_job(spark, sf_small, scratch)
     assert rebuild.current_store(spark, scratch).root == kept.root
     assert kept.read("x_rankings").count() == sizes["x_rankings"]
+
+
+def test_league_backfill_fills_gaps_once(spark, sf_small, scratch):
+    """Boards landed after the run time count as downloads."""
+    as_of = dt.datetime(2020, 6, 1)
+    before, store = Warehouse(spark, sf_small, as_of), TableStore(spark, scratch)
+    store.append_new("league_rankings", before.league)
+    first = rows_of(before.league)
+    report = rows_of(jobs.league_backfill_job(spark, sf_small, store, as_of))
+    after = rows_of(store.read("league_rankings"))
+    assert len({r[:2] for r in report}) == len(report) and {r[1] for r in report} == {"T", "P"}
+    assert all((r[4] > 0) == (r[3] == "loaded") for r in report)
+    assert len(after) - len(first) == sum(r[4] for r in report)
+    # Whatever was loaded is what a load of all files gives for those slots.
+    loaded = {r[0] for r in report if r[3] == "loaded"}
+    names = store.read("league_rankings").columns
+    whole = [r for r in rows_of(Warehouse(spark, sf_small).league.select(*names)) if r[names.index("start_time")] in loaded]
+    assert whole == [r for r in after if r[names.index("start_time")] in loaded]
+    gone = {r[0] for r in report if r[3] == "not_found"}
+    assert {r.start_time for r in store.read("missing_league_rankings").collect()} == gone
+    assert rows_of(jobs.league_backfill_job(spark, sf_small, store, as_of)) == report
+    assert rows_of(store.read("league_rankings")) == after
