@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from rankstats.llm.words import LOWER_ASCII, mixed, saved, split_words, word_hashes
 
 BLOCK_DOCUMENTS = 4096
-#: Classes of context frequency: by powers of two.
+#: Classes of context frequency: none, then by powers of two.
 CLASSES = 24
 #: Steps per power of two in the table of deleted probabilities that the weights are learnt from.
 STEPS = 8
@@ -135,7 +135,8 @@ def _counts(own: Grams, answers: pd.DataFrame) -> Counts:
 
 
 def _class(context: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(np.maximum(context, 1)).astype(np.int64), CLASSES - 1)
+    """Contexts that never occur have a class of their own: pairs say nothing there, so they get no weight."""
+    return np.minimum(np.log2(np.maximum(context, 1)).astype(np.int64) + (context > 0), CLASSES - 1)
 
 
 def _deleted(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
