@@ -1,8 +1,9 @@
 """Licence scans by sentence rules.
 
-A text is cut into sentences; each is normalised and looked up among known licence sentences. The identifiers found,
-in the order of the text, are then matched against rules: a licence is a sequence of identifiers without others in
-between. Longer rules go first, and what a rule has matched is used up.
+A text is reduced to its words, so that wrapped lines, comment marks and punctuation make no difference, and searched
+for the wordings of known licence sentences. The identifiers found, in the order of the text, are then matched against
+rules: a licence is a sequence of identifiers without others in between. Longer rules go first, and what a rule has
+matched is used up.
 
 Everything runs as Spark SQL functions. Null and empty texts have no licences. Repeated rows are scanned alike.
 """
@@ -12,38 +13,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences: identifier and pattern over the normalised sentence (lower case, one space between words).
+_UNDER = r"\b(?:licensed|released|distributed|available|redistribute it and or modify it) under (?:the |an? )?(?:terms of (?:the )?)?"
+_PUBLISHED = r"(?: a?gpl)?(?: as published by the free software foundation)?(?: either)?(?: version| ?v)? ?"
+#: Known sentences: identifier and pattern over the words of a text (lower case, one space between words). Where two
+#: start at one place the earlier one counts.
 SENTENCES = {
-    "apache-2.0": r"\blicensed under (the )?apache licen[sc]e,? (version )?2(\.0)?\b",
-    "apache-limits": r"^you may not use this file except in compliance with the licen[sc]e",
-    "apache-copy": r"^you may obtain a copy of the licen[sc]e at",
-    "apache-as-is": r"^unless required by applicable law or agreed to in writing software distributed under the licen[sc]e",
-    "mit-name": r"\b(licensed|released|distributed|available) under the (terms of the )?mit licen[sc]e\b",
-    "mit-grant": r"^permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "mit-notice": r"^the above copyright notice and this permission notice shall be included in all copies",
-    "mit-as-is": r"^the software is provided as is without warranty of any kind",
-    "isc-grant": r"^permission to use copy modify and/?( or )?distribute this software for any purpose with or without fee is hereby granted",
-    "bsd-name": r"\b(licensed|released|distributed) under (the |a )?(terms of the )?bsd\b",
-    "bsd-grant": r"^redistribution and use in source and binary forms with or without modification are permitted",
-    "bsd-source": r"^(\d |1\.0? )?redistributions of source code must retain the above copyright notice",
-    "bsd-binary": r"^(\d )?redistributions in binary form must reproduce the above copyright notice",
-    "bsd-names": r"^(\d )?neither the names? of .* may be used to endorse or promote products",
-    "bsd-as-is": r"^this software is provided by .* as is and any express or implied warranties",
-    "agpl-3": r"\blicensed under the (gnu )?(affero general public licen[sc]e|agpl),?( version| v)? ?3",
-    "lgpl": r"\blicensed under the (gnu )?(lesser|library) general public licen[sc]e",
-    "gpl-3": r"\blicensed under the (gnu )?(general public licen[sc]e|gpl),?( version| v)? ?3",
-    "gpl-2": r"\blicensed under the (gnu )?(general public licen[sc]e|gpl),?( version| v)? ?2",
-    "gpl-modify": r"^this (program|library|file) is free software you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e.*version 3",
-    "gpl-modify-2": r"^this (program|library|file) is free software you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e.*version 2",
-    "mpl-2.0": r"\b(subject to|licensed under) the (terms of the )?mozilla public licen[sc]e,?( version| v)? ?2",
-    "cc0": r"\b(cc0|creative commons zero)\b",
-    "cc-by-nc-nd": r"\bcc by nc nd\b|\battribution noncommercial noderivatives\b",
-    "cc-by-nc-sa": r"\bcc by nc sa\b|\battribution noncommercial sharealike\b",
-    "cc-by-nc": r"\bcc by nc\b|\battribution noncommercial\b",
-    "cc-by-sa": r"\bcc by sa\b|\battribution sharealike\b",
-    "cc-by-nd": r"\bcc by nd\b|\battribution noderivatives\b",
+    "apache-2.0": r"\bunder (?:the )?(?:terms of the )?apache (?:licen[sc]e(?: version| v)? ?2(?:\.0)?\b|2(?:\.0)? licen[sc]e)",
+    "apache-limits": r"\byou may not use this file except in compliance with the licen[sc]e",
+    "apache-copy": r"\byou may obtain a copy of the licen[sc]e at\b",
+    "apache-as-is": r"\bunless required by applicable law or agreed to in writing software distributed under the licen[sc]e",
+    "mit-name": _UNDER + r"mit licen[sc]e\b",
+    "mit-grant": r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mit-notice": r"\bthe above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies",
+    "mit-as-is": r"\bthe software is provided as is without warranty of any kind",
+    "isc-grant": r"\bpermission to use copy modify (?:and or|and|or) distribute this software for any purpose with or without fee is hereby granted",
+    "bsd-name": _UNDER + r"(?:(?:[23] clause|new|simplified|modified|revised) )?bsd\b",
+    "bsd-grant": r"\bredistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-source": r"\bredistributions of source code must retain the above copyright notice",
+    "bsd-binary": r"\bredistributions in binary form must reproduce the above copyright notice",
+    "bsd-names": r"\bmay (?:not )?be used to endorse or promote products",
+    "bsd-as-is": r"\bas is and any express or implied warranties",
+    "agpl-3": _UNDER + r"(?:gnu )?(?:affero general public licen[sc]e|agpl)" + _PUBLISHED + "3",
+    "lgpl": _UNDER + r"(?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)",
+    "gpl-modify": r"\bredistribute it and or modify it under the terms of (?:version 3 of the gnu general public licen[sc]e|the gnu general public licen[sc]e" + _PUBLISHED + "3)",
+    "gpl-modify-2": r"\bredistribute it and or modify it under the terms of (?:version 2 of the gnu general public licen[sc]e|the gnu general public licen[sc]e" + _PUBLISHED + "2)",
+    "gpl-3": _UNDER + r"(?:gnu )?(?:general public licen[sc]e|gpl)" + _PUBLISHED + "3",
+    "gpl-2": _UNDER + r"(?:gnu )?(?:general public licen[sc]e|gpl)" + _PUBLISHED + "2",
+    "mpl-2.0": r"\b(?:subject to|licensed under) the (?:terms of the )?mozilla public licen[sc]e(?: version| v)? ?2",
+    "cc0": r"\b(?:cc0|creative commons zero)\b",
+    "cc-by-nc-nd": r"\bcc by nc nd\b|\b(?:creative commons )?attribution non ?commercial no ?deriv(?:ative)?s\b",
+    "cc-by-nc-sa": r"\bcc by nc sa\b|\b(?:creative commons )?attribution non ?commercial share ?alike\b",
+    "cc-by-nc": r"\bcc by nc\b|\b(?:creative commons )?attribution non ?commercial\b",
+    "cc-by-sa": r"\bcc by sa\b|\b(?:creative commons )?attribution share ?alike\b",
+    "cc-by-nd": r"\bcc by nd\b|\b(?:creative commons )?attribution no ?deriv(?:ative)?s\b",
     "cc-by": r"\bcc by\b|\bcreative commons attribution\b",
-    "reserved": r"^(copyright .* )?all rights reserved$",
+    "reserved": r"\ball rights reserved\b",
 }
 #: Rules: a licence's name for each ordered sequence of sentence identifiers.
 RULES = {
@@ -74,20 +78,21 @@ RULES = {
     ("cc-by",): "CC-BY",
     ("reserved",): "All rights reserved",
 }
-#: Every known sentence holds one of these.
-HINT = r"(?i)licen[sc]e|rights reserved|redistribut|permission|provided (?:by|.?as)|creative commons|\bcc[ -]?(?:by|0)|under (?:the|a) (?:\w+ ){0,3}bsd|software distributed"
+#: Every known sentence holds one of these, each of which stands on one line.
+HINT = r"(?i)licen[sc]e|reserved|redistribut|permission|warrant|endorse|commons|attribution|gpl|\bbsd|\bcc(?:0|[^\p{L}\p{N}]+by)"
 
 
-def _sentences(text: Column) -> Column:
-    """Sentences that can be known ones, in lower case with single spaces for all but letters, digits and inner dots."""
-    cut = F.filter(F.split(text, r"\n\s*\n|(?<=[.;:!?])\s+|\n(?=[^a-z])"), lambda s: s.rlike(HINT))
-    return F.transform(cut, lambda s: F.trim(F.regexp_replace(F.lower(s), r"(?:[^\p{L}\p{N}.]|\.(?![0-9]))+", " ")))
+def _words(text: Column) -> Column:
+    """The text's letters, digits and inner dots in lower case, with single spaces for all else and for comment words."""
+    plain = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:dnl|@?rem)\b|\.(?![0-9])", " ")
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}.]+", " ")
 
 
-def _identifiers(sentences: Column) -> Column:
-    known = F.array(*(F.struct(F.lit(i).alias("id"), F.lit(p).alias("pattern")) for i, p in SENTENCES.items()))
+def _identifiers(words: Column) -> Column:
+    """Identifiers of the known sentences, in the order of the text."""
+    known = F.array(*(F.struct(F.lit(i).alias("id"), F.lit(f"^(?:{p})").alias("pattern")) for i, p in SENTENCES.items()))
     first = lambda s: F.get(F.filter(known, lambda k: F.regexp_like(s, k["pattern"])), F.lit(0))["id"]
-    return F.filter(F.transform(sentences, first), lambda i: i.isNotNull())
+    return F.transform(F.regexp_extract_all(words, F.lit("|".join(SENTENCES.values())), F.lit(0)), first)
 
 
 def _licenses(identifiers: Column) -> Column:
@@ -105,5 +110,5 @@ def _licenses(identifiers: Column) -> Column:
 def license_scan(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's id, the known sentences in it by identifier, in order, and the names of its licences."""
     none = F.array().cast("array<string>")
-    found = documents.select(F.col(doc_id).alias("_id"), F.when(F.col(text).rlike(HINT), _identifiers(_sentences(F.col(text)))).otherwise(none).alias("sentences"))
+    found = documents.select(F.col(doc_id).alias("_id"), F.when(F.col(text).rlike(HINT), _identifiers(_words(F.col(text)))).otherwise(none).alias("sentences"))
     return found.select(F.col("_id").alias(doc_id), "sentences", F.when(F.size("sentences") > 0, _licenses(F.col("sentences"))).otherwise(none).alias("licenses"))
