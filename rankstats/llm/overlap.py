@@ -10,8 +10,8 @@ Documents send only those fingerprints to the join that pass a bitmap of the ben
 a fixed size whatever the benchmark's, and it lets every true match through.
 
 Null and empty texts have no words: such documents are clean and such items match nothing. Repeated items count once
-per item id; an item without an id marks words but is not named. Repeated document ids are treated as one document,
-its words counted together. Without items every document is clean.
+per item id; an item without an id marks words but is not named. Every row is a document of its own, also if its id is
+null or repeated. Without items every document is clean.
 """
 
 from __future__ import annotations
@@ -147,8 +147,10 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, doc_id: str = "doc
     unsigned = F.pmod("fingerprint", F.lit(BITMAP_BITS)).cast("int")
     bits = item_prints.select(unsigned.alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)
     bitmap = np.packbits(np.bincount(bits, minlength=BITMAP_BITS).astype(bool), bitorder="little")
-    own = saved(_print_table(documents, doc_id, text, window_words, gram_words, short, bitmap), "document-fingerprints")
-    hits = own.filter(F.size("prints") > 0).select(F.col("_key").alias("_doc"), F.inline("prints"))
+    # Stored with the fingerprints, a row's number stays the same whenever it is read.
+    rows = documents.select(F.struct(F.col(doc_id).alias("id"), F.monotonically_increasing_id().alias("row")).alias("_key"), text)
+    own = saved(_print_table(rows, "_key", text, window_words, gram_words, short, bitmap).select("_key.*", "n_words", "prints"), "document-fingerprints")
+    hits = own.filter(F.size("prints") > 0).select(F.col("row").alias("_doc"), F.inline("prints"))
     items_by_print = item_prints.select("fingerprint", "length", F.col("windows").alias("_theirs"), F.col("_key").cast("string").alias("_item")).distinct()
     same = F.filter(
         F.transform("windows", lambda w, i: F.when((w != 0) & (w == F.col("_theirs")[i]), F.struct((F.col("first") - i).alias("first"), F.col("length").cast("long").alias("length")))),
@@ -156,9 +158,9 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, doc_id: str = "doc
     )
     matched = hits.join(items_by_print, ["fingerprint", "length"]).select("_doc", "_item", F.explode(same).alias("span"))
     by_doc = matched.groupBy("_doc").agg(F.collect_set("span").alias("spans"), F.array_sort(F.collect_set("_item")).alias("item_ids"))
-    counted = own.groupBy("_key").agg(F.sum("n_words").alias("n_words")).join(by_doc, F.col("_key").eqNullSafe(F.col("_doc")), "left")
+    counted = own.select("id", "row", "n_words").join(by_doc, F.col("row") == F.col("_doc"), "left")
     return counted.select(
-        F.col("_key").alias(doc_id),
+        F.col("id").alias(doc_id),
         "n_words",
         F.coalesce(_covered(F.col("spans")), F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
@@ -171,6 +173,6 @@ def is_contaminated(words_per_hit: int = 20) -> Column:
 
 
 def without_contaminated(documents: DataFrame, overlap: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The documents that aren't contaminated, with all their columns."""
+    """The documents that aren't contaminated, with all their columns. ``doc_id`` must tell all rows apart."""
     found = overlap.filter(is_contaminated()).select(F.col(doc_id).alias("_found"))
     return documents.join(found, documents[doc_id] == F.col("_found"), "left_anti")

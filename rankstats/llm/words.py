@@ -10,9 +10,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankstats.session import work_dir
 
+#: The column of ``numbered`` tables.
+ROW = "_row"
 #: Lower-cases A-Z and leaves every other byte.
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Lower-cases A-Z and turns all other ASCII but letters and digits into spaces.
@@ -71,3 +74,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """A stored copy of a table with the column ``ROW``: a number of its own for each row, also for repeated ones."""
+    return saved(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
