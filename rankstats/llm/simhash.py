@@ -157,7 +157,13 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int =
     return own.join(named, "fingerprint").select(doc_id, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def one_of_each(documents: DataFrame, groups: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The documents without those whose group has a smaller id; of rows that share an id all or none stay."""
-    extra = groups.filter(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("_extra")).distinct()
-    return documents.join(extra, documents[doc_id] == F.col("_extra"), "left_anti")
+def one_of_each(documents: DataFrame, groups: DataFrame, doc_id: str = "doc_id", row: str = "doc_id") -> DataFrame:
+    """One row of each group, that with the smallest id; null ids come last.
+
+    ``row`` names the column that the groups were made with. It must tell all rows apart, also those that share an id.
+    """
+    order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(row).alias("row"))
+    members = documents.select(F.col(row).alias("_member"), order.alias("_order"))
+    named = groups.select(F.col(row).alias("_grouped"), "component_id")
+    first = members.join(named, F.col("_member") == F.col("_grouped")).groupBy("component_id").agg(F.min("_order").alias("_first"))
+    return documents.join(first.select(F.col("_first.row").alias("_kept")), F.col(row) == F.col("_kept"), "left_semi")
