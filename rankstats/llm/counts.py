@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankstats.llm.tokens import encode_texts, encoding, read_vocabulary
+from rankstats.llm.tokens import encode_texts, encoder, read_vocabulary
 from rankstats.llm.words import saved, small_batches
 
 LEAF_CHARS = 512
@@ -117,7 +117,7 @@ def edited_counts(edited: DataFrame, trees: DataFrame, vocabulary: bytes, doc_id
     """(id, n_tokens_after, n_chars_again) of documents with edits: an array of structs start, end and text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary).encode_ordinary
+        encode = encoder(vocabulary)
         for batch in batches:
             own = (batch.column(c).to_pylist() for c in ("_text", "chars", "tokens", "_edits"))
             found = [recount(t or "", np.array(c), np.array(k), [(e["start"], e["end"], e["text"]) for e in es or ()], lambda s: len(encode(s))) for t, c, k, es in zip(*own)]

@@ -2,13 +2,16 @@
 
 A boundary between tokens always lies before a single space that stands between two other characters, so texts are cut
 there, each distinct piece is encoded once per batch, and the ids are put together in numpy. Texts with longer runs of
-white space around a space are encoded whole. The strings of special tokens count as ordinary text.
+white space around a space are encoded whole. The strings of added tokens, such as an end mark, become those tokens'
+ids; they hold no spaces, so no cut goes through them.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -23,9 +26,19 @@ _LONG_SPACE = f"{_SPACE} (?:{_SPACE}|$)"
 
 
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
-    """A vocabulary file of ranks, from the folder or else from the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
-        return file.read()
+    """A vocabulary file of ranks, from the folder or else from the one that TOKENIZER_DIR names.
+
+    The added tokens of the JSON file beside it, if there is one, follow as lines with the third field ``added``.
+    """
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    with open(path, "rb") as file:
+        ranks = file.read()
+    described = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(described):
+        return ranks
+    with open(described, encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    return b"\n".join([ranks.rstrip(b"\n"), *(b"%s %d added" % (base64.b64encode(t["content"].encode()), t["id"]) for t in added)])
 
 
 #: Pieces of text whose ids each process remembers: the first ones seen, among them all frequent words.
@@ -40,13 +53,22 @@ def _known(vocabulary: bytes) -> dict[str, list[int]]:
 @lru_cache(maxsize=2)
 def encoding(vocabulary: bytes) -> tiktoken.Encoding:
     """The encoder of a vocabulary, built once per process."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    lines = [line.split() for line in vocabulary.splitlines()]
+    added = {base64.b64decode(line[0]).decode(): int(line[1]) for line in lines if len(line) == 3}
+    ranks = {base64.b64decode(line[0]): int(line[1]) for line in lines if len(line) == 2}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+def encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
+    """A function from a text to its ids, those of added tokens among them."""
+    own = encoding(vocabulary)
+    added = own.special_tokens_set
+    return lambda text: own.encode(text, allowed_special="all") if any(t in text for t in added) else own.encode_ordinary(text)
 
 
 def encode_texts(texts: pa.Array, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
     """(offsets, ids): text i has ids[offsets[i]:offsets[i + 1]]; a null text has none."""
-    encode = encoding(vocabulary).encode_ordinary
+    encode = encoder(vocabulary)
     texts = pc.fill_null(texts.cast(pa.string()), "")
     whole = pc.match_substring_regex(texts, _LONG_SPACE).to_numpy(zero_copy_only=False)
     lists = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
