@@ -99,8 +99,9 @@ def monthly_x_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.
     if not status["last_month_loaded"]:
         pages = w.feed("x_pages").filter((F.col("year") == month.year) & (F.col("month") == month.month))
         load = loads.x_month_load(pages, w.game_keys)
-        store.append_new("x_rankings", load.rows)
+        # A month with rows counts as loaded, so its names are stored first: a stopped run can start again.
         latest = refresh_names(store, load.sightings)
+        store.append_new("x_rankings", load.rows)
     else:
         latest = stored_names(store)
     previous = (month - dt.timedelta(days=1)).replace(day=1)
@@ -189,9 +190,9 @@ def daily_fest_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt
     ).checkpoint()
     feed = w.feed("fest_feed").join(planned, ["region", "splatfest_id"], "left_semi")
     load = loads.fest_load(feed)
-    rows = load.rows.checkpoint()
-    store.append_new("splatfest_rankings", rows)
+    # A fest with rows is no longer planned, so its names are stored first: a stopped run can start again.
     refresh_names(store, load.sightings)
+    store.append_new("splatfest_rankings", load.rows)
     return store.read("splatfest_rankings").join(planned, ["region", "splatfest_id"], "left_semi")
 
 

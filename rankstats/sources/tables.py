@@ -71,12 +71,16 @@ class TableStore:
         """Rows of one month from a month-partitioned table; only that partition is scanned."""
         if PARTITIONING.get(name) != "month":
             raise ValueError(f"table {name!r} is not partitioned by month")
+        return self.read_months(name, [month.strftime("%Y-%m")])
+
+    def read_months(self, name: str, months: list[str]) -> DataFrame:
+        """Rows of some months (``yyyy-MM``) of a month-partitioned table; only those partitions are scanned."""
         schema = TABLES[name]
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
-        label = month.strftime("%Y-%m")
-        return df.filter(F.col(PARTITION_COLUMN) == label).select(*schema.fieldNames())
+        # The schema is given, since a table without rows has no files to tell it.
+        stored = self.spark.read.schema(f"{schema.toDDL()}, {PARTITION_COLUMN} string").parquet(self.path(name))
+        return stored.filter(F.col(PARTITION_COLUMN).isin(months)).select(*schema.fieldNames())
 
     def _partitioned(self, name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
         kind = PARTITIONING.get(name)
@@ -110,9 +114,7 @@ class TableStore:
             if PARTITIONING.get(name) == "month" and "start_time" in key:
                 # Equal keys lie in equal months, so only the batch's months are read.
                 month = F.date_format("start_time", "yyyy-MM")
-                months = [r[0] for r in new.select(month).distinct().collect() if r[0]]
-                stored = self.spark.read.schema(f"{TABLES[name].toDDL()}, {PARTITION_COLUMN} string").parquet(self.path(name))
-                existing = stored.filter(F.col(PARTITION_COLUMN).isin(months))
+                existing = self.read_months(name, [r[0] for r in new.select(month).distinct().collect() if r[0]])
             existing = existing.select(*key)
             new = new.join(existing, key, "left_anti")
         df, parts = self._partitioned(name, new)
