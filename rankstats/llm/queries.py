@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankstats.llm import counts, language, licenses, neighbors, overlap, packing, personal, quality, simhash, urls
+from rankstats.llm import alignment, counts, exact, language, licenses, neighbors, overlap, packing, personal, quality, search, simhash, urls
 from rankstats.session import configure
 
 
@@ -96,3 +96,18 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score under a language model of four of the five parts."""
     held_out = fold(F.col("doc_id")) == 1
     return language.language_scores(table(spark, folder, "documents"), ~held_out).withColumn("held_out", held_out)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item."""
+    return search.ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), limit=20)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.aligned_tokens(table(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts and whether it is the one that stays."""
+    return exact.exact_duplicates(table(spark, folder, "documents"))

@@ -68,16 +68,19 @@ def encoder(vocabulary: bytes) -> Callable[[str], list[int]]:
 
 def encode_texts(texts: pa.Array, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
     """(offsets, ids): text i has ids[offsets[i]:offsets[i + 1]]; a null text has none."""
-    encode = encoder(vocabulary)
+    return encode_pieces(texts, encoder(vocabulary), _known(vocabulary), _LONG_SPACE)
+
+
+def encode_pieces(texts: pa.Array, encode: Callable[[str], list[int]], known: dict[str, list[int]], uncut: str) -> tuple[np.ndarray, np.ndarray]:
+    """As ``encode_texts``, by any function that encodes a piece; texts that match the pattern ``uncut`` are one piece."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
-    whole = pc.match_substring_regex(texts, _LONG_SPACE).to_numpy(zero_copy_only=False)
+    whole = pc.match_substring_regex(texts, uncut).to_numpy(zero_copy_only=False)
     lists = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
     pieces, offsets = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
     codes, words = pieces.indices.to_numpy().copy(), pieces.dictionary.to_pylist()
     # The first piece of a text has no space before it; a text that must stay whole is its own first piece.
     starts = [t if w else words[c] for t, w, c in zip(texts.to_pylist() if whole.any() else words[:1] * len(whole), whole, codes[offsets[:-1]])]
     codes[offsets[:-1]] = len(words) + np.arange(len(starts))
-    known = _known(vocabulary)
     encoded = [known.get(w) or encode(" " + w) for w in words]
     if len(known) < KNOWN_PIECES:
         known.update(zip(words[: KNOWN_PIECES - len(known)], encoded))
