@@ -218,7 +218,7 @@ def _blocks(doc_id: str, text: str, ranks: bytes, model: bytes):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(small_batches(batches, text)):
+        for number, batch in enumerate(small_batches(batches, text, 1 << 21)):
             counted, own, pair, times = align(batch.column(text), ranks, model)
             codes, pairs = pd.factorize(pair)
             documents = pa.StructArray.from_arrays([batch.column(doc_id), *(pa.array(counted[c]) for c in COUNTED)], ["id", *COUNTED])
