@@ -15,8 +15,11 @@ replay, a retried file or the same files split into other batches give the same
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,12 +46,14 @@ WEAPON_COLUMNS = [
 
 @dataclass
 class Load:
-    """Result of one load: ``tagged`` holds every input row with ``fate`` and ``reason``."""
+    """Result of one load: ``tagged`` holds every input row with ``fate`` and ``reason``.
+
+    Rows that show a player's name also carry it, as ``_name``, with the time of its use, ``_last_used``.
+    """
 
     feed: str
     tagged: DataFrame
     columns: list[str]
-    sightings: DataFrame | None = None
     eligible: DataFrame | None = None
 
     @property
@@ -68,19 +73,45 @@ class Load:
     def rejects(self) -> DataFrame:
         return rejects_of(self.tagged, self.feed)
 
+    @property
+    def sightings(self) -> DataFrame:
+        """Every use of a name, as (player_id, player_name, last_used)."""
+        return self.tagged.filter(F.col("_last_used").isNotNull()).select(
+            "player_id", F.col("_name").alias("player_name"), F.col("_last_used").alias("last_used")
+        )
 
-def rejects_of(tagged: DataFrame, feed: str) -> DataFrame:
-    """Quarantine rows: the feed, the reason, the source file and the raw row as JSON."""
+    @contextmanager
+    def ranked_once(self) -> Iterator[Load]:
+        """The same load, read and ranked a single time for its rows, rejects and names while the context is open."""
+        t = self.tagged
+        needed = [c for c in ("_name", "_last_used", "_not_final") if c in t.columns]
+        used = (F.col("fate") != "duplicate") & (F.col("fate") != "flagged")
+        if "_last_used" in needed:
+            used = used | F.col("_last_used").isNotNull()
+        slim = t.filter(used).select(*self.columns, "fate", "reason", *needed, *_reject_columns(t)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield replace(self, tagged=slim)
+        finally:
+            slim.unpersist()
+
+
+def _reject_columns(tagged: DataFrame) -> list[Column]:
+    """Where a rejected row came from and the raw row as JSON."""
+    if "_detail" in tagged.columns:
+        return [F.col("_source"), F.col("_detail")]
     source = F.col("file_name") if "file_name" in tagged.columns else F.lit(None).cast("string")
     if "_raw" in tagged.columns:
         raw = F.col("_raw")
     else:
         raw = F.struct(*[c for c in tagged.columns if not c.startswith("_") and c not in ("fate", "reason")])
-    return tagged.filter(F.col("fate") == "rejected").select(
-        F.lit(feed).alias("feed"),
-        F.col("reason"),
-        source.alias("source"),
-        F.to_json(raw).alias("detail"),
+    rejected = F.col("fate") == "rejected"
+    return [F.when(rejected, source).alias("_source"), F.when(rejected, F.to_json(raw)).alias("_detail")]
+
+
+def rejects_of(tagged: DataFrame, feed: str) -> DataFrame:
+    """Quarantine rows: the feed, the reason, the source file and the raw row as JSON."""
+    return tagged.filter(F.col("fate") == "rejected").select("reason", *_reject_columns(tagged)).select(
+        F.lit(feed).alias("feed"), "reason", F.col("_source").alias("source"), F.col("_detail").alias("detail")
     )
 
 
@@ -254,13 +285,9 @@ def x_month_load(pages: DataFrame, game_keys: DataFrame) -> Load:
         key=["start_time", "rule_id", "player_id"],
         order=[F.col("landed_at").asc(), F.col("file_name").asc(), F.col("page").asc(), F.col("_pos").asc()],
     )
-    sightings = tagged.filter(
-        F.col("rule_id").isNotNull()
-        & (~F.col("_not_final"))
-        & F.col("name").isNotNull()
-        & F.col("player_id").isNotNull()
-    ).select("player_id", F.col("name").alias("player_name"), add_months("start_time", 1).alias("last_used"))
-    return Load("x_pages", tagged, X_COLUMNS, sightings)
+    named = F.col("rule_id").isNotNull() & (~F.col("_not_final")) & F.col("name").isNotNull() & F.col("player_id").isNotNull()
+    tagged = tagged.withColumns({"_name": F.col("name"), "_last_used": F.when(named, add_months("start_time", 1))})
+    return Load("x_pages", tagged, X_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -326,10 +353,9 @@ def fest_load(feed: DataFrame) -> Load:
         key=["region", "splatfest_id", "team_id", "player_id"],
         order=[F.col("landed_at").asc(), F.col("file_name").asc(), F.col("_pos").asc()],
     )
-    sightings = tagged.filter(
-        (~flagged) & F.col("nickname").isNotNull() & F.col("player_id").isNotNull() & F.col("updated_time").isNotNull()
-    ).select("player_id", F.col("nickname").alias("player_name"), epoch_to_ntz("updated_time").alias("last_used"))
-    return Load("fest_feed", tagged, FEST_COLUMNS, sightings)
+    named = (~flagged) & F.col("nickname").isNotNull() & F.col("player_id").isNotNull()
+    tagged = tagged.withColumns({"_name": F.col("nickname"), "_last_used": F.when(named, epoch_to_ntz("updated_time"))})
+    return Load("fest_feed", tagged, FEST_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------------------------

@@ -53,15 +53,19 @@ def weapon_champions(x: DataFrame, weapons: DataFrame, latest: DataFrame) -> Dat
     )
 
 
-def monthly_weapon_champions(x: DataFrame, latest: DataFrame) -> DataFrame:
-    """Best X row per month, rule and raw weapon id, with its board rank; a nameless winner gives no row."""
-    best = best_per_key(
+def monthly_best_rows(x: DataFrame) -> DataFrame:
+    """Best X row per month, rule and raw weapon id, with its board rank."""
+    return best_per_key(
         x,
         ["start_time", "rule_id", "weapon_id"],
         [(-F.col("rating")).alias("r"), F.col("player_id").alias("p")],
         ["player_id", "rating", "rank"],
     )
-    return attach_latest_name(best, latest, "inner").select(
+
+
+def monthly_weapon_champions(x: DataFrame, latest: DataFrame) -> DataFrame:
+    """The named players of the months' best rows; a nameless winner gives no row."""
+    return attach_latest_name(monthly_best_rows(x), latest, "inner").select(
         "start_time", "rule_id", "weapon_id", "player_id", "player_name", "rating", "rank"
     )
 

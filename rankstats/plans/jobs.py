@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankstats.functions.time import decode_league_id, epoch_to_ntz, ntz
@@ -35,15 +35,35 @@ def target_month(as_of: dt.datetime) -> dt.datetime:
 
 
 def refresh_names(store: TableStore, sightings: DataFrame) -> DataFrame:
-    """Upsert sightings into the stored known names and rewrite the latest names; returns the latest names."""
-    existing = store.read("player_known_names") if store.exists("player_known_names") else None
-    merged = names.known_name_upsert(existing, sightings).checkpoint()
-    store.overwrite("player_known_names", merged)
-    latest = names.latest_names(store.read("player_known_names")).checkpoint()
-    store.overwrite("latest_player_names", latest)
+    """Merge sightings into the known and latest names of the players' buckets; returns the latest names."""
+    merge_names(store, names.known_name_upsert(None, sightings).checkpoint())
     return store.read("latest_player_names")
 
 
+def merge_names(store: TableStore, seen: DataFrame, forget: DataFrame | None = None) -> None:
+    """Add names to the stored ones, after dropping all names of the players in ``forget``.
+
+    The latest names follow from the known ones, so they are made anew for every touched bucket. A run that stops in
+    between finds the same buckets when it is repeated.
+    """
+    touched = store.buckets_of("player_known_names", seen if forget is None else seen.select("player_id").unionByName(forget))
+    kept = lambda known: known if forget is None else known.join(forget, "player_id", "left_anti")
+    store.merge("player_known_names", seen, lambda known, new: names.known_name_upsert(kept(known), new), touched)
+    known = store.read_buckets("player_known_names", touched)
+    store.merge("latest_player_names", names.latest_names(known), lambda _, latest: latest, touched)
+
+
+def store_load(store: TableStore, name: str, load: loads.Load, epoch: int | Column = 0) -> None:
+    """Store a load's names and rejects, then its new rows.
+
+    Rows come last: a month or fest that has some counts as loaded, so a run that stops before can start again.
+    """
+    if "_last_used" in load.tagged.columns:
+        refresh_names(store, load.sightings)
+    store.replace_partitions("rejects", load.rejects.withColumn("epoch", F.lit(epoch)))
+    store.append_new(name, load.rows)
+
+
 def stored_names(store: TableStore) -> DataFrame:
     return store.read("latest_player_names")
 
@@ -98,12 +118,9 @@ def monthly_x_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.
     status = coverage.load_status(store.read("x_rankings"), store.read("league_schedules"), as_of).first()
     if not status["last_month_loaded"]:
         pages = w.feed("x_pages").filter((F.col("year") == month.year) & (F.col("month") == month.month))
-        load = loads.x_month_load(pages, w.game_keys)
-        # A month with rows counts as loaded, so its names are stored first: a stopped run can start again.
-        latest = refresh_names(store, load.sightings)
-        store.append_new("x_rankings", load.rows)
-    else:
-        latest = stored_names(store)
+        with loads.x_month_load(pages, w.game_keys).ranked_once() as load:
+            store_load(store, "x_rankings", load, month.year * 100 + month.month)
+    latest = stored_names(store)
     previous = (month - dt.timedelta(days=1)).replace(day=1)
     x = store.read_month("x_rankings", month).unionByName(store.read_month("x_rankings", previous))
     share = usage.usage_share(x, None, None, None, w.weapons, "weapons")
@@ -124,14 +141,12 @@ def x_backfill_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt
     w = Warehouse(spark, feeds, as_of)
     planned = coverage.x_backfill_plan(store.read("x_rankings"), as_of).select("start_time").checkpoint()
     months = planned.select(F.year("start_time").alias("year"), F.month("start_time").alias("month"))
-    load = loads.x_month_load(w.feed("x_pages").join(months, ["year", "month"], "left_semi"), w.game_keys)
-    refresh_names(store, load.sightings)
     of_page = lambda field: F.get_json_object("detail", f"$.{field}").cast("int")
-    store.replace_partitions("rejects", load.rejects.withColumn("epoch", of_page("year") * 100 + of_page("month")))
-    boards = load.tagged.groupBy("start_time", "rule_id").agg(
-        F.bool_or("_not_final").alias("not_final"), F.count_if(F.col("fate") == "kept").alias("rows")
-    ).checkpoint()
-    store.append_new("x_rankings", load.rows)
+    with loads.x_month_load(w.feed("x_pages").join(months, ["year", "month"], "left_semi"), w.game_keys).ranked_once() as load:
+        boards = load.tagged.groupBy("start_time", "rule_id").agg(
+            F.bool_or("_not_final").alias("not_final"), F.count_if(F.col("fate") == "kept").alias("rows")
+        ).checkpoint()
+        store_load(store, "x_rankings", load, of_page("year") * 100 + of_page("month"))
     rules = F.explode(F.array(*[F.lit(r).cast("smallint") for r in usage.RULE_IDS])).alias("rule_id")
     outcome = F.when(F.col("not_final"), "not_final").when(F.col("rows") > 0, "loaded").otherwise("absent")
     return planned.select("start_time", rules).join(boards, ["start_time", "rule_id"], "left").select(
@@ -189,10 +204,8 @@ def daily_fest_job(spark: SparkSession, feeds: str, store: TableStore, as_of: dt
         store.read("splatfest_schedules"), store.read("splatfest_rankings"), as_of
     ).checkpoint()
     feed = w.feed("fest_feed").join(planned, ["region", "splatfest_id"], "left_semi")
-    load = loads.fest_load(feed)
-    # A fest with rows is no longer planned, so its names are stored first: a stopped run can start again.
-    refresh_names(store, load.sightings)
-    store.append_new("splatfest_rankings", load.rows)
+    with loads.fest_load(feed).ranked_once() as load:
+        store_load(store, "splatfest_rankings", load, int(as_of.strftime("%Y%m%d")))
     return store.read("splatfest_rankings").join(planned, ["region", "splatfest_id"], "left_semi")
 
 
@@ -233,10 +246,9 @@ def load_feeds(spark: SparkSession, feeds: str, store: TableStore, as_of: dt.dat
         ("splatfest_rankings", w.fest_load),
         ("missing_league_rankings", w.missing_load),
     ):
-        store.append_new(table, load.rows)
-        store.replace_partitions("rejects", load.rejects.withColumn("epoch", F.lit(0)))
+        with load.ranked_once() as ranked:
+            store_load(store, table, ranked)
     store.replace_partitions("league_group_rankings", usage.group_compositions(store.read("league_rankings"), w.weapons))
-    refresh_names(store, w.x_load.sightings.unionByName(w.fest_load.sightings))
     names_ = ("weapons", "league_schedules", "splatfest_schedules", "league_rankings", "x_rankings",
               "splatfest_rankings", "missing_league_rankings", "league_group_rankings", "player_known_names",
               "latest_player_names")

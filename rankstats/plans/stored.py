@@ -22,8 +22,8 @@ def _store(spark: SparkSession, store: TableStore | None, purpose: str) -> Table
 
 def _append(store: TableStore, name: str, load: loads.Load) -> DataFrame:
     """Append a load's new keys and quarantine what it rejects."""
-    store.append_new(name, load.rows)
-    store.replace_partitions("rejects", load.rejects.withColumn("epoch", F.lit(0)))
+    with load.ranked_once() as ranked:
+        jobs.store_load(store, name, ranked)
     return store.read(name)
 
 
@@ -37,18 +37,12 @@ def league_board_load(spark: SparkSession, root: str, store: TableStore | None =
 
 def x_month_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """X rows of final boards, with the names seen there."""
-    store, w = _store(spark, store, "x"), Warehouse(spark, root)
-    rows = _append(store, "x_rankings", w.x_load)
-    jobs.refresh_names(store, w.x_load.sightings)
-    return rows
+    return _append(_store(spark, store, "x"), "x_rankings", Warehouse(spark, root).x_load)
 
 
 def fest_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Fest rows, with the names seen there."""
-    store, w = _store(spark, store, "fest"), Warehouse(spark, root)
-    rows = _append(store, "splatfest_rankings", w.fest_load)
-    jobs.refresh_names(store, w.fest_load.sightings)
-    return rows
+    return _append(_store(spark, store, "fest"), "splatfest_rankings", Warehouse(spark, root).fest_load)
 
 
 def schedule_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

@@ -207,6 +207,25 @@ TABLES: dict[str, StructType] = {
         ("last_used", TimestampNTZType()),
     ),
     "latest_player_names": _struct(("player_id", StringType()), ("player_name", StringType())),
+    "x_landed_pages": FEEDS["x_pages"],
+    "x_month_bests": _struct(
+        ("start_time", TimestampNTZType()), ("rule_id", ShortType()), ("player_id", StringType()), ("rating", RATING)
+    ),
+    "league_month_bests": _struct(
+        ("start_time", TimestampNTZType()),
+        ("group_type", StringType()),
+        ("rule_id", ShortType()),
+        ("player_id", StringType()),
+        ("rating", RATING),
+    ),
+    "x_month_champions": _struct(
+        ("start_time", TimestampNTZType()),
+        ("rule_id", ShortType()),
+        ("weapon_id", ShortType()),
+        ("player_id", StringType()),
+        ("rating", RATING),
+        ("rank", IntegerType()),
+    ),
     "weapons": _struct(
         ("weapon_id", ShortType()),
         ("weapon_key", StringType()),
@@ -266,6 +285,7 @@ TABLES: dict[str, StructType] = {
 
 # Primary keys of the stored tables; an append adds only rows whose key is new.
 TABLE_KEYS: dict[str, list[str]] = {
+    "x_landed_pages": ["file_name"],
     "league_rankings": ["start_time", "group_id", "player_id"],
     "x_rankings": ["start_time", "rule_id", "player_id"],
     "splatfest_rankings": ["region", "splatfest_id", "team_id", "player_id"],

@@ -34,11 +34,11 @@ def test_names_survive_a_run_that_stops_between_its_writes(spark, sf_small, scra
     whole = TableStore(spark, f"{scratch}/whole")
     out, names = rows_of(job(spark, sf_small, whole, as_of)), rows_of(whole.read("player_known_names"))
     assert out and names
-    for stop in ("append_new", "overwrite"):
+    for stop, at in (("append_new", rows), ("merge", "latest_player_names"), ("overwrite", "player_known_names_copies")):
         store, write = TableStore(spark, f"{scratch}/{stop}"), getattr(TableStore, stop)
 
         def stopping(self, name, *args):
-            if name in (rows, "latest_player_names"):
+            if name == at:
                 raise OSError("stopped for the test")
             return write(self, name, *args)
 
