@@ -207,6 +207,28 @@ TABLES: dict[str, StructType] = {
         ("last_used", TimestampNTZType()),
     ),
     "latest_player_names": _struct(("player_id", StringType()), ("player_name", StringType())),
+    "player_rows": _struct(
+        ("player_id", StringType()),
+        ("section", StringType()),
+        ("start_time", TimestampNTZType()),
+        ("rule_id", ShortType()),
+        ("group_type", StringType()),
+        ("group_id", StringType()),
+        ("region", StringType()),
+        ("splatfest_id", IntegerType()),
+        ("team_id", ShortType()),
+        ("weapon_id", ShortType()),
+        ("rank", IntegerType()),
+        ("rating", RATING),
+        ("members", ArrayType(_struct(("player_id", StringType()), ("weapon_id", ShortType())))),
+        ("landed_at", TimestampNTZType()),
+    ),
+    "name_pieces": _struct(
+        ("piece", StringType()),
+        ("player_id", StringType()),
+        ("player_name", StringType()),
+        ("last_used", TimestampNTZType()),
+    ),
     "x_landed_pages": FEEDS["x_pages"],
     "x_month_bests": _struct(
         ("start_time", TimestampNTZType()), ("rule_id", ShortType()), ("player_id", StringType()), ("rating", RATING)
