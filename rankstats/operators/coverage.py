@@ -349,11 +349,8 @@ FEED_QUALITY_REPORT_SQL = with_ctes(
     FEST_ROWS_SQL,
     """league_fates AS (
   SELECT CASE WHEN flagged THEN 'flagged'
-              WHEN tag_id IS NULL OR principal_id IS NULL OR st IS NULL OR gt IS NULL OR wid IS NULL OR rating IS NULL
-                   THEN 'rejected'
-              WHEN row_number() OVER (PARTITION BY st, tag_id, principal_id,
-                                      (flagged OR tag_id IS NULL OR principal_id IS NULL OR st IS NULL OR gt IS NULL
-                                       OR wid IS NULL OR rating IS NULL)
+              WHEN st IS NULL OR wid IS NULL THEN 'rejected'
+              WHEN row_number() OVER (PARTITION BY st, tag_id, principal_id, (flagged OR st IS NULL OR wid IS NULL)
                                       ORDER BY landed_at, file_name, wid NULLS LAST, page NULLS LAST,
                                                rank NULLS LAST, rating NULLS LAST, gt NULLS LAST) > 1 THEN 'duplicate'
               ELSE 'kept' END AS reason
@@ -435,3 +432,41 @@ WEAPON_CLASSIFICATION_SQL = (
     UNION ALL SELECT unnest(rankings.bravo).info.weapon.id FROM fest_feed))
 WHERE weapon_id IS NOT NULL"""
 )
+
+
+def schedule_corrections(schedule: Load, league: DataFrame) -> DataFrame:
+    """Slots whose latest live announcement differs from the stored schedule, with the league groups that it affects.
+
+    The first announcement of a slot is stored and never changed, so a later correction shows only here.
+    """
+    announced = schedule.tagged.filter((F.col("_priority") == 1) & (F.col("fate") != "rejected")).groupBy("start_time").agg(
+        F.max_by(F.struct("rule_id", "stage_ids"), F.struct("landed_at", "file_name", "_pos")).alias("_latest")
+    )
+    stages = lambda c: F.sort_array(F.transform(c, lambda s: F.coalesce(s, F.lit(-1).cast("smallint"))))
+    same = (F.col("rule_id") == F.col("_latest.rule_id")) & (stages("stage_ids") == stages("_latest.stage_ids"))
+    changed = schedule.rows.join(announced, "start_time").filter(~same)
+    groups = league.select("start_time", "group_id").distinct().groupBy("start_time").agg(F.count("*").alias("groups"))
+    return changed.join(groups, "start_time", "left").select(
+        "start_time",
+        F.col("rule_id").alias("stored_rule_id"),
+        F.col("_latest.rule_id").alias("latest_rule_id"),
+        F.col("stage_ids").alias("stored_stage_ids"),
+        F.col("_latest.stage_ids").alias("latest_stage_ids"),
+        F.coalesce("groups", F.lit(0).cast("bigint")).alias("groups"),
+    )
+
+
+SCHEDULE_CORRECTIONS_SQL = with_ctes(
+    SCHEDULES_SQL,
+    LEAGUE_ROWS_SQL,
+    """latest AS (
+  SELECT start_time, id AS rule_id, stage_ids,
+         row_number() OVER (PARTITION BY start_time ORDER BY landed_at DESC, file_name DESC, pos DESC) AS rn
+  FROM schedule_elements JOIN (SELECT DISTINCT key, id FROM game_keys WHERE kind = 'rule') ON rule_key = key
+  WHERE pri = 1 AND start_time IS NOT NULL)""",
+    """SELECT s.start_time, s.rule_id AS stored_rule_id, l.rule_id AS latest_rule_id, s.stage_ids AS stored_stage_ids,
+       l.stage_ids AS latest_stage_ids,
+       (SELECT count(*) FROM (SELECT DISTINCT start_time, group_id FROM league_rows) g WHERE g.start_time = s.start_time) AS groups
+FROM schedules s JOIN latest l ON s.start_time = l.start_time AND l.rn = 1
+WHERE s.rule_id <> l.rule_id OR list_sort([coalesce(x, -1) for x in s.stage_ids]) <> list_sort([coalesce(x, -1) for x in l.stage_ids])""",
+)

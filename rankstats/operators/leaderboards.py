@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankstats.functions.time import month_start, ntz
+from rankstats.functions.time import add_months, month_start, ntz
 from rankstats.operators.loads import (
     FEST_ROWS_SQL,
     FEST_SCHEDULES_SQL,
@@ -27,25 +27,31 @@ def member_struct() -> Column:
 
 
 def group_fields() -> list[Column]:
-    """Group-level type, rank and rating, taken from the smallest member row that carries each value."""
+    """Group-level type, rank and rating, each from the smallest player id whose row carries it, a null id last."""
     def first(c: str) -> Column:
-        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("player_id"))).alias(c)
+        order = F.struct(F.col("player_id").isNull().alias("nameless"), "player_id")
+        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c)
 
     return [first("group_type"), first("rank"), first("rating")]
 
 
+def with_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with their league groups. Rows of a slot that lack a group id form one group."""
+    groups = groups.withColumnsRenamed({"start_time": "_slot", "group_id": "_group"})
+    same = (F.col("start_time") == F.col("_slot")) & F.col("group_id").eqNullSafe(F.col("_group"))
+    return rows.join(groups, same, how).drop("_slot", "_group")
+
+
 def group_members(league: DataFrame, latest: DataFrame) -> DataFrame:
     """One row per stored group (slot, group id) with its type, rank, rating and named members.
 
-    Members are sorted by player id then weapon; a group that lost members in the feed keeps only the stored ones.
+    Members are sorted by player id, a null one last, then weapon; a group that lost members in the feed keeps only the stored ones.
     Group-level fields are constant in a feed; if two files disagree, the values on the smallest member row win.
     The collected list is bounded by the group size (4), so it never gathers an unbounded group.
     """
     named = attach_latest_name(league, latest)
-    return named.groupBy("start_time", "group_id").agg(
-        *group_fields(),
-        F.array_sort(F.collect_list(member_struct())).alias("group_members"),
-    )
+    ordered = F.array_sort(F.collect_list(F.struct(F.col("player_id").isNull().alias("nameless"), member_struct().alias("member"))))
+    return named.groupBy("start_time", "group_id").agg(*group_fields(), F.transform(ordered, lambda m: m["member"]).alias("group_members"))
 
 
 def x_leaderboard(x: DataFrame, latest: DataFrame) -> DataFrame:
@@ -91,8 +97,8 @@ def player_league_history(league: DataFrame, schedules: DataFrame, latest: DataF
     """
     members = group_members(league, latest).select("start_time", "group_id", "group_members")
     rows = league.join(schedules.select("start_time", "rule_id", "stage_ids"), "start_time", "inner")
-    rows = rows.join(members, ["start_time", "group_id"], "inner")
-    mates = F.filter(F.col("group_members"), lambda m: m["player_id"] != F.col("player_id"))
+    rows = with_group(rows, members)
+    mates = F.filter(F.col("group_members"), lambda m: ~m["player_id"].eqNullSafe(F.col("player_id")))
     return rows.select(
         "start_time",
         "group_type",
@@ -124,6 +130,35 @@ def player_fest_history(fest: DataFrame, fest_schedules: DataFrame) -> DataFrame
     )
 
 
+def x_board_movement(x: DataFrame, latest: DataFrame) -> DataFrame:
+    """Who stayed, came, returned or left on each X board since the same rule's board of the month before.
+
+    One pass over each player's rows in a rule tells where the player stood before and after, so boards aren't joined
+    with each other. A board without one in the month before has no rows.
+    """
+    rows = x.filter(F.col("player_id").isNotNull())
+    boards = rows.select("start_time", "rule_id").distinct()
+    compared = boards.join(boards.select(add_months("start_time", 1).alias("start_time"), "rule_id"), ["start_time", "rule_id"], "left_semi")
+    own = Window.partitionBy("rule_id", "player_id").orderBy("start_time")
+    last = F.lag(F.struct("start_time", "rank", "rating")).over(own)
+    rows = rows.withColumns({"_last": last, "_next": F.lead("start_time").over(own)})
+    stayed = F.col("_last.start_time") == add_months("start_time", -1)
+    before = lambda c: F.when(stayed, F.col(f"_last.{c}")).alias(f"previous_{c}")
+    status = F.when(stayed, "stayed").when(F.col("_last").isNotNull(), "returned").otherwise("new").alias("status")
+    there = rows.select("start_time", "rule_id", "player_id", status, "rank", before("rank"), "rating", before("rating"))
+    following = add_months("start_time", 1)
+    left = rows.filter(F.col("_next").isNull() | (F.col("_next") != following)).select(
+        following.alias("start_time"), "rule_id", "player_id", F.lit("left").alias("status"),
+        F.lit(None).cast("int").alias("rank"), F.col("rank").alias("previous_rank"),
+        F.lit(None).cast("decimal(5,1)").alias("rating"), F.col("rating").alias("previous_rating"),
+    )
+    moved = there.unionByName(left).join(compared, ["start_time", "rule_id"], "left_semi")
+    return attach_latest_name(moved, latest).select(
+        "start_time", "rule_id", "player_id", "player_name", "status", "rank", "previous_rank",
+        (F.col("previous_rank") - F.col("rank")).alias("rank_diff"), "rating", "previous_rating",
+    )
+
+
 def started_fests(fest_schedules: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Fests that started strictly before ``as_of``, running ones included, newest first."""
     return fest_schedules.filter(F.col("start_time") < ntz(as_of)).orderBy(
@@ -178,7 +213,7 @@ def player_ranking_profiles(
     x_part, league_part, fest_part = (df.withColumn("section", F.lit(name)) for name, df in sections.items())
     rows = x_part.unionByName(league_part, allowMissingColumns=True).unionByName(fest_part, allowMissingColumns=True)
     newest = Window.partitionBy("player_id", "section").orderBy(
-        F.col("start_time").desc(), "rule_id", "group_id", "region", "splatfest_id", "team_id"
+        F.col("start_time").desc(), "rule_id", F.col("group_id").asc_nulls_last(), "region", "splatfest_id", "team_id"
     )
     numbered = rows.filter(F.col("player_id").isNotNull()).withColumn("position", F.row_number().over(newest).cast("bigint"))
     return attach_latest_name(numbered, latest).select(
@@ -246,8 +281,9 @@ named_members AS (
   SELECT l.start_time, l.group_id, l.player_id, l.weapon_id, n.player_name
   FROM league_rows l LEFT JOIN latest_names n USING (player_id)),
 board_groups AS (
-  SELECT start_time, group_id, arg_min(group_type, player_id) AS group_type,
-         arg_min(rank, CASE WHEN rank IS NOT NULL THEN player_id END) AS rank, arg_min(rating, player_id) AS rating,
+  SELECT start_time, group_id, first(group_type ORDER BY player_id NULLS LAST) FILTER (WHERE group_type IS NOT NULL) AS group_type,
+         first(rank ORDER BY player_id NULLS LAST) FILTER (WHERE rank IS NOT NULL) AS rank,
+         first(rating ORDER BY player_id NULLS LAST) FILTER (WHERE rating IS NOT NULL) AS rating,
          list({'player_id': player_id, 'weapon_id': weapon_id, 'player_name': player_name}
               ORDER BY player_id, weapon_id, player_name) AS group_members
   FROM (SELECT l.*, n.player_name FROM league_rows l LEFT JOIN latest_names n USING (player_id))
@@ -257,7 +293,8 @@ _MATES_SQL = """mates AS (
          list({'player_id': b.player_id, 'weapon_id': b.weapon_id, 'player_name': b.player_name}
               ORDER BY b.player_id, b.weapon_id) AS teammates
   FROM league_rows a JOIN named_members b
-    ON a.start_time = b.start_time AND a.group_id = b.group_id AND a.player_id <> b.player_id
+    ON a.start_time = b.start_time AND a.group_id IS NOT DISTINCT FROM b.group_id
+    AND a.player_id IS DISTINCT FROM b.player_id
   GROUP BY a.start_time, a.group_id, a.player_id)"""
 
 X_LEADERBOARD_SQL = with_ctes(
@@ -292,7 +329,8 @@ PLAYER_LEAGUE_HISTORY_SQL = with_ctes(
     """SELECT l.start_time, l.group_type, l.group_id, l.player_id, l.weapon_id, l.rank, l.rating, s.rule_id, s.stage_ids,
        m.teammates
 FROM league_rows l JOIN schedules s USING (start_time)
-LEFT JOIN mates m ON m.start_time = l.start_time AND m.group_id = l.group_id AND m.player_id = l.player_id""",
+LEFT JOIN mates m ON m.start_time = l.start_time AND m.group_id IS NOT DISTINCT FROM l.group_id
+  AND m.player_id IS NOT DISTINCT FROM l.player_id""",
 )
 PLAYER_FEST_HISTORY_SQL = with_ctes(
     FEST_ROWS_SQL,
@@ -317,7 +355,8 @@ PLAYER_RANKING_PROFILES_SQL = with_ctes(
   SELECT 'league', l.player_id, l.start_time, s.rule_id, l.weapon_id, l.rank, l.rating, l.group_type, l.group_id,
          s.stage_ids, m.teammates, NULL, NULL, NULL
   FROM league_rows l JOIN schedules s USING (start_time)
-  LEFT JOIN mates m ON m.start_time = l.start_time AND m.group_id = l.group_id AND m.player_id = l.player_id
+  LEFT JOIN mates m ON m.start_time = l.start_time AND m.group_id IS NOT DISTINCT FROM l.group_id
+  AND m.player_id IS NOT DISTINCT FROM l.player_id
   UNION ALL
   SELECT 'fest', f.player_id, s.start_time, NULL, f.weapon_id, f.rank, f.rating, NULL, NULL, NULL, NULL, f.region,
          f.splatfest_id, f.team_id
@@ -367,3 +406,20 @@ PLAYER_CAREER_SUMMARY_SQL = with_ctes(
 FROM facts LEFT JOIN latest_names n USING (player_id)
 GROUP BY player_id""",
 )
+
+X_BOARD_MOVEMENT_SQL = with_ctes(
+    NAMES_SQL,
+    """ranked AS (SELECT * FROM x_rows WHERE player_id IS NOT NULL),
+boards AS (SELECT DISTINCT start_time, rule_id FROM ranked),
+compared AS (
+  SELECT b.start_time, b.rule_id, a.start_time AS earlier
+  FROM boards b JOIN boards a ON a.rule_id = b.rule_id AND a.start_time + INTERVAL 1 MONTH = b.start_time),
+later AS (SELECT c.start_time, r.* EXCLUDE (start_time) FROM compared c JOIN ranked r USING (start_time, rule_id)),
+before AS (SELECT c.start_time, r.* EXCLUDE (start_time) FROM compared c JOIN ranked r ON r.start_time = c.earlier AND r.rule_id = c.rule_id)""",
+    """SELECT start_time, rule_id, player_id, n.player_name,
+       CASE WHEN l.rank IS NULL AND l.weapon_id IS NULL THEN 'left' WHEN b.weapon_id IS NOT NULL THEN 'stayed'
+            WHEN EXISTS (SELECT 1 FROM ranked r WHERE r.rule_id = l.rule_id AND r.player_id = l.player_id AND r.start_time < l.start_time)
+            THEN 'returned' ELSE 'new' END AS status,
+       l.rank, b.rank AS previous_rank, b.rank - l.rank AS rank_diff, l.rating, b.rating AS previous_rating
+FROM later l FULL JOIN before b USING (start_time, rule_id, player_id) LEFT JOIN latest_names n USING (player_id)""",
+)

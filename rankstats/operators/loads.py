@@ -151,8 +151,9 @@ def league_board_load(entries: DataFrame) -> Load:
 
     A group (file, tag) flagged as cheater anywhere is dropped whole; a missing ``cheater`` counts as clean. The slot
     comes from the epoch field or, when it is missing, from the board id; the group type from ``league_type`` or the
-    id's last letter. Rows without an integer weapon, a rating, a time or a key are quarantined; unknown integer
-    weapon ids are kept. Per (slot, group, player) the first landed row wins: by arrival, file, then smallest weapon.
+    id's last letter. Rows without an integer weapon or a time are quarantined; unknown integer weapon ids are kept, and
+    so are rows without a player, group or rating, since the other members of a group may tell what is missing. Per
+    (slot, group, player) the first landed row wins: by arrival, file, then smallest weapon.
     """
     # Flagged groups are found from the flagged rows alone and joined back null-safely on (file, tag): the planner
     # broadcasts the set when it is small and shuffles it otherwise, instead of always shuffling every row by group.
@@ -187,11 +188,8 @@ def league_board_load(entries: DataFrame) -> Load:
     )
     reason = _first_reason(
         [
-            (F.col("group_id").isNull() | F.col("player_id").isNull(), "missing_key"),
             (F.col("start_time").isNull(), "bad_time"),
-            (F.col("group_type").isNull(), "bad_group_type"),
             (F.col("weapon_id").isNull(), "bad_weapon"),
-            (F.col("rating").isNull(), "bad_rating"),
         ]
     )
     eligible = df.filter((~F.col("_flagged")) & reason.isNull()).select(*LEAGUE_COLUMNS)
@@ -604,8 +602,7 @@ league_ranked AS (
                                ORDER BY landed_at, file_name, wid NULLS LAST, page NULLS LAST, rank NULLS LAST,
                                         rating NULLS LAST, gt NULLS LAST) AS rn
   FROM league_valid
-  WHERE NOT flagged AND tag_id IS NOT NULL AND principal_id IS NOT NULL AND st IS NOT NULL AND gt IS NOT NULL
-    AND wid IS NOT NULL AND rating IS NOT NULL),
+  WHERE NOT flagged AND st IS NOT NULL AND wid IS NOT NULL),
 league_rows AS (
   SELECT st AS start_time, gt AS group_type, tag_id AS group_id, principal_id AS player_id, wid AS weapon_id,
          rank, rating

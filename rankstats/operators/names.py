@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.operators.loads import NAMES_SQL, with_ctes
 
+#: Characters of the longest pieces in the search index.
+PIECE = 3
+
 
 def known_name_upsert(existing: DataFrame | None, sightings: DataFrame) -> DataFrame:
     """Merge sightings into the known names: one row per (player, exact name) with its latest use.
@@ -50,16 +53,54 @@ def player_search(known: DataFrame, x_rows: DataFrame, text: str, limit: int = 5
     The first ``limit`` matching names by recency are taken before the X filter, as the service did, so fewer rows
     can come back; a player appears once per matching name, with the best X rating.
     """
+    best = x_rows.groupBy("player_id").agg(F.max("rating").alias("max_x_rating"))
+    hits = first_matches(known, text, limit)
+    return hits.join(best, "player_id", "inner").select("player_id", "player_name", "last_used", "max_x_rating")
+
+
+def first_matches(known: DataFrame, text: str, limit: int = 50) -> DataFrame:
+    """The ``limit`` most recently used names that contain ``text``."""
     if text is None:
         raise ValueError("search text is required")
-    needle = F.lower(F.lit(text))
-    hits = (
-        known.filter(F.instr(F.lower(F.col("player_name")), needle) > 0)
+    return (
+        known.filter(F.instr(F.lower(F.col("player_name")), F.lower(F.lit(text))) > 0)
         .orderBy(F.col("last_used").desc(), F.col("player_id").asc(), F.col("player_name").asc())
         .limit(limit)
     )
-    best = x_rows.groupBy("player_id").agg(F.max("rating").alias("max_x_rating"))
-    return hits.join(best, "player_id", "inner").select("player_id", "player_name", "last_used", "max_x_rating")
+
+
+def parts_of(text: Column, longest: Column) -> Column:
+    """All distinct parts of a text with 1 to ``longest`` characters."""
+    starts = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+    sizes = lambda start: F.sequence(F.lit(1), F.least(longest, F.length(text) - start + 1))
+    return F.array_distinct(F.flatten(F.transform(starts, lambda i: F.transform(sizes(i), lambda n: F.substring(text, i, n)))))
+
+
+def name_pieces(known: DataFrame) -> DataFrame:
+    """The search index: one row per name and piece of one to three characters of its lower-case form."""
+    pieces = parts_of(F.lower("player_name"), F.lit(PIECE))
+    return known.select(F.explode(pieces).alias("piece"), *known.columns)
+
+
+def player_search_reach(known: DataFrame, x_rows: DataFrame, latest: DataFrame, limit: int = 50) -> DataFrame:
+    """Whether a search for a ranked player's own current name finds the player, and how many names it matches.
+
+    A name contains a text if the text is one of its parts, so names and searched texts meet in an equi-join and no name
+    is compared with every text. Names are short; the parts of one grow with the square of its length. Matches are
+    counted before the shuffle, and only each text's first ``limit`` names are kept.
+    """
+    searched = latest.join(x_rows.select("player_id").distinct(), "player_id", "left_semi").withColumn("_text", F.lower("player_name"))
+    parts = F.concat(parts_of(F.lower("player_name"), F.length("player_name")), F.array(F.lit("")))
+    matched = known.select("player_id", "player_name", "last_used", F.explode(parts).alias("_text")).join(
+        searched.select("_text").distinct(), "_text", "left_semi"
+    )
+    counts = matched.groupBy("_text").agg(F.count("*").alias("matches"))
+    first = Window.partitionBy("_text").orderBy(F.col("last_used").desc_nulls_last(), "player_id", "player_name")
+    found = matched.withColumn("_at", F.row_number().over(first)).filter(F.col("_at") <= limit)
+    found = found.select("_text", "player_id", F.lit(True).alias("_found")).distinct()
+    return searched.join(counts, "_text").join(found, ["_text", "player_id"], "left").select(
+        "player_id", "player_name", "matches", F.coalesce("_found", F.lit(False)).alias("found")
+    )
 
 
 # Reference SQL (DuckDB) for the name queries, built on the load CTEs.
@@ -74,6 +115,17 @@ PLAYER_KNOWN_NAMES_LIST_SQL = with_ctes(
        player_name, last_used
 FROM known_names""",
 )
+PLAYER_SEARCH_REACH_SQL = with_ctes(
+    NAMES_SQL,
+    """searched AS (
+  SELECT * FROM latest_names WHERE player_id IN (SELECT player_id FROM x_rows)),
+matched AS (
+  SELECT s.player_id AS searcher, s.player_name, k.player_id,
+         row_number() OVER (PARTITION BY s.player_id ORDER BY k.last_used DESC NULLS LAST, k.player_id, k.player_name) AS place
+  FROM searched s JOIN known_names k ON contains(lower(k.player_name), lower(s.player_name)))""",
+    """SELECT searcher AS player_id, player_name, count(*) AS matches, bool_or(place <= 50 AND player_id = searcher) AS found
+FROM matched GROUP BY searcher, player_name""",
+)
 PLAYER_SEARCH_SQL = with_ctes(
     NAMES_SQL,
     f"""hits AS (

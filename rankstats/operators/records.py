@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rankstats.functions.weapons import classify_weapon
 from rankstats.operators.distributions import SCHEDULED_GROUPS_SQL, league_groups
-from rankstats.operators.leaderboards import group_members
+from rankstats.operators.leaderboards import group_members, with_group
 from rankstats.operators.loads import (
     LEAGUE_ROWS_SQL,
     NAMES_SQL,
@@ -83,14 +83,13 @@ def x_rating_records(x: DataFrame, latest: DataFrame, k: int = 30) -> DataFrame:
 
 
 def _group_order() -> list[Column]:
-    return [F.col("rating").desc(), F.col("start_time").asc(), F.col("group_id").asc()]
+    return [F.col("rating").desc(), F.col("start_time").asc(), F.col("group_id").asc_nulls_last()]
 
 
 def _with_members(top: DataFrame, league: DataFrame, latest: DataFrame) -> DataFrame:
     """Attach all stored members of the selected groups; members are built only for those groups."""
-    sel = top.select("start_time", "group_id").distinct()
-    members = group_members(league.join(sel, ["start_time", "group_id"], "left_semi"), latest)
-    return top.join(members.select("start_time", "group_id", F.col("group_members").alias("members")), ["start_time", "group_id"], "left")
+    members = group_members(with_group(league, top.select("start_time", "group_id").distinct(), "left_semi"), latest)
+    return with_group(top, members.select("start_time", "group_id", F.col("group_members").alias("members")), "left")
 
 
 def league_rating_records(league: DataFrame, schedules: DataFrame, latest: DataFrame, k: int = 30) -> DataFrame:
@@ -142,7 +141,7 @@ def league_weapon_records(league: DataFrame, schedules: DataFrame, weapons: Data
         .select(fam["weapon_id"].alias("family_id"), "start_time", "group_id")
         .distinct()
     )
-    groups = used.join(league_groups(league, schedules), ["start_time", "group_id"], "inner")
+    groups = with_group(used, league_groups(league, schedules))
     top = top_k(groups, ["family_id", "group_type", "rule_id"], _group_order(), k)
     return _with_members(top, league, latest).select(
         F.col("family_id").alias("weapon_id"),
@@ -268,7 +267,7 @@ LEAGUE_RATING_RECORDS_SQL = with_ctes(
        g.stage_ids, m.members
 FROM (SELECT *, row_number() OVER (PARTITION BY group_type, rule_id ORDER BY rating DESC, start_time, group_id) AS position
       FROM scheduled_groups) g
-LEFT JOIN member_lists m USING (start_time, group_id)
+LEFT JOIN member_lists m ON m.start_time = g.start_time AND m.group_id IS NOT DISTINCT FROM g.group_id
 WHERE position <= 30""",
 )
 X_WEAPON_RECORDS_SQL = with_ctes(
@@ -305,10 +304,10 @@ LEAGUE_WEAPON_RECORDS_SQL = with_ctes(
 fam_ranked AS (
   SELECT f.fid, g.*, row_number() OVER (PARTITION BY f.fid, g.group_type, g.rule_id
                                         ORDER BY g.rating DESC, g.start_time, g.group_id) AS position
-  FROM fam_groups f JOIN scheduled_groups g USING (start_time, group_id))""",
+  FROM fam_groups f JOIN scheduled_groups g ON f.start_time = g.start_time AND f.group_id IS NOT DISTINCT FROM g.group_id)""",
     """SELECT CAST(r.fid AS SMALLINT) AS weapon_id, r.group_type, r.rule_id, CAST(r.position AS INTEGER) AS position,
        r.start_time, r.group_id, r.rating, r.stage_ids, m.members
-FROM fam_ranked r LEFT JOIN member_lists m USING (start_time, group_id)
+FROM fam_ranked r LEFT JOIN member_lists m ON m.start_time = r.start_time AND m.group_id IS NOT DISTINCT FROM r.group_id
 WHERE r.position <= 10""",
 )
 COMPOSITION_PROBE = (40, 40, 200, 1050)
@@ -325,8 +324,8 @@ LEAGUE_COMPOSITION_RECORDS_SQL = with_ctes(
   FROM compositions c JOIN schedules s USING (start_time)
   WHERE c.group_type = 'T' AND (c.weapon_ids = {list(sorted(COMPOSITION_PROBE))}::SMALLINT[]
                                 OR c.normalized_weapon_ids = {list(sorted(COMPOSITION_PROBE))}::SMALLINT[]))""",
-    """SELECT rule_id, CAST(position AS INTEGER) AS position, start_time, group_id, rating, stage_ids, m.members
-FROM matching LEFT JOIN member_lists m USING (start_time, group_id)
+    """SELECT rule_id, CAST(position AS INTEGER) AS position, matching.start_time, matching.group_id, rating, stage_ids, m.members
+FROM matching LEFT JOIN member_lists m ON m.start_time = matching.start_time AND m.group_id IS NOT DISTINCT FROM matching.group_id
 WHERE position <= 10""",
 )
 WEAPON_GROUPINGS_SQL = with_ctes(

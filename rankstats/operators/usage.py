@@ -510,9 +510,10 @@ LEFT JOIN fam_all a ON a.fid = w.weapon_id AND a.rule_id = r.rule_id""",
 
 COMPOSITIONS_SQL = """
 compositions AS (
-  SELECT l.start_time, l.group_id, arg_min(l.group_type, l.player_id) AS group_type,
-         arg_min(l.rank, CASE WHEN l.rank IS NOT NULL THEN l.player_id END) AS rank,
-         arg_min(l.rating, l.player_id) AS rating, list_sort(list(l.weapon_id)) AS weapon_ids,
+  SELECT l.start_time, l.group_id, first(l.group_type ORDER BY l.player_id NULLS LAST) FILTER (WHERE l.group_type IS NOT NULL) AS group_type,
+         first(l.rank ORDER BY l.player_id NULLS LAST) FILTER (WHERE l.rank IS NOT NULL) AS rank,
+         first(l.rating ORDER BY l.player_id NULLS LAST) FILTER (WHERE l.rating IS NOT NULL) AS rating,
+         list_sort(list(l.weapon_id)) AS weapon_ids,
          CASE WHEN list_sort(list(coalesce(w.reskin_of, l.weapon_id))) <> list_sort(list(l.weapon_id))
               THEN list_sort(list(coalesce(w.reskin_of, l.weapon_id))) END AS normalized_weapon_ids
   FROM league_rows l LEFT JOIN weapons w ON l.weapon_id = w.weapon_id
@@ -548,7 +549,7 @@ pair_groups AS (
   SELECT a.group_type, a.weapon_id AS weapon_a, b.weapon_id AS weapon_b, count(*) AS groups,
          CAST(sum(a.rating) AS DOUBLE) / count(a.rating) AS mean_rating
   FROM group_weapons a JOIN group_weapons b
-    ON a.start_time = b.start_time AND a.group_id = b.group_id AND a.weapon_id < b.weapon_id
+    ON a.start_time = b.start_time AND a.group_id IS NOT DISTINCT FROM b.group_id AND a.weapon_id < b.weapon_id
   GROUP BY ALL)""",
     """SELECT p.group_type, p.weapon_a, p.weapon_b, p.groups, a.n * b.n / t.n AS expected, p.groups / (a.n * b.n / t.n) AS lift,
        p.mean_rating

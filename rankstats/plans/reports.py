@@ -95,12 +95,27 @@ def player_search(spark: SparkSession, root: str, text: str = names.DEFAULT_SEAR
     return names.player_search(w.known_names, w.x, text)
 
 
+def player_search_reach(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return names.player_search_reach(w.known_names, w.x, w.latest_names)
+
+
+def schedule_corrections(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return coverage.schedule_corrections(w.schedule_load, w.league_load.loaded_keys)
+
+
 # -- boards and histories -------------------------------------------------------------------------------------------
 def x_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return leaderboards.x_leaderboard(w.x, w.latest_names)
 
 
+def x_board_movement(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return leaderboards.x_board_movement(w.x, w.latest_names)
+
+
 def league_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return leaderboards.league_leaderboard(w.league, w.latest_names)

@@ -183,6 +183,8 @@ class TableStore:
         # A bucket without rows gets one without a key, so that its older copy is replaced too.
         own = self.spark.createDataFrame(list(spare.items()), "bucket int, copy string")
         out = own.join(merged.withColumn("bucket", self._bucket(BUCKETED[name])), "bucket", "left")
+        # In order of the key, so that a lookup skips most of a bucket's file too.
+        out = out.sortWithinPartitions("bucket", "copy", BUCKETED[name])
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "copy").parquet(self.path(name))
         self.overwrite(f"{name}_copies", self.spark.createDataFrame(list((copies | spare).items()), "bucket int, copy string").coalesce(1))
         return touched
