@@ -115,8 +115,8 @@ class TableStore:
             return df, []
         column, value = PARTITIONING[name]
         out = df.withColumn(column, F.expr(value))
-        # One writer task per day keeps a rewritten day to a single file; a day is bounded by its 12 slots.
-        return (out.repartition(column) if column == "day" else out), [column]
+        # Rows of a partition go to as few files as their size asks for; large partitions are split over several tasks.
+        return out.hint("rebalance", column), [column]
 
     def append_new(self, name: str, batch: DataFrame, key: list[str] | None = None) -> DataFrame:
         """Append the batch rows whose key is new; the batch must already hold one row per key."""
