@@ -7,8 +7,8 @@ next to them, are encoded again, and the sums on the way to the root are updated
 Leaves are cut before a single space between two other characters, where a token always ends. Such a cut stays right
 as long as these three characters do, so an edit also touches a leaf that begins or ends within two characters of it.
 
-Null and empty texts have no tokens. Edits must not overlap; null edits count as none. Repeated ids with one text are
-counted alike; documents without an id can't be matched with edits and keep their count.
+Null and empty texts have no tokens. Edits must not overlap; null edits count as none. Every row is a document of its
+own, also if its id is null or repeated.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from rankstats.llm.tokens import encode_texts, encoder, read_vocabulary
 from rankstats.llm.words import saved, small_batches
 
 LEAF_CHARS = 512
+EDITS = "array<struct<start: int, end: int, text: string>>"
 
 
 def cut_leaves(text: str, size: int = LEAF_CHARS) -> list[str]:
@@ -97,49 +99,45 @@ def _before(chars: np.ndarray, node: int) -> int:
     return total
 
 
-def token_trees(documents: DataFrame, vocabulary: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document's id and trees of characters and tokens."""
+def token_trees(documents: DataFrame, vocabulary: bytes, doc_id: str = "doc_id", text: str = "text", edits: str = "edits") -> DataFrame:
+    """Every document's id and trees of characters and tokens, with text and edits where there are edits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text):
-            leaves = [cut_leaves(t or "") for t in batch.column(text).to_pylist()]
+        for batch in small_batches(batches, "text"):
+            leaves = [cut_leaves(t or "") for t in batch.column("text").to_pylist()]
             offsets, _ = encode_texts(pa.array([leaf for own in leaves for leaf in own], pa.string()), vocabulary)
             ends = np.cumsum([len(own) for own in leaves])[:-1]
             tokens = [build_tree(own) for own in np.split(np.diff(offsets), ends)]
             chars = [build_tree(np.array([len(leaf) for leaf in own])) for own in leaves]
-            yield pa.record_batch([batch.column(doc_id), pa.array(chars, pa.list_(pa.int64())), pa.array(tokens, pa.list_(pa.int64()))], [doc_id, "chars", "tokens"])
+            edited = pc.fill_null(pc.greater(pc.list_value_length(batch.column("edits")), 0), False)
+            kept = [pc.if_else(edited, batch.column(c), None) for c in ("text", "edits")]
+            yield pa.record_batch([batch.column("id"), pa.array(chars, pa.list_(pa.int64())), pa.array(tokens, pa.list_(pa.int64())), *kept], ["id", "chars", "tokens", "text", "edits"])
 
-    kept = documents.select(doc_id, text)
-    return kept.mapInArrow(run, f"`{doc_id}` {kept.schema[0].dataType.simpleString()}, chars array<long>, tokens array<long>")
+    own = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(edits).cast(EDITS).alias("edits"))
+    return own.mapInArrow(run, f"id {own.schema[0].dataType.simpleString()}, chars array<long>, tokens array<long>, text string, edits {EDITS}")
 
 
-def edited_counts(edited: DataFrame, trees: DataFrame, vocabulary: bytes, doc_id: str = "doc_id", text: str = "text", edits: str = "edits") -> DataFrame:
-    """(id, n_tokens_after, n_chars_again) of documents with edits: an array of structs start, end and text."""
+def counts_after_edits(documents: DataFrame, tokenizer_dir: str | None = None, doc_id: str = "doc_id", text: str = "text", edits: str = "edits") -> DataFrame:
+    """Every document's number of tokens before and after its edits, and how many characters were encoded again.
+
+    The column ``edits`` holds an array of structs start, end and text for each document.
+    """
+    vocabulary = read_vocabulary(tokenizer_dir)
+    trees = saved(token_trees(documents, vocabulary, doc_id, text, edits), "token-trees")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary)
         for batch in batches:
-            own = (batch.column(c).to_pylist() for c in ("_text", "chars", "tokens", "_edits"))
-            found = [recount(t or "", np.array(c), np.array(k), [(e["start"], e["end"], e["text"]) for e in es or ()], lambda s: len(encode(s))) for t, c, k, es in zip(*own)]
-            yield pa.record_batch([batch.column("_id"), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], ["_id", "n_tokens_after", "n_chars_again"])
-
-    own = edited.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"), F.col(edits).alias("_edits")).dropDuplicates(["_id"])
-    joined = own.join(trees.select(F.col(doc_id).alias("_id"), "chars", "tokens").dropDuplicates(["_id"]), "_id")
+            before = batch.column("n_tokens").to_pylist()
+            found = [(n, 0) for n in before]
+            edited = batch.filter(pc.is_valid(batch.column("edits")))
+            at = np.flatnonzero(pc.is_valid(batch.column("edits")).to_numpy(zero_copy_only=False))
+            for i, t, c, k, own in zip(at, *(edited.column(n).to_pylist() for n in ("text", "chars", "tokens", "edits"))):
+                found[i] = recount(t or "", np.array(c), np.array(k), [(e["start"], e["end"], e["text"]) for e in own], lambda s: len(encode(s)))
+            after, again = (pa.array([f[j] for f in found], pa.int64()) for j in (0, 1))
+            yield pa.record_batch([batch.column("id"), batch.column("n_tokens"), after, again], ["id", "n_tokens", "n_tokens_after", "n_chars_again"])
+
+    needed = [F.when(F.col("edits").isNotNull(), F.col(c)).alias(c) for c in ("chars", "tokens")]
+    own = trees.select("id", F.get("tokens", F.lit(1)).alias("n_tokens"), *needed, "text", "edits")
     kind = own.schema[0].dataType.simpleString()
-    return joined.mapInArrow(run, f"_id {kind}, n_tokens_after long, n_chars_again long").withColumnRenamed("_id", doc_id)
-
-
-def counts_after_edits(documents: DataFrame, edits: DataFrame, tokenizer_dir: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document's number of tokens before and after its edits, and how many characters were encoded again.
-
-    ``edits`` has one row per edited document: the id and an array ``edits`` of structs start, end and text.
-    """
-    vocabulary = read_vocabulary(tokenizer_dir)
-    trees = saved(token_trees(documents, vocabulary, doc_id, text), "token-trees")
-    named = edits.select(F.col(doc_id).alias("_edited"), F.col("edits").alias("_own_edits"))
-    edited = documents.select(doc_id, text).join(named, F.col(doc_id) == F.col("_edited")).select(doc_id, text, F.col("_own_edits").alias("edits"))
-    after = saved(edited_counts(edited, trees, vocabulary, doc_id, text).withColumnRenamed(doc_id, "_edited"), "edited-counts")
-    before = trees.select(doc_id, F.get("tokens", F.lit(1)).alias("n_tokens"))
-    return before.join(after, F.col(doc_id) == F.col("_edited"), "left").select(
-        doc_id, "n_tokens", F.coalesce("n_tokens_after", "n_tokens").alias("n_tokens_after"), F.coalesce("n_chars_again", F.lit(0).cast("long")).alias("n_chars_again")
-    )
+    return own.mapInArrow(run, f"id {kind}, n_tokens long, n_tokens_after long, n_chars_again long").withColumnRenamed("id", doc_id)

@@ -75,11 +75,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, before and after its personal data is masked."""
     documents = table(spark, folder, "documents")
-    spans = personal.pattern_spans(F.coalesce("text", F.lit("")))
     # Where matches of two kinds overlap, the first one is masked.
-    apart = F.filter(spans, lambda s: ~F.exists(spans, lambda o: (o["end"] > s["start"]) & ((o["start"] < s["start"]) | ((o["start"] == s["start"]) & (o["rank"] < s["rank"])))))
-    edits = F.transform(apart, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("["), s["kind"], F.lit("]")).alias("text")))
-    return counts.counts_after_edits(documents, documents.select("doc_id", edits.alias("edits")).filter(F.size("edits") > 0))
+    spans = personal.apart(personal.pattern_spans(F.coalesce("text", F.lit(""))))
+    edits = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("["), s["kind"], F.lit("]")).alias("text")))
+    return counts.counts_after_edits(documents.select("doc_id", "text", edits.alias("edits")))
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
