@@ -109,8 +109,8 @@ def token_trees(documents: DataFrame, vocabulary: bytes, doc_id: str = "doc_id",
             ends = np.cumsum([len(own) for own in leaves])[:-1]
             tokens = [build_tree(own) for own in np.split(np.diff(offsets), ends)]
             chars = [build_tree(np.array([len(leaf) for leaf in own])) for own in leaves]
-            edited = pc.fill_null(pc.greater(pc.list_value_length(batch.column("edits")), 0), False)
-            kept = [pc.if_else(edited, batch.column(c), None) for c in ("text", "edits")]
+            edited = pc.fill_null(pc.greater(pc.list_value_length(batch.column("edits")), 0), False).to_numpy(zero_copy_only=False)
+            kept = [batch.column(c).take(pa.array(np.arange(len(batch)), mask=~edited)) for c in ("text", "edits")]
             yield pa.record_batch([batch.column("id"), pa.array(chars, pa.list_(pa.int64())), pa.array(tokens, pa.list_(pa.int64())), *kept], ["id", "chars", "tokens", "text", "edits"])
 
     own = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(edits).cast(EDITS).alias("edits"))
