@@ -1,9 +1,10 @@
 """Licence scans by sentence rules.
 
-A text is reduced to its words, so that wrapped lines, comment marks and punctuation make no difference, and searched
-for the wordings of known licence sentences. The identifiers found, in the order of the text, are then matched against
-rules: a licence is a sequence of identifiers without others in between. Longer rules go first, and what a rule has
-matched is used up.
+A text is cut into sentences, without the comment marks and line breaks in them, and each sentence is reduced to its
+words. A sentence is known by how it opens, if it belongs to a standard licence text, or by the licence that it names,
+if it is a title line, a tag or a grant such as "released under ...". The identifiers of the known sentences, in the
+order of the text, are then matched against rules: a licence is a sequence of identifiers without others in between.
+Longer rules go first, and what a rule has matched is used up.
 
 Everything runs as Spark SQL functions. Null and empty texts have no licences. Repeated rows are scanned alike.
 """
@@ -13,86 +14,114 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_UNDER = r"\b(?:licensed|released|distributed|available|redistribute it and or modify it) under (?:the |an? )?(?:terms of (?:the )?)?"
-_PUBLISHED = r"(?: a?gpl)?(?: as published by the free software foundation)?(?: either)?(?: version| ?v)? ?"
-#: Known sentences: identifier and pattern over the words of a text (lower case, one space between words). Where two
-#: start at one place the earlier one counts.
-SENTENCES = {
-    "apache-2.0": r"\bunder (?:the )?(?:terms of the )?apache (?:licen[sc]e(?: version| v)? ?2(?:\.0)?\b|2(?:\.0)? licen[sc]e)",
-    "apache-limits": r"\byou may not use this file except in compliance with the licen[sc]e",
-    "apache-copy": r"\byou may obtain a copy of the licen[sc]e at\b",
-    "apache-as-is": r"\bunless required by applicable law or agreed to in writing software distributed under the licen[sc]e",
-    "mit-name": _UNDER + r"mit licen[sc]e\b",
-    "mit-grant": r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software",
-    "mit-notice": r"\bthe above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies",
-    "mit-as-is": r"\bthe software is provided as is without warranty of any kind",
-    "isc-grant": r"\bpermission to use copy modify (?:and or|and|or) distribute this software for any purpose with or without fee is hereby granted",
-    "bsd-name": _UNDER + r"(?:(?:[23] clause|new|simplified|modified|revised) )?bsd\b",
-    "bsd-grant": r"\bredistribution and use in source and binary forms with or without modification are permitted",
-    "bsd-source": r"\bredistributions of source code must retain the above copyright notice",
-    "bsd-binary": r"\bredistributions in binary form must reproduce the above copyright notice",
-    "bsd-names": r"\bmay (?:not )?be used to endorse or promote products",
-    "bsd-as-is": r"\bas is and any express or implied warranties",
-    "agpl-3": _UNDER + r"(?:gnu )?(?:affero general public licen[sc]e|agpl)" + _PUBLISHED + "3",
-    "lgpl": _UNDER + r"(?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)",
-    "gpl-modify": r"\bredistribute it and or modify it under the terms of (?:version 3 of the gnu general public licen[sc]e|the gnu general public licen[sc]e" + _PUBLISHED + "3)",
-    "gpl-modify-2": r"\bredistribute it and or modify it under the terms of (?:version 2 of the gnu general public licen[sc]e|the gnu general public licen[sc]e" + _PUBLISHED + "2)",
-    "gpl-3": _UNDER + r"(?:gnu )?(?:general public licen[sc]e|gpl)" + _PUBLISHED + "3",
-    "gpl-2": _UNDER + r"(?:gnu )?(?:general public licen[sc]e|gpl)" + _PUBLISHED + "2",
-    "mpl-2.0": r"\b(?:subject to|licensed under) the (?:terms of the )?mozilla public licen[sc]e(?: version| v)? ?2",
-    "cc0": r"\b(?:cc0|creative commons zero)\b",
-    "cc-by-nc-nd": r"\bcc by nc nd\b|\b(?:creative commons )?attribution non ?commercial no ?deriv(?:ative)?s\b",
-    "cc-by-nc-sa": r"\bcc by nc sa\b|\b(?:creative commons )?attribution non ?commercial share ?alike\b",
-    "cc-by-nc": r"\bcc by nc\b|\b(?:creative commons )?attribution non ?commercial\b",
-    "cc-by-sa": r"\bcc by sa\b|\b(?:creative commons )?attribution share ?alike\b",
-    "cc-by-nd": r"\bcc by nd\b|\b(?:creative commons )?attribution no ?deriv(?:ative)?s\b",
-    "cc-by": r"\bcc by\b|\bcreative commons attribution\b",
-    "reserved": r"\ball rights reserved\b",
+#: Openings of the sentences of standard licence texts, as words, and the sentences' identifiers.
+OPENINGS = {
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit-grant",
+    "permission is hereby granted free of charge to any person or organization": "boost-grant",
+    "the above copyright notice and this permission notice": "mit-notice",
+    "the software is provided as is": "mit-as-is",
+    "permission to use copy modify and distribute this software": "isc-grant",
+    "permission to use copy modify and or distribute this software": "isc-grant",
+    "permission to use copy modify or distribute this software": "isc-grant",
+    "redistribution and use in source and binary forms": "bsd-grant",
+    "redistributions of source code must retain": "bsd-source",
+    "redistributions in binary form must reproduce": "bsd-binary",
+    "neither the name of": "bsd-names",
+    "the name of the author may not be used to endorse": "bsd-names",
+    "this software is provided by the": "bsd-as-is",
+    "you may obtain a copy of the license at": "apache-copy",
+    "unless required by applicable law or agreed to in writing": "apache-as-is",
+    "this is free and unencumbered software released into the public domain": "unlicense-grant",
+    "notwithstanding any other provision of this license you have permission to link or combine": "gpl-combine",
+    "all rights reserved": "reserved",
+}
+_VERSION = r"(?: version| ?v)? ?"
+_PUBLISHED = r"(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)?" + _VERSION
+_LAST = r"(?= licen| style| or | and |$)"
+#: Licences and the patterns of their names, as words. Where two start at one place the earlier one counts.
+NAMES = {
+    "AGPL-3.0": r"(?:version 3 of the )?(?:gnu )?(?:affero general public license|agpl)(?:" + _PUBLISHED + "3)?",
+    "LGPL": r"(?:version [23](?:\.1)? of the )?(?:gnu )?(?:(?:lesser|library) general public license|lgpl)",
+    "GPL-3.0": r"version 3 of the gnu general public license|(?:gnu )?(?:general public license|gpl)" + _PUBLISHED + "3",
+    "GPL-2.0": r"version 2 of the gnu general public license|(?:gnu )?(?:general public license|gpl)" + _PUBLISHED + "2",
+    "GPL": r"gnu general public license|gnu gpl|gpl",
+    "Apache-2.0": r"apache(?: software)?(?: license)?" + _VERSION + r"2(?:\.0)?",
+    "MPL-2.0": r"(?:mozilla public license|mpl)" + _VERSION + "2",
+    "MPL-1.1": r"(?:mozilla public license|mpl)" + _VERSION + r"1\.1",
+    "EPL-2.0": r"(?:eclipse public license|epl)" + _VERSION + "2",
+    "EPL-1.0": r"(?:eclipse public license|epl)" + _VERSION + "1",
+    "BSL-1.0": r"boost software license|bsl 1\.0",
+    "Unlicense": r"unlicense",
+    "BSD-3-Clause": r"bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd",
+    "BSD-2-Clause": r"bsd 2 clause|2 clause bsd|simplified bsd",
+    "BSD": r"bsd",
+    "ISC": r"isc" + _LAST,
+    "MIT": r"(?:mit|expat)" + _LAST,
+    "CC0-1.0": r"cc0|creative commons zero",
+    "CC-BY-NC-ND": r"cc by nc nd|(?:creative commons )?attribution non ?commercial no ?deriv(?:ative)?s",
+    "CC-BY-NC-SA": r"cc by nc sa|(?:creative commons )?attribution non ?commercial share ?alike",
+    "CC-BY-NC": r"cc by nc|(?:creative commons )?attribution non ?commercial",
+    "CC-BY-SA": r"cc by sa|(?:creative commons )?attribution share ?alike",
+    "CC-BY-ND": r"cc by nd|(?:creative commons )?attribution no ?deriv(?:ative)?s",
+    "CC-BY": r"cc by|creative commons attribution",
 }
 #: Rules: a licence's name for each ordered sequence of sentence identifiers.
 RULES = {
-    ("apache-2.0", "apache-limits", "apache-copy", "apache-as-is"): "Apache-2.0",
     ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is"): "BSD-3-Clause",
     ("bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is"): "BSD-2-Clause",
     ("mit-grant", "mit-notice", "mit-as-is"): "MIT",
     ("isc-grant", "mit-as-is"): "ISC",
+    ("apache-copy", "apache-as-is"): "Apache-2.0",
+    ("boost-grant",): "BSL-1.0",
+    ("unlicense-grant",): "Unlicense",
     ("mit-grant",): "MIT",
     ("isc-grant",): "ISC",
     ("bsd-grant",): "BSD",
-    ("bsd-name",): "BSD",
-    ("mit-name",): "MIT",
-    ("apache-2.0",): "Apache-2.0",
-    ("agpl-3",): "AGPL-3.0",
-    ("lgpl",): "LGPL",
-    ("gpl-3",): "GPL-3.0",
-    ("gpl-2",): "GPL-2.0",
-    ("gpl-modify",): "GPL-3.0",
-    ("gpl-modify-2",): "GPL-2.0",
-    ("mpl-2.0",): "MPL-2.0",
-    ("cc0",): "CC0-1.0",
-    ("cc-by-nc-nd",): "CC-BY-NC-ND",
-    ("cc-by-nc-sa",): "CC-BY-NC-SA",
-    ("cc-by-nc",): "CC-BY-NC",
-    ("cc-by-sa",): "CC-BY-SA",
-    ("cc-by-nd",): "CC-BY-ND",
-    ("cc-by",): "CC-BY",
     ("reserved",): "All rights reserved",
-}
-#: Every known sentence holds one of these, each of which stands on one line.
-HINT = r"(?i)licen[sc]e|reserved|redistribut|permission|warrant|endorse|commons|attribution|gpl|\bbsd|\bcc(?:0|[^\p{L}\p{N}]+by)"
+} | {(name,): name for name in NAMES}
+#: Every text with a known sentence holds one of these.
+HINT = r"(?i)licen[sc]e|reserved|redistribut|permission|unencumbered|gpl|commons|attribution|\b(?:mit|bsd|apache|mpl|epl|cc0|cc[^\p{L}\p{N}]+by)\b"
+
+_NAME = "(?:" + "|".join(NAMES.values()) + ")"
+#: What stands before the names of licences that a sentence grants.
+_GRANT = (
+    r"\b(?:(?:licens\w*|relicensed|released|distributed|available|provided|published|offered|covered|modify it|(?:work|software|code|file|project|program) is)(?: \w+){0,6}? under"
+    r"|subject to|spdx license identifier|(?=cc by(?: n[cd]| sa)* [1-4]\.[0-9]|cc0 1\.0|creative commons (?:attribution|zero)))\b"
+)
+#: A sentence that is nothing but a licence's name, with a version or date.
+_TITLE = r"^(?:the |license )?" + _NAME + r"(?:\.[0-9])?(?: license)?(?: (?:mit|isc))?(?: version [0-9.]+)?(?: [1-4]\.[0-9])?(?: international)?(?: (?:[0-9]{1,2} )?[a-z]+ [0-9]{4})?$"
+#: Comment marks at the start of lines, and blanks at their end.
+_MARKS = r"(?m)^[ \t]*+(?:(?:dnl|@?rem|REM)\b|[#*/;%!>|-]++)?[ \t]*+|(?<![ \t\r])[ \t\r]++$"
+#: Ends of sentences: full stops, empty lines, and line breaks before a capital, a digit or a bracket unless the line ends
+#: within a name. Some sentences also begin after none of these, in texts that have lost their line breaks.
+_ENDS = (
+    r"(?<=[^vV\s][.!?])[\"')\]]*\s+|\n\s*\n"
+    r"|(?<!\b(?i:the|a|an|of|by|or|and|under|gnu|general|public|affero|lesser|free|software|mozilla|eclipse|boost|apache|creative|commons|version))\n(?!Version|VERSION)(?=[\p{Lu}0-9(\[\"])"
+    r"|\s(?=Copyright\b|Permission (?:is|to)\b|Redistributions?\b|SPDX-)"
+)
+
+
+def _sentences(text: Column) -> Column:
+    """The sentences of a text as words: letters, digits and inner dots in lower case, with single spaces."""
+    words = lambda s: F.regexp_replace(F.regexp_replace(F.lower(s), r"\.(?![0-9])", " "), r"[^\p{L}\p{N}.]+", " ")
+    plain = lambda s: F.regexp_replace(F.regexp_replace(F.trim(words(s)), "licence", "license"), r"^[0-9]+ (?=[a-z])(?!clause)", "")
+    return F.transform(F.split(F.regexp_replace(text, _MARKS, ""), _ENDS), plain)
 
 
-def _words(text: Column) -> Column:
-    """The text's letters, digits and inner dots in lower case, with single spaces for all else and for comment words."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:dnl|@?rem)\b|\.(?![0-9])", " ")
-    return F.regexp_replace(plain, r"[^\p{L}\p{N}.]+", " ")
+def _named(words: Column) -> Column:
+    """Identifiers of the licences named in some words, in order."""
+    known = F.array(*(F.struct(F.lit(i).alias("id"), F.lit(f"^(?:{p})").alias("pattern")) for i, p in NAMES.items()))
+    first = lambda name: F.get(F.filter(known, lambda k: F.regexp_like(name, k["pattern"])), F.lit(0))["id"]
+    return F.transform(F.regexp_extract_all(words, F.lit(rf"\b{_NAME}(?![\p{{L}}])"), F.lit(0)), first)
 
 
-def _identifiers(words: Column) -> Column:
-    """Identifiers of the known sentences, in the order of the text."""
-    known = F.array(*(F.struct(F.lit(i).alias("id"), F.lit(f"^(?:{p})").alias("pattern")) for i, p in SENTENCES.items()))
-    first = lambda s: F.get(F.filter(known, lambda k: F.regexp_like(s, k["pattern"])), F.lit(0))["id"]
-    return F.transform(F.regexp_extract_all(words, F.lit("|".join(SENTENCES.values())), F.lit(0)), first)
+def _identifiers(sentence: Column) -> Column:
+    """Identifiers of what a sentence is known by: one for its opening, or one for each licence that it names."""
+    known = F.array(*(F.struct(F.lit(i).alias("id"), F.lit(o).alias("opening")) for o, i in OPENINGS.items()))
+    opened = F.transform(F.slice(F.filter(known, lambda k: F.startswith(sentence, k["opening"])), 1, 1), lambda k: k["id"])
+    title = sentence.rlike(_TITLE) & sentence.rlike(r"license|gpl|cc0|[0-9]\.[0-9]")
+    named = F.when(title, _named(sentence)).otherwise(_named(F.regexp_extract(sentence, _GRANT + "(.*)", 1)))
+    return F.when(F.size(opened) > 0, opened).when(sentence.endswith("all rights reserved"), F.array(F.lit("reserved"))).otherwise(named)
 
 
 def _licenses(identifiers: Column) -> Column:
@@ -110,5 +139,5 @@ def _licenses(identifiers: Column) -> Column:
 def license_scan(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's id, the known sentences in it by identifier, in order, and the names of its licences."""
     none = F.array().cast("array<string>")
-    found = documents.select(F.col(doc_id).alias("_id"), F.when(F.col(text).rlike(HINT), _identifiers(_words(F.col(text)))).otherwise(none).alias("sentences"))
+    found = documents.select(F.col(doc_id).alias("_id"), F.when(F.col(text).rlike(HINT), F.flatten(F.transform(_sentences(F.col(text)), _identifiers))).otherwise(none).alias("sentences"))
     return found.select(F.col("_id").alias(doc_id), "sentences", F.when(F.size("sentences") > 0, _licenses(F.col("sentences"))).otherwise(none).alias("licenses"))
