@@ -1,9 +1,9 @@
 """URL verdicts from allow and block rules and, where no rule fits, from a character language model ratio.
 
 The URLs that rules decide are the accepted and the rejected examples. For each kind a variable-order Markov model
-gives the probability of a character after its longest known context; contexts are known if they make up at least one
-in ``RAREST_CONTEXT`` of all characters, so the model has a fixed size. A context's counts are smoothed with the
-probabilities of the next shorter one. A URL is rejected if its log-likelihood difference per character lies below a
+gives the probability of a character after its longest known context; contexts are known once they have occurred
+``LEAST_CONTEXT`` times, so the models grow with the examples. A context's counts are smoothed with the probabilities of
+the next shorter one. A URL is rejected if its log-likelihood difference per character lies below a
 threshold, which is calibrated on examples that the models haven't seen: it lets all but a set share of accepted URLs
 pass.
 
@@ -24,8 +24,10 @@ from rankstats.llm.words import saved
 #: What other characters count as, and the characters that count as themselves; all digits count as 0.
 OTHER, ALPHABET = "*", string.ascii_lowercase + "0" + "-._/:?=&%#~+@" + "^$*"
 LONGEST_CONTEXT = 4
-RAREST_CONTEXT = 512
+LEAST_CONTEXT = 8
 SMOOTHING = 4.0
+#: Stands in grams for all characters that never followed the context.
+UNSEEN = " "
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -51,44 +53,60 @@ def _spelled(url: Column) -> Column:
     return F.when(kept != "", F.concat(F.lit("^"), kept, F.lit("$"))).otherwise("")
 
 
-def _grams(spelled: DataFrame, *keep: str) -> DataFrame:
-    """Each character after the first with each context of up to LONGEST_CONTEXT characters before it."""
+def _places(spelled: DataFrame, *keep: str) -> DataFrame:
+    """Each character after the first with up to LONGEST_CONTEXT characters before it, as the column widest."""
     at = spelled.filter("spelled <> ''").select(*keep, "spelled", F.explode(F.sequence(F.lit(2), F.length("spelled"))).alias("at"))
-    long = at.select(*keep, "spelled", "at", F.explode(F.sequence(F.lit(0), F.least(F.col("at") - 1, F.lit(LONGEST_CONTEXT)))).alias("before"))
-    return long.select(*keep, F.col("spelled").substr(F.col("at") - F.col("before"), F.col("before") + 1).alias("gram"))
+    first = F.greatest(F.col("at") - LONGEST_CONTEXT, F.lit(1))
+    return at.select(*keep, F.col("spelled").substr(first, F.col("at") - first + 1).alias("widest"))
+
+
+def _grams(places: DataFrame) -> DataFrame:
+    """The places with a row for each context of their character, from none to the widest."""
+    return places.select("*", F.explode(F.transform(F.sequence(F.lit(1), F.length("widest")), lambda n: F.right("widest", n))).alias("gram"))
+
+
+def _context(gram: str = "gram") -> Column:
+    return F.col(gram).substr(F.lit(1), F.length(gram) - 1)
 
 
 def train_ratio(examples: DataFrame) -> DataFrame:
     """What each known context and next character adds to the log-likelihood difference: (gram, weight).
 
     ``examples`` has the columns spelled and accepted. A gram's weight is relative to that of the gram without its
-    first character, so the weights of all of a position's grams sum up to the longest known context's difference.
+    first character, so the weights of all of a place's grams sum up to the longest known context's difference. A
+    context's row with ``UNSEEN`` holds the weight of every character that never followed it.
     """
-    counts = _grams(examples, "accepted").groupBy("gram").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
-    counts = counts.withColumn("context", F.col("gram").substr(F.lit(1), F.length("gram") - 1))
+    places = _places(examples, "accepted").groupBy("widest").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
+    counts = _grams(places).groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).withColumn("context", _context())
     contexts = counts.groupBy("context").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-    every = contexts.filter("context = ''").select((F.col("all_good") + F.col("all_bad")).alias("n")).first()
-    known = contexts.filter((F.col("all_good") + F.col("all_bad")) * RAREST_CONTEXT >= (every["n"] if every else 0))
-    letters = F.explode(F.array(*map(F.lit, ALPHABET)))
-    full = known.select("*", letters.alias("letter")).withColumn("gram", F.concat("context", "letter"))
-    full = full.join(counts.select("gram", "good", "bad"), "gram", "left").fillna(0, ["good", "bad"])
+    known = saved(contexts.filter(F.col("all_good") + F.col("all_bad") >= LEAST_CONTEXT), "url-contexts")
+    seen = saved(counts.join(known, "context"), "url-grams")
     chance = lambda n, total, shorter: (n + SMOOTHING * shorter) / (total + SMOOTHING)
+    chances = lambda good, bad: (chance(F.col("good"), F.col("all_good"), good).alias("p_good"), chance(F.col("bad"), F.col("all_bad"), bad).alias("p_bad"))
     even = F.lit(1.0 / len(ALPHABET))
-    done = full.filter("context = ''").select("gram", chance(F.col("good"), F.col("all_good"), even).alias("p_good"), chance(F.col("bad"), F.col("all_bad"), even).alias("p_bad"), F.lit(0.0).alias("shorter"))
+    done = seen.filter("context = ''").select("gram", *chances(even, even), F.lit(0.0).alias("shorter"))
     model = done
     for length in range(1, LONGEST_CONTEXT + 1):
         below = done.select(F.col("gram").alias("_tail"), F.col("p_good").alias("_good"), F.col("p_bad").alias("_bad"))
-        longer = full.filter(F.length("context") == length).withColumn("_tail", F.col("gram").substr(F.lit(2), F.lit(length)))
-        done = longer.join(below, "_tail").select("gram", chance(F.col("good"), F.col("all_good"), F.col("_good")).alias("p_good"), chance(F.col("bad"), F.col("all_bad"), F.col("_bad")).alias("p_bad"), F.log(F.col("_good") / F.col("_bad")).alias("shorter"))
+        longer = seen.filter(F.length("context") == length).withColumn("_tail", F.right("gram", F.lit(length)))
+        done = longer.join(below, "_tail").select("gram", *chances(F.col("_good"), F.col("_bad")), F.log(F.col("_good") / F.col("_bad")).alias("shorter"))
         model = model.unionByName(done)
-    return model.select("gram", (F.log(F.col("p_good") / F.col("p_bad")) - F.col("shorter")).alias("weight"))
+    weights = model.select("gram", (F.log(F.col("p_good") / F.col("p_bad")) - F.col("shorter")).alias("weight"))
+    unseen = F.log((F.col("all_bad") + SMOOTHING) / (F.col("all_good") + SMOOTHING))
+    return weights.unionByName(known.select(F.concat("context", F.lit(UNSEEN)).alias("gram"), unseen.alias("weight")))
 
 
 def ratio_scores(spelled: DataFrame, model: DataFrame, key: str) -> DataFrame:
-    """(key, ratio): the log-likelihood difference per character of every URL that has characters."""
-    # At most RAREST_CONTEXT contexts of each length, each with every letter: a fixed size.
-    weights = _grams(spelled, key).join(F.broadcast(model), "gram").groupBy(key).agg(F.sum("weight").alias("_sum"), F.count_if(F.length("gram") == 1).alias("_n"))
-    return weights.select(key, (F.col("_sum") / F.col("_n")).alias("ratio"))
+    """(key, ratio): the log-likelihood difference per character of every URL that has characters.
+
+    Weights are added up once for each distinct stretch of characters, and then looked up at each place of the URLs.
+    """
+    places = _places(spelled, key)
+    grams = _grams(places.select("widest").distinct()).withColumn("unseen", F.concat(_context(), F.lit(UNSEEN)))
+    others = model.filter(F.col("gram").endswith(UNSEEN)).select(F.col("gram").alias("unseen"), F.col("weight").alias("_other"))
+    weighed = grams.join(others, "unseen").join(model, "gram", "left").groupBy("widest").agg(F.sum(F.coalesce("weight", "_other")).alias("weight"))
+    found = places.join(saved(weighed, "url-weights"), "widest", "left")
+    return found.groupBy(key).agg((F.coalesce(F.sum("weight"), F.lit(0.0)) / F.count("*")).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id", url: str = "url", wrongly_rejected: float = 0.05) -> DataFrame:

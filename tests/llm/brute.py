@@ -136,3 +136,23 @@ def aligned(documents, tokenizer_dir):
     return [
         (i, len(a), len(b), len(g), len(l), sum(counts[p] == most[p[0]] for p in l), sum(counts[p] for p in l), spelled(g)) for i, a, b, g, l in rows
     ]
+
+
+def ratio(url, good, bad, least=8, longest=4, smoothing=4.0, letters=43):
+    """Log-likelihood difference per character of two smoothed Markov models that share their contexts."""
+
+    def follows(texts, context):
+        return [t[i] for t in texts for i in range(1, len(t)) if t[:i].endswith(context)]
+
+    def chance(texts, context, letter):
+        after = follows(texts, context)
+        shorter = chance(texts, context[1:], letter) if context else 1 / letters
+        return (after.count(letter) + smoothing * shorter) / (len(after) + smoothing)
+
+    total = 0.0
+    for i in range(1, len(url)):
+        context = url[max(0, i - longest) : i]
+        while len(follows(good + bad, context)) < least and context:
+            context = context[1:]
+        total += math.log(chance(good, context, url[i]) / chance(bad, context, url[i]))
+    return total / (len(url) - 1)
