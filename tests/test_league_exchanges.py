@@ -16,3 +16,8 @@ def test_flags_duplicates_and_groups_share_one_exchange(spark, sf_small):
     w = Warehouse(spark, sf_small)
     assert exchanges(w.league) == 1
     assert exchanges(w.league.groupBy("start_time", "group_id").count()) == 1
+
+
+def test_teammates_of_profiles_are_collected_after_the_last_exchange(spark, sf_small):
+    text = plan_text(reports.player_ranking_profiles(spark, sf_small).filter("section = 'league'"))
+    assert text.index("collect_list") < text.index("Exchange ")
