@@ -131,26 +131,32 @@ def revealing_terms(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     around = lambda s: F.concat_ws(" ", F.col("_text").substr(F.greatest(s["start"] - near, F.lit(0)) + 1, F.least(s["start"], F.lit(near))), F.col("_text").substr(s["end"] + 1, F.lit(near)))
     mention = lambda s: F.struct(s["value"].alias("entity"), F.xxhash64(around(s)).alias("context"))
     parts = F.array_distinct(F.transform("_spans", mention)).alias("_mentions"), _words(F.col("_text")).alias("_words"), _shingles(F.col("_text")).alias("_shingles")
-    holders = saved(spans.filter(F.col("_id").isNotNull()).select("_id", F.monotonically_increasing_id().alias("_row"), *parts), "entity-documents")
-    mentions = holders.select("_id", "_row", F.explode("_mentions").alias("m")).select("_id", "_row", "m.*")
-    held = mentions.select("_id", "_row", "entity").distinct()
-    # One document stands for all that are copies of it around the entity.
-    first = mentions.groupBy("entity", "context").agg(F.min("_row").alias("_row"), F.count("*").alias("n")).groupBy("entity", "_row").agg(F.sum("n").alias("n"))
-    repeated = first.groupBy("entity").agg(F.count("*").alias("n_first")).filter("n_first > 1")
-    first = saved(first.join(repeated, "entity"), "first-documents")
-    # Counting each shingle's pairs of documents gives the share that two of them have in common on average.
-    shingles = first.join(holders, "_row").select("entity", "n_first", F.explode("_shingles").alias("shingle")).groupBy("entity", "n_first", "shingle").agg(F.count("*").alias("k"))
-    common = F.sum(F.col("k") * (F.col("k") - 1)) / (F.sum("k") * (F.col("n_first") - 1))
+    same = F.sha2("_text", 256).alias("_same")
+    holders = saved(spans.filter(F.col("_id").isNotNull()).select("_id", F.monotonically_increasing_id().alias("_row"), same, *parts), "entity-documents")
+    held = holders.select("_id", "_row", F.explode("_mentions.entity").alias("entity")).distinct()
+    # Equal texts are read once and counted as often as they occur.
+    texts = holders.groupBy("_same").agg(F.min("_row").alias("_row"), F.count("*").alias("n")).drop("_same")
+    mentions = texts.join(holders, "_row").select("_row", "n", F.explode("_mentions").alias("m")).select("_row", "n", "m.*")
+    # Copies around the entity are named by their first document. All of them count, since they may differ elsewhere.
+    firsts = mentions.groupBy("entity", "context").agg(F.min("_row").alias("first"))
+    copies = mentions.join(firsts, ["entity", "context"]).groupBy("entity", "_row", "n").agg(F.min("first").alias("first"))
+    sizes = copies.groupBy("entity", "first").agg(F.sum("n").alias("n_copies"))
+    repeated = sizes.groupBy("entity").agg(F.count("*").alias("n_first")).filter("n_first > 1")
+    copies = saved(copies.join(sizes, ["entity", "first"]).join(repeated, "entity"), "entity-copies")
+    # How many of each document's copies hold a shingle gives the share that two different documents have in common on average.
+    shingles = copies.join(holders, "_row").select("entity", "n_first", "first", "n_copies", "n", F.explode("_shingles").alias("shingle"))
+    shingles = shingles.groupBy("entity", "n_first", "first", "n_copies", "shingle").agg((F.sum("n") / F.col("n_copies")).alias("p"))
+    shingles = shingles.groupBy("entity", "n_first", "shingle").agg(F.sum("p").alias("k"), F.sum(F.col("p") * F.col("p")).alias("own"))
+    common = F.sum(F.col("k") * F.col("k") - F.col("own")) / (F.sum("k") * (F.col("n_first") - 1))
     telling = shingles.groupBy("entity", "n_first").agg(common.alias("common")).filter(F.col("common") < alike).select("entity")
-    words = first.join(telling, "entity").join(holders, "_row").select("entity", "n", F.explode("_words").alias("term"))
-    pairs = words.filter(~F.contains(F.lower("entity"), F.col("term")))
+    words = copies.join(telling, "entity").join(holders, "_row").select("entity", "first", "n", F.explode("_words").alias("term"))
+    pairs = words.filter(~F.contains(F.lower("entity"), F.col("term"))).groupBy("entity", "term", "first").agg(F.sum("n").alias("n"))
     pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_different"), F.sum("n").alias("n_both")).filter("n_different > 1")
     frequency = documents.select(F.explode(_words(body)).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     entities = held.groupBy("entity").agg(F.count("*").alias("n_entity"))
     total = F.lit(float(documents.count()))
     information = F.log(total / F.col("n_entity"))
-    both = F.least("n_both", "n_entity", "n_term") - 1
-    shared = F.log(both * total / (F.col("n_term") * F.col("n_entity")))
+    shared = F.log((F.col("n_both") - 1) * total / (F.col("n_term") * F.col("n_entity")))
     candidates = saved(pairs, "entity-terms").join(entities, "entity").join(frequency, "term")
     by_entity = candidates.filter((information > 0) & (shared >= least_share * information)).select("entity", "term")
     return saved(held.join(by_entity, "entity").groupBy(F.col("_id").alias(doc_id)).agg(F.array_sort(F.collect_set("term")).alias("terms")), "revealing-terms")
