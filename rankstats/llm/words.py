@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankstats.session import work_dir
+from rankstats.session import saved
 
 #: The column of ``numbered`` tables.
 ROW = "_row"
@@ -69,13 +69,6 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 <
             start = end
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back, so that lost executors cost no recomputation."""
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(df: DataFrame) -> DataFrame:
     """A stored copy of a table with the column ``ROW``: a number of its own for each row, also for repeated ones."""
     return saved(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
