@@ -1,5 +1,6 @@
 """League rows are many, so each query over them should move them between tasks as rarely as its work allows."""
 
+from rankstats.functions.keys import long_id, short_id
 from rankstats.plans import reports
 from rankstats.plans.warehouse import Warehouse
 
@@ -21,3 +22,17 @@ def test_flags_duplicates_and_groups_share_one_exchange(spark, sf_small):
 def test_teammates_of_profiles_are_collected_after_the_last_exchange(spark, sf_small):
     text = plan_text(reports.player_ranking_profiles(spark, sf_small).filter("section = 'league'"))
     assert text.index("collect_list") < text.index("Exchange ")
+
+
+def test_player_ids_are_exchanged_in_half_their_length(spark, sf_small):
+    text = plan_text(Warehouse(spark, sf_small).league)
+    assert text.index("unhex(principal_id") > text.index("Exchange ")  # below the exchange, so computed before it
+
+
+def test_short_ids_give_back_every_id(spark):
+    ids = ["1df86bd58782b9b1", "1DF86BD58782B9B1", "abc", "0b", "", "p1", "ü", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    number, text = short_id("id")
+    rows = df.select("id", number.alias("number"), text.alias("text")).select("id", long_id("number", "text").alias("again"), "text").collect()
+    assert [r.again for r in rows] == ids
+    assert rows[0].text is None
