@@ -8,7 +8,7 @@ checkpoint each round so an executor loss recomputes one round, not the whole lo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.operators.loads import LEAGUE_ROWS_SQL, with_ctes
@@ -77,9 +77,16 @@ def teammate_communities(league: DataFrame) -> DataFrame:
 
 def team_activity(league: DataFrame) -> DataFrame:
     """Per group type and group id across slots: slots, distinct players, best rating, first and last slot."""
-    return league.groupBy("group_type", "group_id").agg(
-        F.count_distinct("start_time").alias("slots"),
-        F.count_distinct("player_id").alias("distinct_players"),
+    key = ["group_type", "group_id"]
+
+    def first(c: str) -> Column:
+        """Marks one row of each value; unlike counts of distinct values, this leaves the rows where they are."""
+        return F.col(c).isNotNull() & (F.row_number().over(Window.partitionBy(*key, c).orderBy(c)) == 1)
+
+    rows = league.select("*", first("start_time").alias("_slot"), first("player_id").alias("_player"))
+    return rows.groupBy(*key).agg(
+        F.count_if("_slot").alias("slots"),
+        F.count_if("_player").alias("distinct_players"),
         F.max("rating").alias("best_rating"),
         F.min("start_time").alias("first_slot"),
         F.max("start_time").alias("last_slot"),

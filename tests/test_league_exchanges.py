@@ -24,6 +24,10 @@ def test_teammates_of_profiles_are_collected_after_the_last_exchange(spark, sf_s
     assert text.index("collect_list") < text.index("Exchange ")
 
 
+def test_team_profiles_count_distinct_values_where_the_rows_are(spark, sf_small):
+    assert exchanges(reports.team_activity(spark, sf_small)) == 1
+
+
 def test_player_ids_are_exchanged_in_half_their_length(spark, sf_small):
     text = plan_text(Warehouse(spark, sf_small).league)
     assert text.index("unhex(principal_id") > text.index("Exchange ")  # below the exchange, so computed before it
