@@ -1,6 +1,7 @@
 """League rows are many, so each query over them should move them between tasks as rarely as its work allows."""
 
 from rankstats.functions.keys import long_id, short_id
+from rankstats.operators import digests, leaderboards
 from rankstats.plans import reports
 from rankstats.plans.warehouse import Warehouse
 
@@ -40,3 +41,12 @@ def test_short_ids_give_back_every_id(spark):
     rows = df.select("id", number.alias("number"), text.alias("text")).select("id", long_id("number", "text").alias("again"), "text").collect()
     assert [r.again for r in rows] == ids
     assert rows[0].text is None
+
+
+def test_names_are_attached_to_the_rows_of_a_digest_alone(spark, sf_small):
+    w = Warehouse(spark, sf_small)
+    rows = digests.digest_rows(w.league)
+    assert 0 < rows.count() < w.league.count()
+    labels = spark.createDataFrame([], "start_time timestamp_ntz, rule_name string, stage_names array<string>")
+    digest = lambda league: digests.league_slot_digest(leaderboards.league_leaderboard(league, w.latest_names), labels)
+    assert digest(rows).exceptAll(digest(w.league)).isEmpty() and digest(w.league).exceptAll(digest(rows)).isEmpty()
