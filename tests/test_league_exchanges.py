@@ -1,10 +1,12 @@
 """League rows are many, so each query over them should move them between tasks as rarely as its work allows."""
 
 from rankstats.functions.keys import long_id, short_id
-from rankstats.operators import digests, leaderboards
+from rankstats.operators import digests, leaderboards, usage
 from rankstats.plans import reports
 from rankstats.plans.warehouse import Warehouse
 
+from conftest import rows_of
+
 
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -50,3 +52,9 @@ def test_names_are_attached_to_the_rows_of_a_digest_alone(spark, sf_small):
     labels = spark.createDataFrame([], "start_time timestamp_ntz, rule_name string, stage_names array<string>")
     digest = lambda league: digests.league_slot_digest(leaderboards.league_leaderboard(league, w.latest_names), labels)
     assert digest(rows).exceptAll(digest(w.league)).isEmpty() and digest(w.league).exceptAll(digest(rows)).isEmpty()
+
+
+def test_digest_rows_follow_from_stored_groups(spark, sf_small):
+    w = Warehouse(spark, sf_small)
+    groups = usage.group_compositions(w.league, w.weapons)
+    assert rows_of(digests.digest_rows(w.league, groups=groups)) == rows_of(digests.digest_rows(w.league))
