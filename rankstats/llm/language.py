@@ -54,15 +54,26 @@ def grams(texts: pd.Series) -> Grams:
     unpack = zstandard.ZstdDecompressor().decompress
     words = split_words(pa.array([unpack(t) for t in texts], pa.binary()), LOWER_ASCII)
     ends = words.offsets[1:] + np.arange(len(texts))
-    tokens = np.full(len(words.codes) + len(texts), END)
-    inside = np.ones(len(tokens), bool)
+    # Words are hashed and sorted once each, not once a token; the last code is the end token's.
+    hashes = np.append(word_hashes(words.vocabulary), END)
+    codes = np.full(len(words.codes) + len(texts), len(hashes) - 1, np.int32)
+    inside = np.ones(len(codes), bool)
     inside[ends] = False
-    tokens[inside] = word_hashes(words.vocabulary)[words.codes]
-    before = np.concatenate([[END], tokens[:-1]])
+    codes[inside] = words.codes
+    del words, inside
+    # The texts are not needed any more, and other tasks of the machine can use their memory.
+    pa.default_memory_pool().release_unused()
     one = np.uint64(1)
-    keys, number = np.unique(np.concatenate([mixed(tokens) | one, mixed(before * np.uint64(0xD6E8FEB86659FD93) + tokens) & ~one]), return_inverse=True)
-    word, pair = number[: len(tokens)], number[len(tokens) :]
-    return Grams(keys, word, pair, np.concatenate([[word[ends[-1]]], word[:-1]]), ends)
+    singles, single = np.unique(mixed(hashes) | one, return_inverse=True)
+    pairs = hashes[codes]
+    pairs += np.concatenate([[END], pairs[:-1]]) * np.uint64(0xD6E8FEB86659FD93)
+    pairs, pair = np.unique(mixed(pairs) & ~one, return_inverse=True)
+    keys = np.concatenate([singles, pairs])
+    order = np.argsort(keys)
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.arange(len(keys), dtype=np.int32)
+    word = place[single][codes]
+    return Grams(keys[order], word, place[len(singles) + pair], np.concatenate([[word[ends[-1]]], word[:-1]]), ends)
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
