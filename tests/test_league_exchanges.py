@@ -4,6 +4,7 @@ from rankstats.functions.keys import long_id, short_id
 from rankstats.operators import digests, leaderboards, usage
 from rankstats.plans import reports
 from rankstats.plans.warehouse import Warehouse
+from rankstats.session import configure
 
 from conftest import rows_of
 
@@ -58,3 +59,16 @@ def test_digest_rows_follow_from_stored_groups(spark, sf_small):
     w = Warehouse(spark, sf_small)
     groups = usage.group_compositions(w.league, w.weapons)
     assert rows_of(digests.digest_rows(w.league, groups=groups)) == rows_of(digests.digest_rows(w.league))
+
+
+
+def test_partitions_are_small_unless_the_session_says_otherwise(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    try:
+        spark.conf.unset(size)
+        assert configure(spark).conf.get(size) == "16m"
+        spark.conf.set(size, "5m")
+        assert configure(spark).conf.get(size) == "5m"
+    finally:
+        spark.conf.unset(size)
+        configure(spark)
