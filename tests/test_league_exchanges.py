@@ -1,5 +1,7 @@
 """League rows are many, so each query over them should move them between tasks as rarely as its work allows."""
 
+import re
+
 from rankstats.functions.keys import long_id, short_id
 from rankstats.operators import digests, leaderboards, usage
 from rankstats.plans import reports
@@ -61,6 +63,17 @@ def test_digest_rows_follow_from_stored_groups(spark, sf_small):
     assert rows_of(digests.digest_rows(w.league, groups=groups)) == rows_of(digests.digest_rows(w.league))
 
 
+def test_chosen_groups_and_schedules_go_to_the_league_rows(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        texts = [plan_text(report(spark, sf_small)) for report in (reports.league_rating_records, reports.league_weapon_records)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for text in texts:
+        assert re.search("BroadcastHashJoin.*LeftSemi", text) and not re.search("SortMergeJoin.*LeftSemi", text)
+        assert not re.search(r"SortMergeJoin \[start_time#\d+\], \[start_time#\d+\], Inner", text)
+
+
 
 def test_partitions_are_small_unless_the_session_says_otherwise(spark):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
