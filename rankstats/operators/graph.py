@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankstats.operators.loads import LEAGUE_ROWS_SQL, with_ctes
-from rankstats.session import checkpoint_root
+from rankstats.session import checkpoint_root, saved
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    d = _undirected(edges).filter(F.col("v") < F.col("u"))
+    d = edges.repartition("u")  # once for both uses
     m = d.groupBy("u").agg(F.min("v").alias("m"))
     linked = d.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
@@ -62,17 +62,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def teammate_communities(league: DataFrame) -> DataFrame:
-    """Per player: the smallest player id of its community through shared league groups, and the community size."""
-    members = league.select("start_time", "group_id", "player_id")
-    lead = members.groupBy("start_time", "group_id").agg(F.min("player_id").alias("_lead"))
-    edges = members.join(lead, ["start_time", "group_id"]).select(F.col("player_id").alias("u"), F.col("_lead").alias("v"))
-    comp = connected_components(edges)
-    players = league.select("player_id").distinct()
-    labelled = players.join(comp, players["player_id"] == comp["node"], "left").select(
-        "player_id", F.coalesce(F.col("component"), F.col("player_id")).alias("component_id")
+    """Per player: the smallest player id of its community through shared league groups, and the community size.
+
+    League rows are read once, for each player's links to the smallest members of its groups. The search for communities
+    moves links many times, so it runs on numbers in the order of the ids.
+    """
+    lead = F.min("player_id").over(Window.partitionBy("start_time", "group_id"))
+    lead = F.when(F.col("group_id").isNotNull(), lead).otherwise(F.col("player_id"))
+    links = league.select("player_id", lead.alias("lead")).filter("player_id IS NOT NULL").distinct()
+    links = saved(links, "teammates")
+    # Smallest members are linked to themselves, so every player stands in the first column.
+    players = links.select("player_id").distinct().orderBy("player_id")
+    players = saved(players.select("player_id", F.monotonically_increasing_id().alias("number")), "players")
+    first, second = (players.select(F.col("player_id").alias(c), F.col("number").alias(n)) for c, n in (("player_id", "u"), ("lead", "v")))
+    comp = connected_components(links.filter("player_id <> lead").join(first, "player_id").join(second, "lead").select("u", "v"))
+    labelled = players.join(comp, players["number"] == comp["node"], "left").select(
+        "player_id", F.coalesce("component", "number").alias("_component")
     )
-    sizes = labelled.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return labelled.join(sizes, "component_id").select("player_id", "component_id", "component_size")
+    sizes = labelled.groupBy("_component").agg(F.min("player_id").alias("component_id"), F.count("*").alias("component_size"))
+    return labelled.join(sizes, "_component").select("player_id", "component_id", "component_size")
 
 
 def team_activity(league: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 
 from rankstats.functions.keys import long_id, short_id
-from rankstats.operators import digests, leaderboards, usage
+from rankstats.operators import digests, graph, leaderboards, usage
 from rankstats.plans import reports
 from rankstats.plans.warehouse import Warehouse
 from rankstats.session import configure
@@ -74,6 +74,9 @@ def test_chosen_groups_and_schedules_go_to_the_league_rows(spark, sf_small):
         assert not re.search(r"SortMergeJoin \[start_time#\d+\], \[start_time#\d+\], Inner", text)
 
 
+def test_communities_read_the_league_rows_once(spark, sf_small):
+    assert "principal_id" not in plan_text(graph.teammate_communities(Warehouse(spark, sf_small).league))
+
 
 def test_partitions_are_small_unless_the_session_says_otherwise(spark):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
